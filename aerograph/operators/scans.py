@@ -43,16 +43,19 @@ def running_max_before(df: DataFrame, value: str, order: list[Column], bucket: C
                        name: str) -> DataFrame:
     """Add ``name`` = max of ``value`` over all rows strictly earlier in ``order``.
 
-    Null for the first row. ``bucket`` must not decrease along ``order``.
+    Null for the first row; rows tied on every ordering key share one value.
+    ``bucket`` must not decrease along ``order``.
     """
     b = df.withColumn("_bucket", bucket)
     tops = b.groupBy("_bucket").agg(F.max(value).alias("_top"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = tops.select("_bucket", F.max("_top").over(before).alias("_carried"))
-    inside = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (b.join(carried, "_bucket")
+    # rows equal in every ordering key are not earlier than one another
+    ranked = b.withColumn("_rank", F.dense_rank().over(Window.partitionBy("_bucket").orderBy(*order)))
+    inside = Window.partitionBy("_bucket").orderBy("_rank").rangeBetween(Window.unboundedPreceding, -1)
+    return (ranked.join(carried, "_bucket")
             .withColumn(name, F.greatest(F.col("_carried"), F.max(value).over(inside)))
-            .drop("_bucket", "_carried"))
+            .drop("_bucket", "_carried", "_rank"))
 
 
 def count_since(rows: DataFrame, probes: DataFrame, key: str, ts: str, cutoff: str,
