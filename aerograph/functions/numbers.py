@@ -15,8 +15,7 @@ def decimal_text_to_double(text: Column) -> Column:
     ``" 12.5 "`` gives 12.5; null, empty, ``n/a``, ``NaN``, infinities and
     other words give null.
     """
-    return F.when(text.rlike(DECIMAL_TEXT),
-                  F.regexp_extract(text, DECIMAL_TEXT, 1).try_cast("double"))
+    return finite_or_null(F.regexp_extract(text, DECIMAL_TEXT, 1).try_cast("double"))
 
 
 def null_if_nan(value: Column) -> Column:
@@ -24,6 +23,11 @@ def null_if_nan(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
+def finite_or_null(value: Column) -> Column:
+    """The value when it is a finite number; null for NaN and both infinities."""
+    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+
+
 def double_text(value: Column) -> Column:
     """Shortest decimal that reads back as the same double, at least one fraction digit.
 

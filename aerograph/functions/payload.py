@@ -24,9 +24,44 @@ PAYLOAD = "_payload"
 OBJECT_FLAG = "_is_object"
 
 _SCHEMA = ", ".join([f"`{name}` variant" for name in READING_FIELDS] + [f"{CORRUPT} string"])
+# the reading as declared: text fields and double metrics
+READING_SCHEMA = ("`timestamp` string, `location` string, `temperature_c` double, `humidity` double, "
+                  "`pressure_mb` double, `wind_kph` double, `condition` string")
 _NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-row generator so derived columns are computed once.
+
+    Catalyst pushes a filter below the projection that defines the columns
+    it tests and substitutes their definitions, which would parse each
+    payload again for every reference. A filter cannot move below a
+    generator whose output it reads, so after this the parse runs once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
+def framed_as_object(text: Column) -> Column:
+    """Valid UTF-8 text that is one ``{...}`` with only white space around it."""
+    return text.isNotNull() & F.is_valid_utf8(text) & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
+
+
+def typed_reading(text: Column) -> Column:
+    """The reading struct under the declared schema, one typed parse.
+
+    A JSON number fills a double; any string (even ``"7.5"``) leaves it null
+    while the other fields keep their values. Text that is not one object
+    gives all nulls.
+    """
+    return F.when(framed_as_object(text), F.from_json(text, READING_SCHEMA))
+
+
+def json_object_check(text: Column) -> Column:
+    """True when the text is one syntactically valid JSON object (one cheap parse)."""
+    parsed = F.from_json(text, f"`timestamp` string, {CORRUPT} string", {"columnNameOfCorruptRecord": CORRUPT})
+    return F.coalesce(framed_as_object(text) & parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+
+
 def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
     """Add the parsed payload struct and a flag telling whether it is one JSON object.
 
@@ -36,14 +71,7 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
     text = F.col(value).cast("string")
     parsed = F.from_json(text, _SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
     df = df.withColumn(PAYLOAD, parsed)
-    is_object = (
-        text.isNotNull()
-        & F.is_valid_utf8(text)
-        & F.col(PAYLOAD).isNotNull()
-        & F.col(f"{PAYLOAD}.{CORRUPT}").isNull()
-        & text.rlike(r"^\s*\{")
-        & text.rlike(r"\}\s*$")
-    )
+    is_object = framed_as_object(text) & F.col(PAYLOAD).isNotNull() & F.col(f"{PAYLOAD}.{CORRUPT}").isNull()
     return df.withColumn(OBJECT_FLAG, F.coalesce(is_object, F.lit(False)))
 
 

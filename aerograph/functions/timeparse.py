@@ -12,41 +12,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
+_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"
 
 # date, then optionally T or one space and HH:mm:ss with up to six fraction
 # digits, then optionally Z or an offset +-HH:mm
-STRICT_INSTANT = (r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}):(\d{2})(?:\.(\d{1,6}))?)?"
-                  r"(Z|[+-]\d{2}:\d{2})?$")
+STRICT_INSTANT = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?))?(Z|[+-]\d{2}:\d{2})?$"
 
 # as above, but the seconds are optional too (HH:mm alone is accepted)
-LIVE_INSTANT = (r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?)?"
+LIVE_INSTANT = (r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?)?"
                 r"(Z|[+-]\d{2}:\d{2})?$")
 
 
-def _instant(text: Column, pattern: str) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
+def _canonical(date: Column, time: Column, zone: Column) -> Column:
+    return F.concat(date, F.lit(" "), F.when(time == "", F.lit("00:00:00")).otherwise(time),
+                    F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone))
 
-    hhmm = part(2)
-    seconds = part(3)
-    zone = part(5)
-    canonical = F.concat(
-        part(1), F.lit(" "),
-        F.when(hhmm == "", F.lit("00:00")).otherwise(hhmm), F.lit(":"),
-        F.when(seconds == "", F.lit("00")).otherwise(seconds), F.lit("."),
-        F.rpad(part(4), 6, "0"),
-        F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone),
-    )
-    return F.when(text.rlike(pattern),
-                  F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT)))
+
+def _fields(text: Column, pattern: str, template: str, count: int) -> list[Column]:
+    """The pattern's groups in one pass: rewrite into ``a|b|c`` and split."""
+    joined = F.regexp_replace(text, pattern, template)
+    return [F.substring_index(F.substring_index(joined, "|", i + 1), "|", -1) for i in range(count)]
 
 
 def strict_instant(text: Column) -> Column:
     """Instant of ``yyyy-MM-dd[( |T)HH:mm:ss[.f{1,6}]][Z|+-HH:mm]``, else null."""
-    return _instant(text, STRICT_INSTANT)
+    date, time, zone = _fields(text, STRICT_INSTANT, "$1|$2|$3", 3)
+    return F.when(text.rlike(STRICT_INSTANT), F.try_to_timestamp(_canonical(date, time, zone), F.lit(_FORMAT)))
 
 
 def live_instant(text: Column) -> Column:
     """Instant of ``yyyy-MM-dd[( |T)HH:mm[:ss[.f{1,6}]]][Z|+-HH:mm]``, else null."""
-    return _instant(text, LIVE_INSTANT)
+    date, hhmm, seconds, zone = _fields(text, LIVE_INSTANT, "$1|$2|$3|$4", 4)
+    time = F.when(hhmm == "", F.lit("")).otherwise(
+        F.concat(hhmm, F.when(seconds == "", F.lit(":00")).otherwise(seconds)))
+    return F.when(text.rlike(LIVE_INSTANT), F.try_to_timestamp(_canonical(date, time, zone), F.lit(_FORMAT)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerograph.functions import payload as P
-from aerograph.functions.numbers import null_if_nan
+from aerograph.functions.numbers import finite_or_null
 from aerograph.functions.timeparse import strict_instant
 from aerograph.schemas import ARRIVAL_TS, METRICS
 
@@ -25,14 +25,14 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     null. ``timestamp_text`` is the field's text (a JSON number gives its
     digits). One row per message; repeated payloads stay separate rows.
     """
-    df = P.with_payload(messages)
-    return df.select(
+    r = P.typed_reading(F.col("value").cast("string"))
+    decoded = messages.select(
         "partition", "offset", F.col("timestamp").alias(ARRIVAL_TS),
-        P.text("timestamp").alias("timestamp_text"),
-        P.text("location").alias("location"),
-        *[null_if_nan(P.number(m)).alias(m) for m in METRICS],
-        P.text("condition").alias("condition"),
+        r["timestamp"].alias("timestamp_text"), r["location"].alias("location"),
+        *[finite_or_null(r[m]).alias(m) for m in METRICS],
+        r["condition"].alias("condition"),
     )
+    return P.fence(decoded)
 
 
 def parse_event_time(decoded: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def parse_event_time(decoded: DataFrame) -> DataFrame:
     ``+-HH:mm``; no zone means UTC. Null metrics and locations stay.
     """
     ts = strict_instant(F.col("timestamp_text"))
-    return (decoded.withColumn("timestamp", ts)
+    return (P.fence(decoded.withColumn("timestamp", ts))
             .where(F.col("timestamp").isNotNull())
             .select("partition", "offset", ARRIVAL_TS, "timestamp", "location",
                     *METRICS, "condition"))
@@ -61,9 +61,10 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     (timestamp key absent, null or not a valid instant). Together with the
     stream readings every message appears exactly once.
     """
-    df = P.with_payload(messages)
-    ts = strict_instant(P.text("timestamp"))
-    return (df.where(~F.col(P.OBJECT_FLAG) | ts.isNull())
+    text = F.col("value").cast("string")
+    is_object = P.json_object_check(text)
+    ts = strict_instant(P.typed_reading(text)["timestamp"])
+    judged = P.fence(messages.select("partition", "offset", is_object.alias("_object"), ts.alias("_ts")))
+    return (judged.where(~F.col("_object") | F.col("_ts").isNull())
             .select("partition", "offset",
-                    F.when(~F.col(P.OBJECT_FLAG), F.lit("not_json"))
-                    .otherwise(F.lit("bad_time")).alias("reason")))
+                    F.when(~F.col("_object"), F.lit("not_json")).otherwise(F.lit("bad_time")).alias("reason")))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerograph.functions.numbers import decimal_text_to_double
+from aerograph.functions.payload import fence
 from aerograph.functions.timeparse import strict_instant
 from aerograph.operators.scans import count_since, number_rows, time_bucket
 from aerograph.schemas import HISTORY_ROW, METRICS, STORED_DOC
@@ -59,16 +60,15 @@ def document_instant() -> Column:
 
 def clean_timestamps(stored: DataFrame) -> DataFrame:
     """One event instant per document; documents without a usable time give no row."""
-    return (stored.withColumn("timestamp", document_instant())
-            .where(F.col("timestamp").isNotNull())
-            .select(*HISTORY_ROW))
+    timed = fence(stored.select(*[c for c in HISTORY_ROW if c != "timestamp"], document_instant().alias("timestamp")))
+    return timed.where(F.col("timestamp").isNotNull()).select(*HISTORY_ROW)
 
 
 def coerce_metrics(df: DataFrame) -> DataFrame:
     """The four metric texts as doubles; anything but a decimal number becomes null."""
-    return df.select("_id", "timestamp", "location",
-                     *[decimal_text_to_double(F.col(m).cast("string")).alias(m) for m in METRICS],
-                     "condition")
+    return fence(df.select("_id", "timestamp", "location",
+                           *[decimal_text_to_double(F.col(m).cast("string")).alias(m) for m in METRICS],
+                           "condition"))
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aerograph.functions import payload as P
 from aerograph.functions.conditions import condition_class, condition_icon
-from aerograph.functions.numbers import decimal_text_to_double
+from aerograph.functions.numbers import decimal_text_to_double, finite_or_null
 from aerograph.functions.rules import fired_live_rules, heat_index as heat_index_expr
 from aerograph.functions.timeparse import live_instant
 from aerograph.operators.history import clock
@@ -27,7 +27,7 @@ MAX_MESSAGES = 200
 
 def require_keys(messages: DataFrame) -> DataFrame:
     """Messages whose value is one JSON object holding both ``timestamp`` and ``location`` keys."""
-    df = P.with_payload(messages)
+    df = P.fence(P.with_payload(messages))
     return df.where(F.col(P.OBJECT_FLAG) & P.present("timestamp") & P.present("location"))
 
 
@@ -41,13 +41,13 @@ def fill_event_time(accepted: DataFrame, as_of=None) -> DataFrame:
     ts_text = P.text("timestamp")
     parsed = F.when(P.is_string("timestamp"), F.coalesce(live_instant(ts_text), clock(as_of))) \
         .when(P.is_json_null("timestamp"), clock(as_of))
-    return (accepted.withColumn("_event_ts", parsed).where(F.col("_event_ts").isNotNull()))
+    return P.fence(accepted.withColumn("_event_ts", parsed)).where(F.col("_event_ts").isNotNull())
 
 
 def _live_metric(name: str):
     """(value, usable): absent -> 0.0; number -> value; decimal text -> its number; else unusable."""
     value = (F.when(~P.present(name), F.lit(0.0))
-             .when(P.is_number(name), F.when(~F.isnan(P.number(name)), P.number(name)))
+             .when(P.is_number(name), finite_or_null(P.number(name)))
              .when(P.is_string(name), decimal_text_to_double(P.text(name))))
     return value
 
@@ -62,7 +62,7 @@ def coerce_with_defaults(timed: DataFrame) -> DataFrame:
     usable = F.lit(True)
     for m in METRICS:
         usable = usable & F.col(m).isNotNull()
-    return df.where(usable)
+    return P.fence(df).where(usable)
 
 
 def live_readings(messages: DataFrame, as_of=None) -> DataFrame:

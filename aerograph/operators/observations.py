@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerograph.functions.payload import fence
 from aerograph.schemas import METRICS
 
 # JSON paths of the reply that make a reading, by output column
@@ -35,8 +36,8 @@ def _reply_checks(df: DataFrame) -> DataFrame:
         paths_ok = paths_ok & _node(path).isNotNull()
     condition_is_object = F.coalesce(F.schema_of_variant(_node("$.current.condition")).startswith("OBJECT"),
                                      F.lit(False))
-    return (df.withColumn("_json_ok", F.col("_body").isNotNull())
-            .withColumn("_paths_ok", F.coalesce(paths_ok, F.lit(False)) & condition_is_object))
+    return fence(df.withColumn("_json_ok", F.col("_body").isNotNull())
+                 .withColumn("_paths_ok", F.coalesce(paths_ok, F.lit(False)) & condition_is_object))
 
 
 def _metric(path: str) -> Column:
@@ -56,7 +57,7 @@ def flatten_observations(replies: DataFrame) -> DataFrame:
     ``timestamp`` is the fetch time, ``location`` the name the reply gives.
     Metrics are JSON numbers as doubles; null or text values become null.
     """
-    df = _reply_checks(replies).where((F.col("status") == 200) & F.col("_json_ok") & F.col("_paths_ok"))
+    df = _reply_checks(replies.where(F.col("status") == 200)).where(F.col("_json_ok") & F.col("_paths_ok"))
     return df.select("response_id", F.col("fetched_at").alias("timestamp"),
                      _text(REPLY_PATHS["location"]).alias("location"),
                      *[_metric(REPLY_PATHS[m]).alias(m) for m in METRICS],
