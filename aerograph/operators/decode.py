@@ -25,12 +25,15 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     null. ``timestamp_text`` is the field's text (a JSON number gives its
     digits). One row per message; repeated payloads stay separate rows.
     """
-    r = P.typed_reading(F.col("value").cast("string"))
-    decoded = messages.select(
-        "partition", "offset", F.col("timestamp").alias(ARRIVAL_TS),
-        r["timestamp"].alias("timestamp_text"), r["location"].alias("location"),
-        *[finite_or_null(r[m]).alias(m) for m in METRICS],
-        r["condition"].alias("condition"),
+    # parse into one struct column first: referencing its fields in the same
+    # projection would let Catalyst split it into one parse per field
+    parsed = messages.select("partition", "offset", F.col("timestamp").alias(ARRIVAL_TS),
+                             P.typed_reading(F.col("value").cast("string")).alias("_r"))
+    decoded = parsed.select(
+        "partition", "offset", ARRIVAL_TS,
+        F.col("_r.timestamp").alias("timestamp_text"), F.col("_r.location").alias("location"),
+        *[finite_or_null(F.col(f"_r.{m}")).alias(m) for m in METRICS],
+        F.col("_r.condition").alias("condition"),
     )
     return P.fence(decoded)
 
@@ -62,9 +65,10 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     stream readings every message appears exactly once.
     """
     text = F.col("value").cast("string")
-    is_object = P.json_object_check(text)
-    ts = strict_instant(P.typed_reading(text)["timestamp"])
-    judged = P.fence(messages.select("partition", "offset", is_object.alias("_object"), ts.alias("_ts")))
+    checked = messages.select("partition", "offset", P.json_object_check(text).alias("_object"),
+                              P.typed_reading(text).alias("_r"))
+    judged = P.fence(checked.select("partition", "offset", "_object",
+                                    strict_instant(F.col("_r.timestamp")).alias("_ts")))
     return (judged.where(~F.col("_object") | F.col("_ts").isNull())
             .select("partition", "offset",
                     F.when(~F.col("_object"), F.lit("not_json")).otherwise(F.lit("bad_time")).alias("reason")))

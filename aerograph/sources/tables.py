@@ -68,8 +68,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it yields fewer splits than cores.
+
+    Payload decoding is CPU-bound; a file with few row groups would otherwise
+    be parsed by one or two tasks. Large inputs already have many splits
+    and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "messages")
+    return spread(read_table(spark, data_dir, "messages"))
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
