@@ -96,7 +96,7 @@ def stream_live_view(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> Da
     """Stream the whole topic through the live view once; returns the final latest table."""
     paths = fresh_paths(spark)
     view = os.path.join(paths.root, "view")
-    query = start_live_view(spark, TP.table_topic(data_dir), tables.city_watchlist(spark, data_dir), view,
+    query = start_live_view(spark, TP.table_topic(data_dir, spread=spark.sparkContext.defaultParallelism), tables.city_watchlist(spark, data_dir), view,
                             paths.checkpoint("live"), refresh_seconds=None, as_of=as_of)
     query.awaitTermination()
     if query.exception() is not None:
