@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerograph.operators import alerts as A
 from aerograph.operators import decode as D
+from aerograph.operators import quality as Q
 from aerograph.operators import windows as W
 from aerograph.schemas import ALERT, DECODED, STREAM_READING, WINDOW_STATS
 from aerograph.session import ensure_utc
@@ -96,3 +97,13 @@ def replay_window_stats(spark: SparkSession, data_dir: str, as_of=None) -> DataF
 
 def event_date(df: DataFrame) -> DataFrame:
     return df.withColumn("event_date", F.to_date(F.col("timestamp")))
+
+
+def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Producer retries per place over the whole topic."""
+    return Q.duplicate_payloads(tables.messages(ensure_utc(spark), data_dir))
+
+
+def daily_location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per place and UTC day of the stream readings: counts, temperatures and alerts."""
+    return Q.daily_location_summary(_readings(spark, data_dir))
