@@ -75,19 +75,39 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
     return df.withColumn(OBJECT_FLAG, F.coalesce(is_object, F.lit(False)))
 
 
-def field(name: str) -> Column:
-    """The field as a variant: SQL null when the key is absent or the payload is no object."""
-    return F.when(F.col(OBJECT_FLAG), F.col(PAYLOAD)[name])
+def kind_column(name: str) -> str:
+    return f"_kind_{name}"
+
+
+def text_column(name: str) -> str:
+    return f"_text_{name}"
+
+
+def payload_fields(df: DataFrame, keep=("partition", "offset", "timestamp"), value: str = "value") -> DataFrame:
+    """The kept columns, the object flag, and per reading field its JSON kind and text.
+
+    ``_kind_<field>`` is null when the key is absent (or the payload is no
+    object), ``VOID`` for a JSON null, ``STRING``, ``BIGINT``, ``DECIMAL(p,s)``,
+    ``DOUBLE``, ``BOOLEAN``, ``OBJECT<...>`` or ``ARRAY<...>`` otherwise;
+    ``_text_<field>`` is a string's decoded content or a number's digits.
+    The variant is read once per field; later expressions use plain columns.
+    """
+    parsed = with_payload(df.select(*keep, value), value)
+    columns = [F.col(c) for c in keep] + [F.col(OBJECT_FLAG)]
+    for name in READING_FIELDS:
+        node = F.when(F.col(OBJECT_FLAG), F.col(PAYLOAD)[name])
+        columns.append(F.schema_of_variant(node).alias(kind_column(name)))
+        columns.append(F.try_variant_get(node, "$", "string").alias(text_column(name)))
+    return fence(parsed.select(*columns))
 
 
 def present(name: str) -> Column:
     """True when the object has the key, whatever its value (JSON null included)."""
-    return field(name).isNotNull()
+    return F.col(kind_column(name)).isNotNull()
 
 
 def kind(name: str) -> Column:
-    """JSON kind of a present field: STRING, VOID (JSON null), BIGINT, DECIMAL(p,s), DOUBLE, ..."""
-    return F.schema_of_variant(field(name))
+    return F.col(kind_column(name))
 
 
 def is_json_null(name: str) -> Column:
@@ -105,7 +125,7 @@ def is_number(name: str) -> Column:
 
 def text(name: str) -> Column:
     """Text of a scalar field: a string's decoded content, a number's digits; null for JSON null."""
-    return F.try_variant_get(field(name), "$", "string")
+    return F.col(text_column(name))
 
 
 def number(name: str) -> Column:

@@ -23,26 +23,27 @@ LIVE_INSTANT = (r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)
                 r"(Z|[+-]\d{2}:\d{2})?$")
 
 
-def _canonical(date: Column, time: Column, zone: Column) -> Column:
-    return F.concat(date, F.lit(" "), F.when(time == "", F.lit("00:00:00")).otherwise(time),
-                    F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone))
-
-
-def _fields(text: Column, pattern: str, template: str, count: int) -> list[Column]:
-    """The pattern's groups in one pass: rewrite into ``a|b|c`` and split."""
-    joined = F.regexp_replace(text, pattern, template)
-    return [F.substring_index(F.substring_index(joined, "|", i + 1), "|", -1) for i in range(count)]
+def _with_zone_and_space(text: Column) -> Column:
+    """A date-time that already has seconds: no zone means UTC, and T becomes a space."""
+    zoned = F.regexp_replace(text, r"(\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)$", "$1+00:00")
+    return F.translate(zoned, "T", " ")
 
 
 def strict_instant(text: Column) -> Column:
-    """Instant of ``yyyy-MM-dd[( |T)HH:mm:ss[.f{1,6}]][Z|+-HH:mm]``, else null."""
-    date, time, zone = _fields(text, STRICT_INSTANT, "$1|$2|$3", 3)
-    return F.when(text.rlike(STRICT_INSTANT), F.try_to_timestamp(_canonical(date, time, zone), F.lit(_FORMAT)))
+    """Instant of ``yyyy-MM-dd[( |T)HH:mm:ss[.f{1,6}]][Z|+-HH:mm]``, else null.
+
+    The grammar is checked once; the text is then completed by two rewrites
+    (a bare date gets midnight, a missing zone gets ``+00:00``). Each step
+    reads the previous one exactly once, so nothing is evaluated twice.
+    """
+    timed = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2})(Z|[+-]\d{2}:\d{2})?$", "$1 00:00:00$2")
+    return F.when(text.rlike(STRICT_INSTANT),
+                  F.try_to_timestamp(_with_zone_and_space(timed), F.lit(_FORMAT)))
 
 
 def live_instant(text: Column) -> Column:
     """Instant of ``yyyy-MM-dd[( |T)HH:mm[:ss[.f{1,6}]]][Z|+-HH:mm]``, else null."""
-    date, hhmm, seconds, zone = _fields(text, LIVE_INSTANT, "$1|$2|$3|$4", 4)
-    time = F.when(hhmm == "", F.lit("")).otherwise(
-        F.concat(hhmm, F.when(seconds == "", F.lit(":00")).otherwise(seconds)))
-    return F.when(text.rlike(LIVE_INSTANT), F.try_to_timestamp(_canonical(date, time, zone), F.lit(_FORMAT)))
+    timed = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2})(Z|[+-]\d{2}:\d{2})?$", "$1 00:00:00$2")
+    seconds = F.regexp_replace(timed, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$", "$1:00$2")
+    return F.when(text.rlike(LIVE_INSTANT),
+                  F.try_to_timestamp(_with_zone_and_space(seconds), F.lit(_FORMAT)))

@@ -27,7 +27,7 @@ MAX_MESSAGES = 200
 
 def require_keys(messages: DataFrame) -> DataFrame:
     """Messages whose value is one JSON object holding both ``timestamp`` and ``location`` keys."""
-    df = P.fence(P.with_payload(messages))
+    df = P.payload_fields(messages)
     return df.where(F.col(P.OBJECT_FLAG) & P.present("timestamp") & P.present("location"))
 
 
