@@ -96,6 +96,16 @@ def prefilter_stored(stored: DataFrame, time_range: str, as_of=None) -> DataFram
     return stored.where(F.col("timestamp_native").isNull() | (F.col("timestamp_native") >= at))
 
 
+def archive_range(archive: DataFrame, time_range: str, as_of=None) -> DataFrame:
+    """Rows of the readings archive (partitioned by ``event_date``) in a named range.
+
+    The date predicate prunes whole ``event_date`` folders before any file is
+    opened; the exact instant filter follows.
+    """
+    at = cutoff(time_range, as_of)
+    return archive.where((F.col("event_date") >= F.to_date(at)) & (F.col("timestamp") >= at))
+
+
 def filter_mixed_time_range(stored: DataFrame, time_range: str, as_of=None) -> DataFrame:
     """Documents whose instant (native or ISO text, zones honoured) is in range.
 

@@ -127,3 +127,24 @@ def test_condition_classes(spark):
     assert got == ["clear", "cloud", "rain", "storm", "wind", "default", "default"]
     icons = [r.i for r in df.select(condition_icon(F.col("c")).alias("i")).collect()]
     assert icons[0] == "☀️" and icons[2] == "\U0001F327️" and icons[-1] == "\U0001F30D"
+
+
+def test_one_refresh_uses_one_batch(spark, small_dir):
+    from aerograph.plans.live import live_view
+
+    wl = tables.city_watchlist(spark, small_dir)
+    view = live_view(_live(spark, small_dir), wl, max_messages=200)
+    batch = L.bounded_batch(_live(spark, small_dir), 200)
+    keys = {(r.partition, r.offset) for r in batch.collect()}
+    names = {w["location"] for w in table_rows(small_dir, "city_watchlist")}
+    feed = view["feed"].collect()
+    assert {(r.partition, r.offset) for r in feed} == {(r.partition, r.offset) for r in batch.collect()
+                                                       if r.location in names}
+    assert all((r.partition, r.offset) in keys for r in view["series"].collect())
+    latest = view["latest"].collect()
+    assert {r.location for r in latest} == {r.location for r in batch.collect() if r.location in names}
+    assert len(view["banner"].collect()) == 1
+    view["alerts"].collect()
+    empty = live_view(_live(spark, small_dir).where(F.lit(False)), wl)
+    assert empty["latest"].count() == 0 and empty["alerts"].count() == 0
+    assert [tuple(r) for r in empty["banner"].collect()] == [("", "default", "\U0001F30D")]
