@@ -8,28 +8,60 @@ grows with the time span, not with the data; a prefix over that small table
 gives each bucket its starting point, and the exact work inside a bucket is
 an ordinary partitioned window. A hot place only lengthens the buckets it
 occupies, never one group holding all of its rows.
+
+A bucket's rows meet in one task, so the per-bucket totals are checked
+first (they are computed anyway and cut from their lineage, so the check
+costs no extra pass over the data). When the busiest bucket holds more than
+``max_bucket_rows`` rows, the work switches to range partitioning on the
+full ordering: Spark samples the keys and cuts balanced ranges, and the
+numbered ranges are checkpointed so that both passes over them see the same
+partitions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerograph.session import checkpoint_root
+
+# rows one task sorts comfortably in a window; busier buckets take the range path
+MAX_BUCKET_ROWS = 4_000_000
+# rows per range on the range path
+RANGE_ROWS = 1_000_000
+_LOW_BITS = (1 << 33) - 1
+
 
 def time_bucket(ts: Column, width_seconds: int) -> Column:
     """Bucket number of an instant: whole ``width_seconds`` since the epoch (floor)."""
     return F.floor(F.unix_micros(ts) / F.lit(width_seconds * 1_000_000)).cast("long")
 
 
+def fixed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _range_parts(df: DataFrame, total: int) -> int:
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, math.ceil(total / RANGE_ROWS))
+
+
 def number_rows(df: DataFrame, order: list[Column], bucket: Column, name: str = "position",
-                descending: bool = False) -> DataFrame:
+                descending: bool = False, max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order`` over the whole frame, without gaps.
 
     ``bucket`` must not decrease along ``order`` (not increase when
     ``descending``), for instance a time bucket of the first ordering column.
     """
     b = df.withColumn("_bucket", bucket)
-    sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = fixed(b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")))
+    top = sizes.agg(F.max("_n").alias("m"), F.sum("_n").alias("t")).first()
+    if (top["m"] or 0) > max_bucket_rows:
+        return _number_rows_by_range(df, order, name, _range_parts(df, top["t"]))
     along = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     before = Window.orderBy(along).rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
@@ -39,15 +71,35 @@ def number_rows(df: DataFrame, order: list[Column], bucket: Column, name: str =
             .drop("_bucket", "_base"))
 
 
+def _number_rows_by_range(df: DataFrame, order: list[Column], name: str, parts: int) -> DataFrame:
+    """Row numbers over balanced key ranges; a random last key splits rows tied on every key."""
+    tie = F.rand(7)
+    ranged = (df.withColumn("_tie", tie).repartitionByRange(parts, *order, F.col("_tie"))
+              .sortWithinPartitions(*order, F.col("_tie"))
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = fixed(ranged)
+    part = F.shiftright(F.col("_mid"), 33)
+    sizes = ranged.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per range partition: a bounded table
+    bases = sizes.select("_p", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    return (ranged.join(F.broadcast(bases), part == F.col("_p"))
+            .withColumn(name, F.col("_base") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + F.lit(1))
+            .drop("_tie", "_mid", "_p", "_base"))
+
+
 def running_max_before(df: DataFrame, value: str, order: list[Column], bucket: Column,
-                       name: str) -> DataFrame:
+                       name: str, max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
     """Add ``name`` = max of ``value`` over all rows strictly earlier in ``order``.
 
     Null for the first row; rows tied on every ordering key share one value.
     ``bucket`` must not decrease along ``order``.
     """
     b = df.withColumn("_bucket", bucket)
-    tops = b.groupBy("_bucket").agg(F.max(value).alias("_top"))
+    tops = fixed(b.groupBy("_bucket").agg(F.max(value).alias("_top"), F.count(F.lit(1)).alias("_n")))
+    top = tops.agg(F.max("_n").alias("m"), F.sum("_n").alias("t")).first()
+    if (top["m"] or 0) > max_bucket_rows:
+        return _running_max_by_range(df, value, order, name, _range_parts(df, top["t"]))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = tops.select("_bucket", F.max("_top").over(before).alias("_carried"))
     # rows equal in every ordering key are not earlier than one another
@@ -58,44 +110,66 @@ def running_max_before(df: DataFrame, value: str, order: list[Column], bucket: C
             .drop("_bucket", "_carried", "_rank"))
 
 
+def _running_max_by_range(df: DataFrame, value: str, order: list[Column], name: str, parts: int) -> DataFrame:
+    """The running maximum over balanced key ranges (rows tied on every key stay in one range)."""
+    ranged = df.repartitionByRange(parts, *order).withColumn("_p", F.spark_partition_id())
+    ranked = ranged.withColumn("_rank", F.dense_rank().over(Window.partitionBy("_p").orderBy(*order)))
+    inside = Window.partitionBy("_p").orderBy("_rank").rangeBetween(Window.unboundedPreceding, -1)
+    scanned = fixed(ranked.withColumn("_in", F.max(value).over(inside)))
+    tops = scanned.groupBy("_p").agg(F.max(value).alias("_top"))
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per range partition: a bounded table
+    carried = tops.select("_p", F.max("_top").over(before).alias("_carried"))
+    return (scanned.join(F.broadcast(carried), "_p")
+            .withColumn(name, F.greatest(F.col("_carried"), F.col("_in")))
+            .drop("_p", "_rank", "_in", "_carried"))
+
+
 def count_since(rows: DataFrame, probes: DataFrame, key: str, ts: str, cutoff: str,
-                bucket_seconds: int = 3600) -> DataFrame:
+                bucket_seconds: int = 3600, max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
     """For each probe (key, cutoff): rows of that key with ``ts >= cutoff``.
 
     Returns the probe columns plus ``reading_count``, ``first_timestamp``
     (smallest such ``ts``) and ``last_timestamp`` (largest). Probes with no
     such row are kept with a count of 0.
 
-    Rows and probes are never paired with each other. Inside the probe's own
-    time bucket, rows and probes are merged in one sort per (key, bucket) and
-    a running count from the newest end answers each probe. Later buckets are
-    summed from per-bucket totals, merged with the distinct probe buckets in
-    one window per key over a table whose size is set by the time span.
+    Rows and probes are never paired with each other. Rows are first reduced
+    to one weighted row per (key, instant), so repeated instants cost one
+    row. Inside the probe's own time bucket, rows and probes are merged in one
+    sort per (key, bucket) and a running sum from the newest end answers each
+    probe. Later buckets are summed from per-bucket totals, merged with the
+    distinct probe buckets in one window per key over a table whose size is
+    set by the time span. When a (key, bucket) holds more than
+    ``max_bucket_rows`` distinct instants, the width shrinks sixty-fold.
     """
     probe_cols = probes.columns
-    rows_b = rows.select(F.col(key).alias("_k"), F.col(ts).alias("_t")).withColumn(
-        "_b", time_bucket(F.col("_t"), bucket_seconds))
+    weighted = (rows.select(F.col(key).alias("_k"), F.col(ts).alias("_t"))
+                .groupBy("_k", "_t").agg(F.count(F.lit(1)).alias("_w")))
+    rows_b = weighted.withColumn("_b", time_bucket(F.col("_t"), bucket_seconds))
+    totals = fixed(rows_b.groupBy("_k", "_b").agg(F.sum("_w").alias("_n"), F.min("_t").alias("_lo"),
+                                                   F.max("_t").alias("_hi"), F.count(F.lit(1)).alias("_d")))
+    busiest = totals.agg(F.max("_d")).first()[0] or 0
+    if busiest > max_bucket_rows and bucket_seconds > 1:
+        return count_since(rows, probes, key, ts, cutoff, max(1, bucket_seconds // 60), max_bucket_rows)
     probes_b = probes.withColumn("_k", F.col(key)).withColumn("_t", F.col(cutoff)).withColumn(
         "_b", time_bucket(F.col(cutoff), bucket_seconds))
 
     # inside the cutoff's bucket: rows at or after the cutoff
-    marker = F.lit(1)
-    merged = (rows_b.select("_k", "_b", "_t", F.lit(0).alias("_probe"),
+    merged = (rows_b.select("_k", "_b", "_t", "_w", F.lit(0).alias("_probe"),
                             *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in probe_cols])
-              .unionByName(probes_b.select("_k", "_b", "_t", marker.alias("_probe"), *probe_cols)))
+              .unionByName(probes_b.select("_k", "_b", "_t", F.lit(0).cast("long").alias("_w"),
+                                           F.lit(1).alias("_probe"), *probe_cols)))
     newest_first = (Window.partitionBy("_k", "_b").orderBy(F.col("_t").desc(), F.col("_probe").asc())
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     is_row = F.col("_probe") == 0
     inside = (merged
-              .withColumn("_in_n", F.count(F.when(is_row, F.lit(1))).over(newest_first))
+              .withColumn("_in_n", F.sum("_w").over(newest_first))
               .withColumn("_in_first", F.min(F.when(is_row, F.col("_t"))).over(newest_first))
               .where(F.col("_probe") == 1))
 
     # buckets after the cutoff's bucket, from per-bucket totals
-    totals = rows_b.groupBy("_k", "_b").agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_lo"),
-                                            F.max("_t").alias("_hi"))
     asked = probes_b.select("_k", "_b").distinct()
-    grid = (totals.withColumn("_probe", F.lit(0))
+    grid = (totals.select("_k", "_b", "_n", "_lo", "_hi", F.lit(0).alias("_probe"))
             .unionByName(asked.select("_k", "_b", F.lit(0).cast("long").alias("_n"),
                                       F.lit(None).cast("timestamp").alias("_lo"),
                                       F.lit(None).cast("timestamp").alias("_hi"),
@@ -110,7 +184,7 @@ def count_since(rows: DataFrame, probes: DataFrame, key: str, ts: str, cutoff: s
              .where(F.col("_probe") == 1)
              .select("_k", "_b", "_after_n", "_after_first", "_last"))
 
-    n = F.col("_in_n") + F.coalesce(F.col("_after_n"), F.lit(0))
+    n = F.coalesce(F.col("_in_n"), F.lit(0)) + F.coalesce(F.col("_after_n"), F.lit(0))
     return (inside.join(after, ["_k", "_b"], "left")
             .select(*probe_cols,
                     n.cast("long").alias("reading_count"),
