@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerograph.operators import live as L
+from aerograph.operators.scans import fixed
 from aerograph.plans import PERIOD_END
 from aerograph.schemas import METRICS
 from aerograph.session import ensure_utc
@@ -83,8 +84,8 @@ def live_view(live: DataFrame, watchlist: DataFrame, max_messages: int | None =
     taken before any place filter (``None``: all readings). A batch without
     live readings gives empty tables and an empty banner, never invented rows.
     """
-    batch = live if max_messages is None else L.bounded_batch(live, max_messages).drop("arrival_rank")
-    batch = batch.cache() if max_messages is not None else batch
+    # the capped batch is materialised once so all five outputs read the same rows
+    batch = live if max_messages is None else fixed(L.bounded_batch(live, max_messages).drop("arrival_rank"))
     table = L.sort_by_location(L.latest_per_location(batch), watchlist)
     return {
         "latest": table,
