@@ -14,6 +14,7 @@ from aerograph.plans import PERIOD_END
 from aerograph.schemas import ALERT, HISTORY_ROW, METRICS, WINDOW_STATS
 from aerograph.session import ensure_utc
 from aerograph.sources import tables
+from aerograph.sources.stores import Store, read_store
 
 # the dashboard's preselected history range
 DEFAULT_RANGE = "1h"
@@ -27,6 +28,19 @@ def scan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.scan_history(tables.stored_readings(ensure_utc(spark), data_dir))
 
 
+def scan_history_store(spark: SparkSession, store: Store) -> DataFrame:
+    """The stored documents of a readings store (Parquet or MongoDB) with the fixed schema.
+
+    A document store may lack fields or hold other types; every field is
+    read as declared, so absent fields become null.
+    """
+    docs = read_store(ensure_utc(spark), store, schema=tables.STORED_READINGS if store.format != "mongodb" else None)
+    for field in tables.STORED_READINGS.fields:
+        if field.name not in docs.columns:
+            docs = docs.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return H.scan_history(docs.select(*[F.col(f.name).cast(f.dataType) for f in tables.STORED_READINGS.fields]))
+
+
 def clean_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.clean_timestamps(tables.stored_readings(ensure_utc(spark), data_dir))
 

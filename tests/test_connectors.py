@@ -34,3 +34,15 @@ def test_publish_round_trip(spark, small_dir, tmp_path):
     publish_messages(encoded, sink)  # a rerun replaces the folder: each payload once
     back = sorted(bytes(r.value) for r in read_published(spark, sink).collect())
     assert back == sorted(bytes(r.value) for r in encoded.select("value").collect())
+
+
+def test_history_from_a_parquet_store(spark, small_dir, tmp_path):
+    from aerograph.plans import history
+    from aerograph.sources import tables
+
+    path = str(tmp_path / "stored")
+    tables.stored_readings(spark, small_dir).drop("condition").write.parquet(path)
+    docs = history.scan_history_store(spark, Store(path=path))
+    assert docs.columns == history.scan_history(spark, small_dir).columns
+    assert docs.count() == tables.stored_readings(spark, small_dir).count()
+    assert docs.where("condition is not null").count() == 0
