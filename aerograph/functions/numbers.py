@@ -18,11 +18,6 @@ def decimal_text_to_double(text: Column) -> Column:
     return finite_or_null(F.regexp_extract(text, DECIMAL_TEXT, 1).try_cast("double"))
 
 
-def null_if_nan(value: Column) -> Column:
-    """Null for NaN (Spark orders NaN above every number, so it would break rules)."""
-    return F.when(~F.isnan(value), value)
-
-
 def finite_or_null(value: Column) -> Column:
     """The value when it is a finite number; null for NaN and both infinities."""
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)

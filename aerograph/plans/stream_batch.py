@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from aerograph.operators import decode as D
 from aerograph.operators import quality as Q
 from aerograph.operators import windows as W
 from aerograph.schemas import ALERT, DECODED, STREAM_READING, WINDOW_STATS
-from aerograph.session import ensure_utc
+from aerograph.session import ensure_utc, scratch_path
 from aerograph.sources import tables
+from aerograph.sources import topic as TP
+from aerograph.sources.stores import write_version
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +92,31 @@ def watermarked_window_stats(spark: SparkSession, data_dir: str, as_of=None) ->
         *WINDOW_STATS, "computed_at")
 
 
-def replay_window_stats(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Windows closed by the topic's final watermark, rebuilt in one batch (nothing is late)."""
-    readings = _readings(spark, data_dir)
+def replayed_windows(readings: DataFrame, as_of=None) -> DataFrame:
+    """Windows closed by the final watermark of ``readings``, all of them counted (nothing is late)."""
     closed = W.closed_windows(W.window_stats(readings), readings)
     return A.stamp_processing_time(closed, "computed_at", as_of).select(*WINDOW_STATS, "computed_at")
 
 
+def rebuild_window_store(spark: SparkSession, source: TP.TopicSource, store_path: str, as_of=None) -> DataFrame:
+    """Rebuild the window store from the whole topic in one batch, as after losing the stream's state.
+
+    The topic is read from ``source`` (Kafka from the earliest offsets, or a
+    folder) and the rebuilt statistics become the store's newest version,
+    which every later read of the store sees in place of the old one.
+    """
+    readings = D.stream_readings(TP.read_messages(ensure_utc(spark), source))
+    target = write_version(replayed_windows(readings, as_of), store_path)
+    return spark.read.parquet(target).select(*WINDOW_STATS, "computed_at")
+
+
+def replay_window_stats(spark: SparkSession, data_dir: str, as_of=None, store_path: str | None = None) -> DataFrame:
+    """Rebuild a window store from the landed topic; a fresh store unless ``store_path`` is given."""
+    path = store_path or scratch_path(spark, "window_store", uuid.uuid4().hex)
+    source = TP.table_topic(data_dir, spread=spark.sparkContext.defaultParallelism)
+    return rebuild_window_store(spark, source, path, as_of)
+
+
 def event_date(df: DataFrame) -> DataFrame:
     return df.withColumn("event_date", F.to_date(F.col("timestamp")))
 

@@ -50,6 +50,32 @@ def read_store(spark: SparkSession, store: Store, schema=None) -> DataFrame:
     return reader.load(store.path)
 
 
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest ``version=<n>`` folder under ``path``, or None."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
+    versions = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and n[8:].isdigit())
+    return f"{path}/version={versions[-1]}" if versions else None
+
+
+def write_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a new version of the folder store at ``path``; returns the version's folder.
+
+    Readers take the newest version, so a rebuilt store replaces the old one
+    for every later read without deleting anything.
+    """
+    spark = df.sparkSession
+    current = newest_version(spark, path)
+    number = int(current.rsplit("=", 1)[1]) + 1 if current else 1
+    target = f"{path}/version={number}"
+    write_batch(df, Store(path=target), mode="errorifexists")
+    return target
+
+
 def write_batch(df: DataFrame, store: Store, mode: str = "append") -> None:
     """One bulk write of a batch frame to the store."""
     writer = df.write.format(store.format).mode(mode)
