@@ -32,6 +32,8 @@ def build_session(master: str | None = None, app_name: str = "aerograph",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # lineage cuts of small derived tables are removed once nothing refers to them
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -54,11 +56,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and lineage cuts.
 
     On a cluster this is the durable shared folder named by
-    ``spark.checkpoint.dir``. Only when the setting is absent (a local run or a
-    test) is a fresh private folder created and registered.
+    ``spark.checkpoint.dir``. Only when the setting is absent in a local-mode
+    session (a local run or a test) is a fresh private folder created and
+    registered; a cluster session without the setting is an error, since a
+    machine-local folder would not survive the loss of an executor.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a shared, durable folder for checkpoints and stores")
         root = tempfile.mkdtemp(prefix="aerograph-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
