@@ -1,12 +1,17 @@
 """Decoding reading payloads: UTF-8 JSON objects carried as message bytes.
 
-One ``from_json`` pass parses every payload into a struct whose fields are
-VARIANT values. A variant keeps the JSON kind of each field, so later
-expressions can tell an absent key (SQL null) from a JSON ``null``, a number
-from a numeric string (``"7.5"``) and a string from an object, which a typed
-schema cannot: a typed parse turns all of those into null. The variant parse
-also accepts the non-standard ``NaN`` token, and malformed text (cut short,
-arrays, bare words) lands in the corrupt-record column.
+Two decoders, each a single ``from_json`` pass per payload:
+
+* ``typed_reading`` parses under the declared reading schema. It is the
+  stream path's decoder and the cheapest: a JSON number fills a double, and
+  any other value of a metric (a string such as ``"7.5"``, a JSON ``null``,
+  an absent key) leaves it null, which is exactly what the stream needs.
+* ``payload_fields`` parses into VARIANT fields, which keep the JSON kind
+  of each value. The live path needs that: an absent key becomes 0.0 while a
+  JSON ``null`` drops the message, and a numeric string such as ``"7.5"`` is
+  parsed, where a typed schema would null all three alike. The variant
+  parse accepts the non-standard ``NaN`` token; malformed text (cut short,
+  arrays, bare words) lands in the corrupt-record column.
 """
 
 from __future__ import annotations
@@ -16,8 +21,6 @@ from pyspark.sql import functions as F
 
 READING_FIELDS = ("timestamp", "location", "temperature_c", "humidity",
                   "pressure_mb", "wind_kph", "condition")
-METRICS = ("temperature_c", "humidity", "pressure_mb", "wind_kph")
-TEXT_FIELDS = ("location", "condition")
 
 CORRUPT = "_corrupt_record"
 PAYLOAD = "_payload"

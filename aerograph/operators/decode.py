@@ -1,8 +1,8 @@
 """The streaming path's decoding: message bytes to stream readings.
 
 Shared by batch and streaming plans: these are stateless projections and
-filters, so Spark runs them inside one whole-stage-codegen span with no
-shuffle.
+filters, so they run inside the scan's stage with no shuffle, and each
+payload is parsed once (see ``functions.payload.fence``).
 """
 
 from __future__ import annotations
