@@ -23,6 +23,8 @@ from aerograph.schemas import ARRIVAL_ORDER, ARRIVAL_TS, METRICS
 
 # the dashboard's poll takes at most this many valid messages
 MAX_MESSAGES = 200
+# caps up to this size are taken as one top-N; larger ones are numbered across the cluster
+TOP_N_ROWS = 100_000
 
 
 def require_keys(messages: DataFrame) -> DataFrame:
@@ -73,12 +75,18 @@ def live_readings(messages: DataFrame, as_of=None) -> DataFrame:
 LIVE_COLUMNS = ["partition", "offset", "timestamp", "location", *METRICS, "condition"]
 
 
-def bounded_batch(live: DataFrame, max_messages: int = MAX_MESSAGES) -> DataFrame:
+def bounded_batch(live: DataFrame, max_messages: int = MAX_MESSAGES, top_n_rows: int = TOP_N_ROWS) -> DataFrame:
     """The first ``max_messages`` live readings in arrival order, ranked from 1.
 
-    Spark keeps the top rows per task and merges them (no full sort); the
-    ranking then runs over at most ``max_messages`` rows.
+    For a poll-sized cap Spark keeps the top rows per task and merges them
+    (no full sort), and the ranking runs over at most ``max_messages`` rows.
+    A cap beyond ``top_n_rows`` would gather too much in one task, so the
+    readings are numbered across the cluster instead and the first ones kept.
     """
+    if max_messages > top_n_rows:
+        order = [F.col(c).asc() for c in ARRIVAL_ORDER]
+        numbered = number_rows(live, order, time_bucket(F.col(ARRIVAL_TS), 60), name="arrival_rank")
+        return numbered.where(F.col("arrival_rank") <= max_messages)
     first = live.orderBy(*ARRIVAL_ORDER).limit(max_messages)
     ranked = first.withColumn("arrival_rank", F.row_number().over(Window.orderBy(*ARRIVAL_ORDER)))
     return ranked
