@@ -54,3 +54,19 @@ def test_repeated_instants_are_weighted(spark):
            for r in count_since(rows, probes, "location", "timestamp", "cutoff").collect()}
     assert got == {1: (6, t, t + dt.timedelta(hours=3)), 2: (1, t + dt.timedelta(hours=3), t + dt.timedelta(hours=3)),
                    3: (0, None, None)}
+
+
+def test_descending_row_numbers_by_bucket_and_by_range(spark, any_dir):
+    from aerograph.operators import live as L
+
+    live = L.live_readings(tables.messages(spark, any_dir), "2025-07-01 00:00:00")
+    order = [F.col("timestamp").desc(), *[F.col(c).desc() for c in ARRIVAL_ORDER]]
+    bucket = time_bucket(F.col("timestamp"), 60)
+    cols = ["position", "timestamp", *ARRIVAL_ORDER]
+    for limit in (None, 3):
+        kwargs = {} if limit is None else {"max_bucket_rows": limit}
+        rows = sorted(tuple(r) for r in number_rows(live, order, bucket, descending=True, **kwargs)
+                      .select(*cols).collect())
+        assert [r[0] for r in rows] == list(range(1, len(rows) + 1))
+        keys = [r[1:] for r in rows]
+        assert keys == sorted(keys, reverse=True)
