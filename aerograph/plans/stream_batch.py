@@ -126,6 +126,11 @@ def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.duplicate_payloads(tables.messages(ensure_utc(spark), data_dir))
 
 
+def reporting_gaps(spark: SparkSession, data_dir: str, min_gap_minutes: int = 30) -> DataFrame:
+    """Per place, the stretches of more than ``min_gap_minutes`` without a stream reading."""
+    return Q.reporting_gaps(_readings(spark, data_dir), min_gap_minutes)
+
+
 def daily_location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place and UTC day of the stream readings: counts, temperatures and alerts."""
     return Q.daily_location_summary(_readings(spark, data_dir))

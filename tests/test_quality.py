@@ -46,3 +46,23 @@ def test_invalid_requests(spark, any_dir):
     bad = {r.request_id for r in H.invalid_requests(tables.view_requests(spark, any_dir)).collect()}
     want = {r["request_id"] for r in table_rows(any_dir, "view_requests") if r["time_range"] not in H.TIME_RANGES}
     assert bad == want
+
+
+def test_reporting_gaps_match_brute_force(spark, any_dir):
+    readings = D.stream_readings(tables.messages(spark, any_dir))
+    got = sorted((r.location, brute.utc(r.gap_start), brute.utc(r.gap_end)) for r in
+                 Q.reporting_gaps(readings, 30).collect())
+    by_place = {}
+    for r in brute.stream_readings(message_tuples(any_dir)):
+        if r["location"] is not None:
+            by_place.setdefault(r["location"], []).append(r["timestamp"])
+    want = []
+    for place, times in by_place.items():
+        times.sort()
+        for a, b in zip(times, times[1:]):
+            if b - a > dt.timedelta(minutes=30):
+                want.append((place, a, b))
+    assert got == sorted(want)
+    narrow = sorted((r.location, brute.utc(r.gap_start), brute.utc(r.gap_end)) for r in
+                    Q.reporting_gaps(readings, 30, bucket_seconds=60).collect())
+    assert narrow == got
