@@ -20,9 +20,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    ckpt = tempfile.mkdtemp(prefix="aerograph-test-")
     session = build_session("local[4]", app_name="aerograph-tests", shuffle_partitions=8,
-                            extra={"spark.checkpoint.dir": ckpt, "spark.driver.memory": "4g"})
+                            extra={"spark.driver.memory": "4g"})
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="aerograph-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
