@@ -70,8 +70,14 @@ class LiveViewRefresher:
 
 
 def start_live_view(spark: SparkSession, source: TP.TopicSource, watchlist: DataFrame, view_path: str,
-                    checkpoint: str, refresh_seconds: int | None = DEFAULT_REFRESH_SECONDS, as_of=None):
-    """Start the live view; ``refresh_seconds=None`` refreshes once on demand over what is available."""
+                    checkpoint: str, refresh_seconds: int | None = DEFAULT_REFRESH_SECONDS, as_of=None,
+                    state_partitions: int | None = None):
+    """Start the live view; ``refresh_seconds=None`` refreshes once on demand over what is available.
+
+    The state holds one row per place, so it needs few partitions:
+    ``state_partitions`` (the session's shuffle partitions when not given) is
+    fixed when the query first starts and kept by its checkpoint.
+    """
     if refresh_seconds is not None and not REFRESH_RANGE[0] <= refresh_seconds <= REFRESH_RANGE[1]:
         raise ValueError(f"refresh interval must be {REFRESH_RANGE[0]} to {REFRESH_RANGE[1]} seconds")
     live = L.live_readings(TP.read_message_stream(ensure_utc(spark), source), as_of)
@@ -79,7 +85,14 @@ def start_live_view(spark: SparkSession, source: TP.TopicSource, watchlist: Data
               .foreachBatch(LiveViewRefresher(view_path, watchlist))
               .option("checkpointLocation", checkpoint))
     trigger = {"availableNow": True} if refresh_seconds is None else {"processingTime": f"{refresh_seconds} seconds"}
-    return writer.trigger(**trigger).start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        # the query copies the session's settings when it starts
+        return writer.trigger(**trigger).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def read_view(spark: SparkSession, view_path: str, name: str) -> DataFrame:
@@ -96,8 +109,10 @@ def stream_live_view(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> Da
     """Stream the whole topic through the live view once; returns the final latest table."""
     paths = fresh_paths(spark)
     view = os.path.join(paths.root, "view")
-    query = start_live_view(spark, TP.table_topic(data_dir, spread=spark.sparkContext.defaultParallelism), tables.city_watchlist(spark, data_dir), view,
-                            paths.checkpoint("live"), refresh_seconds=None, as_of=as_of)
+    cores = spark.sparkContext.defaultParallelism
+    query = start_live_view(spark, TP.table_topic(data_dir, spread=cores), tables.city_watchlist(spark, data_dir),
+                            view, paths.checkpoint("live"), refresh_seconds=None, as_of=as_of,
+                            state_partitions=cores)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"live view failed: {query.exception()}")
