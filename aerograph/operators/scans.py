@@ -142,15 +142,23 @@ def count_since(rows: DataFrame, probes: DataFrame, key: str, ts: str, cutoff: s
     set by the time span. When a (key, bucket) holds more than
     ``max_bucket_rows`` distinct instants, the width shrinks sixty-fold.
     """
+    # the narrow weighted table feeds both halves below; cutting it once means the
+    # rows (and whatever parsing produced them) are computed once
+    weighted = fixed(rows.select(F.col(key).alias("_k"), F.col(ts).alias("_t"))
+                     .groupBy("_k", "_t").agg(F.count(F.lit(1)).alias("_w")))
+    return _count_since_weighted(weighted, probes, key, cutoff, bucket_seconds, max_bucket_rows)
+
+
+def _count_since_weighted(weighted: DataFrame, probes: DataFrame, key: str, cutoff: str, bucket_seconds: int,
+                          max_bucket_rows: int) -> DataFrame:
+    """``count_since`` over rows already reduced to (``_k``, ``_t``, weight ``_w``)."""
     probe_cols = probes.columns
-    weighted = (rows.select(F.col(key).alias("_k"), F.col(ts).alias("_t"))
-                .groupBy("_k", "_t").agg(F.count(F.lit(1)).alias("_w")))
     rows_b = weighted.withColumn("_b", time_bucket(F.col("_t"), bucket_seconds))
     totals = fixed(rows_b.groupBy("_k", "_b").agg(F.sum("_w").alias("_n"), F.min("_t").alias("_lo"),
                                                    F.max("_t").alias("_hi"), F.count(F.lit(1)).alias("_d")))
     busiest = totals.agg(F.max("_d")).first()[0] or 0
     if busiest > max_bucket_rows and bucket_seconds > 1:
-        return count_since(rows, probes, key, ts, cutoff, max(1, bucket_seconds // 60), max_bucket_rows)
+        return _count_since_weighted(weighted, probes, key, cutoff, max(1, bucket_seconds // 60), max_bucket_rows)
     probes_b = probes.withColumn("_k", F.col(key)).withColumn("_t", F.col(cutoff)).withColumn(
         "_b", time_bucket(F.col(cutoff), bucket_seconds))
 
