@@ -4,7 +4,8 @@ Spark's lenient parsers accept far too much (``2024`` or ``12:30:00`` parse,
 the latter as today), so the text is first matched against an explicit
 grammar, then rebuilt in one canonical layout and handed to
 ``try_to_timestamp``, which rejects impossible calendar dates and times.
-Text without a zone means UTC.
+Text without a zone means UTC. Offsets beyond +-18:00 (none exist in
+practice) are rejected, as Java's offset parser does.
 """
 
 from __future__ import annotations

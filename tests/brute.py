@@ -34,8 +34,11 @@ def _instant(text, pattern):
     except ValueError:
         return None
     if zone and zone != "Z":
+        hours, minutes = int(zone[1:3]), int(zone[4:6])
+        if minutes >= 60 or hours * 60 + minutes >= 24 * 60:  # an offset is less than a day
+            return None
         sign = 1 if zone[0] == "+" else -1
-        t -= sign * dt.timedelta(hours=int(zone[1:3]), minutes=int(zone[4:6]))
+        t -= sign * dt.timedelta(hours=hours, minutes=minutes)
     return t
 
 
