@@ -54,7 +54,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["toxic", "places", "shares"])
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, steps: int = 250) -> Classifier:
+def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, steps: int = 120) -> Classifier:
     """Fit on labelled texts: at most ``rows`` of each class, those with the smallest hashes of ``doc_id``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); other values and ids without a text are passed over. Without
