@@ -31,6 +31,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from aerograph.llm.arrowtext import slices
+from aerograph.llm.tables import schema_with
 
 # how byte-level vocabularies split text before merging
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -221,7 +222,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, keep: tuple[str, ...] = ("doc
                     [*part.schema.names[:-1], "n_tokens", "ids"])
 
     chosen = docs.select(*keep, docs["text"].alias("_text"))
-    schema = chosen.drop("_text").schema.add("n_tokens", "long").add("ids", "binary")
+    schema = schema_with(chosen.drop("_text"), "n_tokens long, ids binary")
     return chosen.mapInArrow(encoded, schema)
 
 
@@ -237,4 +238,4 @@ def decode_ids(tokens: DataFrame, vocabulary: str) -> DataFrame:
                 texts = [model.decode(np.frombuffer(i.as_py() or b"", "<u4")) for i in part.column("ids")]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
-    return tokens.mapInArrow(decoded, tokens.schema.add("decoded", "string"))
+    return tokens.mapInArrow(decoded, schema_with(tokens, "decoded string"))

@@ -12,19 +12,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aerograph.llm.arrowtext import mixed, slices
 from aerograph.llm.components import components
 from aerograph.llm.prefix_tree import linked
 from aerograph.llm.shingles import SETS
-from aerograph.llm.tables import small
+from aerograph.llm.tables import schema_with, small
 from aerograph.operators.scans import fixed
 
 BANDS, ROWS = 24, 5
@@ -68,7 +67,7 @@ def sketches(docs: DataFrame, kind: str, n: int) -> DataFrame:
                     ["doc_id", "text_key", "n_shingles", "set_key", "bands"])
 
     chosen = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    schema = chosen.drop("text").schema.add("n_shingles", "long").add("set_key", "long").add("bands", T.ArrayType(T.LongType()))
+    schema = schema_with(chosen.drop("text"), "n_shingles long, set_key long, bands array<long>")
     return chosen.mapInArrow(sketched, schema)
 
 

@@ -83,7 +83,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
               .select("t.source", "source_size", "target", "slot", "start", "slot_size", whole.alias("whole"))
               .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")))
     reached = F.col("start") + F.col("slot_size") > F.col("rest")
-    last = F.min(F.when(reached, F.struct("slot", ((F.col("rest") - F.col("start")) / F.col("slot_size"))
+    last = F.min(F.when(reached, F.struct("slot", ((F.col("rest") - F.col("start")) / F.greatest("slot_size", F.lit(1)))
                                           .alias("part"))))
     ends = fixed(filled.groupBy("source", "source_size", "target", "whole").agg(last.alias("last")))
 

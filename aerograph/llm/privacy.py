@@ -147,6 +147,10 @@ def without(text: Column, spans: Column) -> Column:
                        lambda done: F.concat(done["said"], F.substring(text, done["at"] + 1, F.length(text))))
 
 
+def count_of(spans: Column, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def listed(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, comma-joined."""
     names = F.array(*[F.lit(k) for k in KINDS])

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerograph.llm.arrowtext import flat, lower, slices
+from aerograph.llm.tables import schema_with
 
 NGRAM = 5
 TABLE_BITS = 20
@@ -114,4 +115,4 @@ def score(docs: DataFrame, model: Classifier, keep: tuple[str, ...] = ("doc_id",
                     [*part.columns[:-1], pa.array(1 / (1 + np.exp(-np.clip(z, -500, 500))))], [*part.schema.names[:-1], "score"])
 
     chosen = docs.select(*keep, docs["text"].alias("_text"))
-    return chosen.mapInArrow(scored, chosen.drop("_text").schema.add("score", "double"))
+    return chosen.mapInArrow(scored, schema_with(chosen.drop("_text"), "score double"))
