@@ -36,7 +36,7 @@ from aerograph.llm.tables import schema_with
 # how byte-level vocabularies split text before merging
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # parts of texts, about a word each, kept with their tokens in each Python worker
-CACHED_PARTS = 300_000
+CACHED_PARTS = 150_000
 # a space and then more white space
 SPACED = [" " + chr(c) for c in range(0x3001) if chr(c).isspace()]
 # bytes of texts or token ids handled at once
@@ -203,13 +203,15 @@ def shipped(spark: SparkSession, vocabulary: str) -> str:
     return vocabulary.rstrip("/").rpartition("/")[2]
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str, keep: tuple[str, ...] = ("doc_id",), decode: bool = False) -> DataFrame:
     """Encode every whole text with the byte-level vocabulary file ``vocabulary``.
 
     Returns the columns in ``keep``, ``n_tokens`` and ``ids``, the token ids as little-endian unsigned 32-bit integers.
-    Null and empty texts have no tokens. Every row gives one row.
+    With ``decode``, ``decoded`` is the text that these ids give again. Null and empty texts have no tokens. Every row
+    gives one row.
     """
     name = shipped(docs.sparkSession, vocabulary)
+    more = ["n_tokens", "ids", "decoded"][:3 if decode else 2]
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = transducer(name)
@@ -217,12 +219,13 @@ def encode_texts(docs: DataFrame, vocabulary: str, keep: tuple[str, ...] = ("doc
             for start, end in slices(batch.column("_text"), SLICE_BYTES):
                 part = batch.slice(start, end - start)
                 ids = model.encode([t or "" for t in part.column("_text").to_pylist()])
+                again = [pa.array(map(model.decode, ids), pa.string())] if decode else []
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], pa.array([len(i) for i in ids], pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary())],
-                    [*part.schema.names[:-1], "n_tokens", "ids"])
+                    [*part.columns[:-1], pa.array(map(len, ids), pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary()), *again],
+                    [*part.schema.names[:-1], *more])
 
     chosen = docs.select(*keep, docs["text"].alias("_text"))
-    schema = schema_with(chosen.drop("_text"), "n_tokens long, ids binary")
+    schema = schema_with(chosen.drop("_text"), "n_tokens long, ids binary" + ", decoded string" * decode)
     return chosen.mapInArrow(encoded, schema)
 
 

@@ -24,6 +24,8 @@ from aerograph.llm.tables import small
 from aerograph.operators.scans import fixed
 
 SHINGLE = 5
+# bytes of text sketched at once, few enough for a processor's cache
+SLICE_BYTES = 100_000
 # at 80 per cent similarity a pair shares a band with a chance of 98.5 per cent, at 90 of 99.98
 BANDS, ROWS = 8, 4
 
@@ -52,7 +54,7 @@ def sketched_lines(docs: DataFrame) -> DataFrame:
     """Every line that is not blank: ``doc_id``, ``line`` (its place in the text, from 0), ``line_key`` and ``bands``."""
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in slices(batch.column("text")):
+            for start, end in slices(batch.column("text"), SLICE_BYTES):
                 part = batch.slice(start, end - start)
                 data, bounds = flat(part.column("text"))
                 breaks = np.flatnonzero(data == 10)

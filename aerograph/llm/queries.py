@@ -70,7 +70,6 @@ def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and digests of the ids and of the text that they decode to."""
-    vocabulary = byte_vocabulary()
-    tokens = bpe.decode_ids(bpe.encode_texts(read(spark, data_dir, "documents"), vocabulary), vocabulary)
+    tokens = bpe.encode_texts(read(spark, data_dir, "documents"), byte_vocabulary(), decode=True)
     return tokens.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                          F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))

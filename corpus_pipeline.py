@@ -50,8 +50,7 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to it."""
-    vocabulary = byte_vocabulary()
-    tokens = bpe.decode_ids(bpe.encode_texts(docs, vocabulary, keep=("doc_id", "text")), vocabulary)
+    tokens = bpe.encode_texts(docs, byte_vocabulary(), keep=("doc_id", "text"), decode=True)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return tokens.select("doc_id", "n_tokens", "ids", same.alias("decodes"))
 
