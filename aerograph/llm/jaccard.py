@@ -82,13 +82,13 @@ def clusters(keyed: DataFrame) -> DataFrame:
     return components(shown.join(small(shared, 1_000_000), "band").where("set_key != least").select("set_key", "least").distinct())
 
 
-def verified(members: DataFrame, kind: str, n: int, percent: int) -> DataFrame:
+def verified(near: DataFrame, members: DataFrame, kind: str, n: int, percent: int) -> DataFrame:
     """Exact links inside clusters: ``a`` and ``b``, each set with one that stands for its group.
 
-    ``members`` has ``set_key``, ``component`` and ``text``, each set once.
+    ``near`` is what ``clusters`` found; ``members`` has ``set_key``, ``component`` and ``text`` of each of its sets once.
     """
     members = members.select("set_key", "component", "text")
-    sizes = fixed(members.groupBy("component").agg(F.count(F.lit(1)).alias("sets")))
+    sizes = fixed(near.groupBy("component").agg(F.count(F.lit(1)).alias("sets")))
     lots = int((sizes.agg(F.sum("sets")).first()[0] or 0) // BLOCK + 1)
     blocks = F.ceil(F.col("sets") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
@@ -135,7 +135,7 @@ def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
                          .select("set_key", "component", F.col("at.doc_id").alias("d"), F.col("at.text_key").alias("k"))))
     texts = (docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("d")) & (F.xxhash64("text") == F.col("k")))
              .groupBy("set_key", "component").agg(F.first("text").alias("text")))
-    linked_sets = small(fixed(components(verified(texts, "word", words, percent))))
+    linked_sets = small(fixed(components(verified(near, texts, "word", words, percent))))
 
     grouped = (told.join(linked_sets, told["set_key"] == linked_sets["node"], "left")
                .select("doc_id", "n_shingles", F.coalesce("component", "set_key").alias("group")))

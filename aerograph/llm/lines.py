@@ -26,8 +26,9 @@ from aerograph.operators.scans import fixed
 SHINGLE = 5
 # bytes of text sketched at once, few enough for a processor's cache
 SLICE_BYTES = 100_000
-# at 80 per cent similarity a pair shares a band with a chance of 98.5 per cent, at 90 of 99.98
-BANDS, ROWS = 8, 4
+# a pair shares a band with a chance of 97 per cent at 80 per cent similarity, 99.7 at 85 and 99.99 at 90, and of
+# 1 in 10**5 at 10 per cent, so that unlike lines stay apart
+BANDS, ROWS = 12, 6
 
 
 def line_sketches(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +91,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
              .select(F.split("text", "\n").alias("text"), F.explode("lines").alias("l"))
              .select("l.set_key", "l.component", F.get("text", F.col("l.line")).alias("text"))
              .where("text IS NOT NULL").groupBy("set_key", "component").agg(F.first("text").alias("text")))
-    same = small(fixed(components(verified(texts, "char", SHINGLE, percent))))
+    same = small(fixed(components(verified(near, texts, "char", SHINGLE, percent))))
 
     grouped = (told.join(same, told["line_key"] == same["node"], "left")
                .select("doc_id", "line", F.coalesce("component", "line_key").alias("group")))
