@@ -10,8 +10,7 @@ Two decoders, each a single ``from_json`` pass per payload:
   of each value. The live path needs that: an absent key becomes 0.0 while a
   JSON ``null`` drops the message, and a numeric string such as ``"7.5"`` is
   parsed, where a typed schema would null all three alike. The variant
-  parse accepts the non-standard ``NaN`` token; malformed text (cut short,
-  arrays, bare words) lands in the corrupt-record column.
+  parse accepts the non-standard ``NaN`` token.
 """
 
 from __future__ import annotations
@@ -22,11 +21,10 @@ from pyspark.sql import functions as F
 READING_FIELDS = ("timestamp", "location", "temperature_c", "humidity",
                   "pressure_mb", "wind_kph", "condition")
 
-CORRUPT = "_corrupt_record"
 PAYLOAD = "_payload"
 OBJECT_FLAG = "_is_object"
 
-_SCHEMA = ", ".join([f"`{name}` variant" for name in READING_FIELDS] + [f"{CORRUPT} string"])
+_SCHEMA = ", ".join(f"`{name}` variant" for name in READING_FIELDS)
 # the reading as declared: text fields and double metrics
 READING_SCHEMA = ("`timestamp` string, `location` string, `temperature_c` double, `humidity` double, "
                   "`pressure_mb` double, `wind_kph` double, `condition` string")
@@ -49,6 +47,16 @@ def framed_as_object(text: Column) -> Column:
     return text.isNotNull() & F.is_valid_utf8(text) & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
 
 
+def one_object(text: Column, schema: str) -> Column:
+    """The text parsed under ``schema`` if it is exactly one JSON object, else null.
+
+    It is parsed as the only element of an array: text after the object, or a second object, then
+    breaks the array or lengthens it, where a parser of single objects would stop and pass it over.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
+    return F.when(framed_as_object(text) & (F.size(parsed) == 1), F.get(parsed, F.lit(0)))
+
+
 def typed_reading(text: Column) -> Column:
     """The reading struct under the declared schema, one typed parse.
 
@@ -56,13 +64,12 @@ def typed_reading(text: Column) -> Column:
     while the other fields keep their values. Text that is not one object
     gives all nulls.
     """
-    return F.when(framed_as_object(text), F.from_json(text, READING_SCHEMA))
+    return one_object(text, READING_SCHEMA)
 
 
 def json_object_check(text: Column) -> Column:
     """True when the text is one syntactically valid JSON object (one cheap parse)."""
-    parsed = F.from_json(text, f"`timestamp` string, {CORRUPT} string", {"columnNameOfCorruptRecord": CORRUPT})
-    return F.coalesce(framed_as_object(text) & parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+    return one_object(text, "`timestamp` string").isNotNull()
 
 
 def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
@@ -72,10 +79,7 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
     error and the text is one ``{...}`` with nothing but white space around it.
     """
     text = F.col(value).cast("string")
-    parsed = F.from_json(text, _SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
-    df = df.withColumn(PAYLOAD, parsed)
-    is_object = framed_as_object(text) & F.col(PAYLOAD).isNotNull() & F.col(f"{PAYLOAD}.{CORRUPT}").isNull()
-    return df.withColumn(OBJECT_FLAG, F.coalesce(is_object, F.lit(False)))
+    return df.withColumn(PAYLOAD, one_object(text, _SCHEMA)).withColumn(OBJECT_FLAG, F.col(PAYLOAD).isNotNull())
 
 
 def kind_column(name: str) -> str:

@@ -4,8 +4,8 @@ Spark's lenient parsers accept far too much (``2024`` or ``12:30:00`` parse,
 the latter as today), so the text is first matched against an explicit
 grammar, then rebuilt in one canonical layout and handed to
 ``try_to_timestamp``, which rejects impossible calendar dates and times.
-Text without a zone means UTC. Offsets beyond +-18:00 (none exist in
-practice) are rejected, as Java's offset parser does.
+Text without a zone means UTC. An offset may be anything below a day: the time is
+read as UTC and then shifted by it.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"
+_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 # date, then optionally T or one space and HH:mm:ss with up to six fraction
 # digits, then optionally Z or an offset +-HH:mm
@@ -24,10 +24,14 @@ LIVE_INSTANT = (r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)
                 r"(Z|[+-]\d{2}:\d{2})?$")
 
 
-def _with_zone_and_space(text: Column) -> Column:
-    """A date-time that already has seconds: no zone means UTC, and T becomes a space."""
-    zoned = F.regexp_replace(text, r"(\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)$", "$1+00:00")
-    return F.translate(zoned, "T", " ")
+def _shifted(text: Column) -> Column:
+    """The instant of a date-time with seconds and perhaps an offset; ``T`` counts as a space."""
+    local = F.try_to_timestamp(F.translate(F.regexp_replace(text, r"(Z|[+-]\d{2}:\d{2})$", ""), "T", " "), F.lit(_FORMAT))
+    zone = F.regexp_extract(text, r"([+-](?:[01]\d|2[0-3]):[0-5]\d)$", 1)
+    minutes = F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")
+    east = F.when(zone.startswith("+"), minutes).otherwise(-minutes)
+    return (F.when(zone != "", F.timestamp_add("MINUTE", -east, local))
+            .when(~text.rlike(r"[+-]\d{2}:\d{2}$"), local))
 
 
 def strict_instant(text: Column) -> Column:
@@ -39,7 +43,7 @@ def strict_instant(text: Column) -> Column:
     """
     timed = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2})(Z|[+-]\d{2}:\d{2})?$", "$1 00:00:00$2")
     return F.when(text.rlike(STRICT_INSTANT),
-                  F.try_to_timestamp(_with_zone_and_space(timed), F.lit(_FORMAT)))
+                  _shifted(timed))
 
 
 def live_instant(text: Column) -> Column:
@@ -47,4 +51,4 @@ def live_instant(text: Column) -> Column:
     timed = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2})(Z|[+-]\d{2}:\d{2})?$", "$1 00:00:00$2")
     seconds = F.regexp_replace(timed, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$", "$1:00$2")
     return F.when(text.rlike(LIVE_INSTANT),
-                  F.try_to_timestamp(_with_zone_and_space(seconds), F.lit(_FORMAT)))
+                  _shifted(seconds))

@@ -29,8 +29,10 @@ def _node(path: str) -> Column:
 
 def _reply_checks(df: DataFrame) -> DataFrame:
     body = F.col("body")
-    parsed = F.when(body.rlike(r"^\s*\{"), F.try_parse_json(body))
-    df = df.withColumn("_body", parsed)
+    # as the only element of an array, so that text after the object is no part of a valid reply
+    parsed = F.when(body.rlike(r"^\s*\{"), F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))))
+    only = F.when(F.try_variant_get(parsed, "$[1]", "variant").isNull(), F.try_variant_get(parsed, "$[0]", "variant"))
+    df = df.withColumn("_body", only)
     paths_ok = F.lit(True)
     for path in REPLY_PATHS.values():
         paths_ok = paths_ok & _node(path).isNotNull()

@@ -16,6 +16,7 @@ from aerograph.session import ensure_utc, scratch_path
 from aerograph.sources import tables
 from aerograph.sources import topic as TP
 from aerograph.sources.stores import write_version
+from aerograph.streaming.window_store import BATCH, REBUILT, read_window_store
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,18 +104,18 @@ def rebuild_window_store(spark: SparkSession, source: TP.TopicSource, store_path
 
     The topic is read from ``source`` (Kafka from the earliest offsets, or a
     folder) and the rebuilt statistics become the store's newest version,
-    which every later read of the store sees in place of the old one.
+    which every later read of the store sees in place of the old one. A streaming
+    job with this store appends the windows that it closes from then on.
     """
     readings = D.stream_readings(TP.read_messages(ensure_utc(spark), source))
-    target = write_version(replayed_windows(readings, as_of), store_path)
-    return spark.read.parquet(target).select(*WINDOW_STATS, "computed_at")
+    write_version(replayed_windows(readings, as_of), store_path, part=f"{BATCH}={REBUILT}")
+    return read_window_store(spark, store_path)
 
 
 def replay_window_stats(spark: SparkSession, data_dir: str, as_of=None, store_path: str | None = None) -> DataFrame:
     """Rebuild a window store from the landed topic; a fresh store unless ``store_path`` is given."""
     path = store_path or scratch_path(spark, "window_store", uuid.uuid4().hex)
-    source = TP.table_topic(data_dir, spread=spark.sparkContext.defaultParallelism)
-    return rebuild_window_store(spark, source, path, as_of)
+    return rebuild_window_store(spark, TP.table_topic(data_dir), path, as_of)
 
 
 def event_date(df: DataFrame) -> DataFrame:

@@ -62,17 +62,18 @@ def newest_version(spark: SparkSession, path: str) -> str | None:
     return f"{path}/version={versions[-1]}" if versions else None
 
 
-def write_version(df: DataFrame, path: str) -> str:
+def write_version(df: DataFrame, path: str, part: str = "") -> str:
     """Write ``df`` as a new version of the folder store at ``path``; returns the version's folder.
 
     Readers take the newest version, so a rebuilt store replaces the old one
-    for every later read without deleting anything.
+    for every later read without deleting anything. ``part`` names a folder inside
+    the version for the rows, where others may be added later.
     """
     spark = df.sparkSession
     current = newest_version(spark, path)
     number = int(current.rsplit("=", 1)[1]) + 1 if current else 1
     target = f"{path}/version={number}"
-    write_batch(df, Store(path=target), mode="errorifexists")
+    write_batch(df, Store(path=f"{target}/{part}".rstrip("/")), mode="errorifexists")
     return target
 
 

@@ -110,7 +110,7 @@ def stream_live_view(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> Da
     paths = fresh_paths(spark)
     view = os.path.join(paths.root, "view")
     cores = spark.sparkContext.defaultParallelism
-    query = start_live_view(spark, TP.table_topic(data_dir, spread=cores), tables.city_watchlist(spark, data_dir),
+    query = start_live_view(spark, TP.table_topic(data_dir), tables.city_watchlist(spark, data_dir),
                             view, paths.checkpoint("live"), refresh_seconds=None, as_of=as_of,
                             state_partitions=cores)
     query.awaitTermination()
