@@ -61,6 +61,8 @@ def sketched_lines(docs: DataFrame) -> DataFrame:
                 breaks = np.flatnonzero(data == 10)
                 starts = np.union1d(bounds[:-1], breaks + 1)
                 starts = starts[starts < len(data)]
+                if not len(starts):
+                    continue
                 ends = np.minimum(np.append(starts[1:], len(data)), len(data))
                 ends -= (data[ends - 1] == 10) & (ends > starts)
                 text = np.searchsorted(bounds, starts, "right") - 1
