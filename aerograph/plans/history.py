@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from aerograph.operators.live import live_alerts
 from aerograph.operators.selection import filter_locations as keep_selected
 from aerograph.plans import PERIOD_END
 from aerograph.schemas import ALERT, HISTORY_ROW, METRICS, WINDOW_STATS
-from aerograph.session import ensure_utc
+from aerograph.session import ensure_utc, scratch_path
 from aerograph.sources import tables
 from aerograph.sources.stores import Store, read_store
 
@@ -91,12 +93,18 @@ def historical_view(spark: SparkSession, data_dir: str, time_range: str = DEFAUL
 
 
 def historical_view_job(spark: SparkSession, data_dir: str, time_range: str = DEFAULT_RANGE,
-                        as_of=PERIOD_END) -> DataFrame:
-    return historical_view(spark, data_dir, time_range, as_of)[0]
+                        as_of=PERIOD_END, out: str | None = None) -> DataFrame:
+    """Answer a history request: returns the readings and writes their series to ``out``/series."""
+    readings, series = historical_view(spark, data_dir, time_range, as_of)
+    series.write.parquet(f"{out or scratch_path(spark, 'history_view', uuid.uuid4().hex)}/series")
+    return readings
 
 
-def history_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_requests_batch(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Answer all logged requests at once; those with another range are written to ``out``/invalid_requests."""
     requests = tables.view_requests(ensure_utc(spark), data_dir)
+    folder = out or scratch_path(spark, "history_requests", uuid.uuid4().hex)
+    H.invalid_requests(requests).write.parquet(f"{folder}/invalid_requests")
     return H.history_requests_batch(requests, _clean(spark, data_dir))
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerograph.operators import live as L
 from aerograph.operators.scans import fixed
 from aerograph.plans import PERIOD_END
 from aerograph.schemas import METRICS
-from aerograph.session import ensure_utc
+from aerograph.session import ensure_utc, scratch_path
 from aerograph.sources import tables
 
 KEY_COLUMNS = ["partition", "offset"]
@@ -97,7 +99,13 @@ def live_view(live: DataFrame, watchlist: DataFrame, max_messages: int | None =
 
 
 def live_dashboard_refresh(spark: SparkSession, data_dir: str, max_messages: int = L.MAX_MESSAGES,
-                           as_of=PERIOD_END) -> DataFrame:
-    """The latest table of one refresh; ``live_view`` gives the other outputs of the same batch."""
+                           as_of=PERIOD_END, out: str | None = None) -> DataFrame:
+    """One refresh: returns the latest table and writes the alerts, banner, series and feed of the same batch.
+
+    They go to folders of these names under ``out``, by default a new one in the checkpoint folder.
+    """
     view = live_view(_live(spark, data_dir, as_of), tables.city_watchlist(spark, data_dir), max_messages)
+    out = out or scratch_path(spark, "live_refresh", uuid.uuid4().hex)
+    for name in ("alerts", "banner", "series", "feed"):
+        view[name].write.parquet(f"{out}/{name}")
     return view["latest"]
