@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerograph.operators.scans import fixed
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
@@ -63,10 +65,11 @@ def path_templates(paths: DataFrame, levels: int, min_values: int, z: float) ->
         variable = (F.col("values") >= min_values) & (F.col("p") * F.col("values") <= 2 * F.col("all_p"))
         merged = F.when((F.col("segment") != "") & (alike | variable), "*").otherwise(F.col("segment"))
         named = branches.join(parents, ["host", "template"]).select("host", "template", "segment", merged.alias("merged"))
-        tree = (tree.join(named, ["host", "template", "segment"])
-                .withColumn("template", F.when(F.col("merged") == "", F.col("template"))
-                            .otherwise(F.concat("template", F.lit("/"), "merged")))
-                .drop("merged", "segment"))
+        # each level reads the one above several times, so it is worked out once
+        tree = fixed(tree.join(named, ["host", "template", "segment"])
+                     .withColumn("template", F.when(F.col("merged") == "", F.col("template"))
+                                 .otherwise(F.concat("template", F.lit("/"), "merged")))
+                     .drop("merged", "segment"))
     return tree.drop("segments")
 
 
