@@ -1,10 +1,14 @@
 """Fuzzy line deduplication by MinHash over character shingles.
 
-Lines are sketched in place: for each line of a text, MinHash values of its
-character 5-grams (UTF-8 bytes, A-Z in lower case) in bands, worked out over flat arrays for
-many texts at once. Lines that share a band are candidates; their exact Jaccard
-similarity decides, and the links join into components. Of each component the line that comes
-first, by document and place, stays; all others are taken out of their texts.
+1. Lines are sketched in place: for each line of a text, MinHash values of its
+   character 5-grams (UTF-8 bytes, A-Z in lower case) in bands, worked out over flat
+   arrays for many texts at once. Equal lines are one from here on.
+2. Lines that share a band are candidates. Each is compared with the band's first and last line
+   by key, never all with all, so a band that a large part of all lines share costs no more
+   than others. As a line is in many bands, it meets many of the lines like it.
+3. The exact Jaccard similarity of candidates decides, and the links join into
+   components. Of each component the line that comes first, by document and place, stays; all
+   others are taken out of their texts.
 """
 
 from __future__ import annotations
@@ -13,22 +17,59 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerograph.llm.arrowtext import flat, lower, mixed, slices
+from aerograph.llm.arrowtext import flat, lower, slices
 from aerograph.llm.components import components
-from aerograph.llm.jaccard import band_keys, clusters, multipliers, verified
+from aerograph.llm.jaccard import band_keys, multipliers
 from aerograph.llm.shingles import run_hashes
 from aerograph.llm.tables import small
 from aerograph.operators.scans import fixed
 
 SHINGLE = 5
 # bytes of text sketched at once, few enough for a processor's cache
-SLICE_BYTES = 100_000
+SLICE_BYTES = 400_000
 # a pair shares a band with a chance of 97 per cent at 80 per cent similarity, 99.7 at 85 and 99.99 at 90, and of
 # 1 in 10**5 at 10 per cent, so that unlike lines stay apart
 BANDS, ROWS = 12, 6
+# times that the shingles of a line are dealt out over its MinHash values
+DEALS = 6
+_NONE = np.uint32(0xFFFFFFFF)
+
+
+def least_hashes(codes: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
+    """``count`` MinHash values of each run of hashed shingles; ``sizes`` has the runs' lengths, none 0.
+
+    The shingles of a run are dealt out over the values by hash, and each value is the least of those it gets. What
+    stays without one is filled from further deals, and in the end from all shingles of the run. Long runs so take
+    one or two passes instead of one for each value.
+    """
+    factors = multipliers(count + DEALS)
+    least = np.full((len(sizes), count), _NONE)
+    todo = np.arange(len(sizes))
+    for factor in factors[count:]:
+        hashed = codes * factor
+        hashed ^= hashed >> np.uint32(15)
+        place = ((hashed >> np.uint32(16)) * np.uint32(count)) >> np.uint32(16)
+        dealt = np.full(len(todo) * count, _NONE)
+        np.minimum.at(dealt, np.repeat(np.arange(len(todo)) * count, sizes[todo]) + place, hashed * np.uint32(0x2C1B3C6D))
+        least[todo] = np.where(least[todo] == _NONE, dealt.reshape(-1, count), least[todo])
+        unfilled = (least[todo] == _NONE).any(axis=1)
+        codes, todo = codes[np.repeat(unfilled, sizes[todo])], todo[unfilled]
+        if not len(todo):
+            return least
+    starts = np.cumsum(sizes[todo]) - sizes[todo]
+    filled = np.stack([np.minimum.reduceat(codes * f, starts) for f in factors[:count]], axis=1)
+    least[todo] = np.where(least[todo] == _NONE, filled, least[todo])
+    return least
+
+
+def shingle_places(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the shingles of each line begin, and how many it has; a line shorter than a shingle is one as a whole."""
+    counts = np.maximum(sizes - SHINGLE + 1, 1)
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts), counts
 
 
 def line_sketches(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,14 +82,36 @@ def line_sketches(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tu
         code = code * np.uint32(0x9E3779B1) + padded[i:len(data) + i]
     code = (code ^ (code >> np.uint32(15))) * np.uint32(0x85EBCA6B)
     code ^= code >> np.uint32(13)
-    # a line shorter than a shingle is one as a whole; shingles of other lines end within the line
     short = sizes < SHINGLE
     code[starts[short]] = keys[short].astype(np.uint32)
-    ends = starts + np.maximum(sizes - SHINGLE + 1, 1)
-    cuts = np.stack([starts, ends], axis=1).ravel()
-    cuts = cuts[:-1] if cuts[-1] == len(code) else cuts
-    least = np.stack([np.minimum.reduceat(code * f, cuts)[::2] for f in multipliers(BANDS * ROWS)], axis=1)
-    return keys.astype(np.int64), band_keys(least, ROWS)
+    places, counts = shingle_places(starts, sizes)
+    return keys.astype(np.int64), band_keys(least_hashes(code[places], counts, BANDS * ROWS), ROWS)
+
+
+def shingle_sets(column: pa.Array) -> np.ndarray:
+    """The distinct shingles of all lines of a column, none empty, each with its line's place in the upper bits; sorted."""
+    data, bounds = flat(column)
+    data, sizes = lower(data), np.diff(bounds)
+    padded = np.append(data, np.zeros(SHINGLE, np.uint8)).astype(np.uint64)
+    code = np.zeros(len(data), np.uint64)
+    for i in range(SHINGLE):
+        code = code << np.uint64(8) | padded[i:len(data) + i]
+    short = np.flatnonzero(sizes < SHINGLE)
+    # what follows a short line is no part of it
+    beyond = (8 * (SHINGLE - sizes[short])).astype(np.uint64)
+    code[bounds[short]] = code[bounds[short]] >> beyond << beyond
+    places, counts = shingle_places(bounds[:-1], sizes)
+    found = np.sort(code[places] | np.repeat(np.arange(len(sizes), dtype=np.uint64), counts) << np.uint64(8 * SHINGLE))
+    return found[np.append(True, found[1:] != found[:-1])]
+
+
+def alike(left: pa.Array, right: pa.Array, percent: int) -> np.ndarray:
+    """Whether the lines of each pair have a Jaccard similarity of ``percent`` per cent or more."""
+    a, b = shingle_sets(left), shingle_sets(right)
+    both = np.sort(np.concatenate([a, b]))
+    shared = both[1:][both[1:] == both[:-1]]
+    n, s, t = (np.bincount((x >> np.uint64(8 * SHINGLE)).astype(np.int64), minlength=len(left)) for x in (shared, a, b))
+    return 100 * n >= percent * (s + t - n)
 
 
 def sketched_lines(docs: DataFrame) -> DataFrame:
@@ -81,20 +144,53 @@ def sketched_lines(docs: DataFrame) -> DataFrame:
         sketched, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, line int, line_key long, bands array<long>")
 
 
+def candidates(told: DataFrame) -> DataFrame:
+    """Pairs of line keys to compare: each line with the first and the last one of every band that it shares."""
+    shown = told.select(F.explode("bands").alias("band"), "line_key")
+    shared = fixed(shown.groupBy("band").agg(F.min("line_key").alias("first"), F.max("line_key").alias("last")).where("first < last"))
+    met = shown.join(small(shared), "band").select("line_key", F.explode(F.array("first", "last")).alias("other"))
+    return met.where("line_key != other").select(
+        F.greatest("line_key", "other").alias("a"), F.least("line_key", "other").alias("b")).distinct()
+
+
+def compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a`` and ``b`` whose lines are alike; ``texts`` has each ``line_key`` with its ``text``."""
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in slices(pc.binary_join_element_wise(batch.column("left"), batch.column("right"), "")):
+                part = batch.slice(start, end - start)
+                yield part.select(["a", "b"]).filter(pa.array(alike(part.column("left"), part.column("right"), percent)))
+
+    return (pairs.join(texts.select(F.col("line_key").alias("a"), F.col("text").alias("left")), "a")
+            .join(texts.select(F.col("line_key").alias("b"), F.col("text").alias("right")), "b")
+            .select("a", "b", "left", "right").mapInArrow(kept, "a long, b long"))
+
+
+def line_texts(docs: DataFrame, told: DataFrame, keys: DataFrame) -> DataFrame:
+    """``line_key`` and ``text`` of the lines in ``keys``, each read from the first document that has it."""
+    wanted = fixed(told.join(small(keys), "line_key").groupBy("line_key").agg(F.min(F.struct("doc_id", "line")).alias("at"))
+                   .groupBy(F.col("at.doc_id").alias("d")).agg(F.collect_list(F.struct("line_key", "at.line")).alias("lines")))
+    return (docs.join(small(wanted), docs["doc_id"].eqNullSafe(F.col("d")))
+            .select(F.split("text", "\n").alias("text"), F.explode("lines").alias("l"))
+            .select("l.line_key", F.get("text", F.col("l.line")).alias("text"))
+            .where("text != ''").groupBy("line_key").agg(F.first("text").alias("text")))
+
+
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Lines to take out: ``doc_id`` and ``line``, of each component all but the first by document and place."""
     told = fixed(sketched_lines(docs))
-    near = fixed(clusters(told.select(F.col("line_key").alias("set_key"), "bands")))
-    first = F.min(F.struct("doc_id", "line"))
-    wanted = fixed(told.join(small(near), told["line_key"] == near["node"]).groupBy("line_key", "component").agg(first.alias("at"))
-                   .groupBy(F.col("at.doc_id").alias("d"))
-                   .agg(F.collect_list(F.struct(F.col("line_key").alias("set_key"), "component", "at.line")).alias("lines")))
-    texts = (docs.join(small(wanted), docs["doc_id"].eqNullSafe(F.col("d")))
-             .select(F.split("text", "\n").alias("text"), F.explode("lines").alias("l"))
-             .select("l.set_key", "l.component", F.get("text", F.col("l.line")).alias("text"))
-             .where("text IS NOT NULL").groupBy("set_key", "component").agg(F.first("text").alias("text")))
-    same = small(fixed(components(verified(near, texts, "char", SHINGLE, percent))))
+    pairs = fixed(candidates(told))
+    texts = fixed(line_texts(docs, told, fixed(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct())))
+    # one comparison links most lines; the others are for those that it leaves apart
+    nearest = pairs.groupBy("a").agg(F.min("b").alias("b"))
+    links = fixed(compared(nearest, texts, percent))
+    group = small(fixed(components(links)))
+    of = lambda key: group.select(F.col("node").alias(key), F.col("component").alias(f"{key}_group"))
+    apart = (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+             .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b").join(nearest, ["a", "b"], "left_anti"))
+    same = small(fixed(components(links.union(compared(apart, texts, percent)))))
 
+    first = F.min(F.struct("doc_id", "line"))
     grouped = (told.join(same, told["line_key"] == same["node"], "left")
                .select("doc_id", "line", F.coalesce("component", "line_key").alias("group")))
     firsts = small(fixed(grouped.groupBy("group").agg(first.alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")))
