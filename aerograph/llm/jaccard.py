@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from aerograph.llm.arrowtext import mixed, slices
 from aerograph.llm.components import components
 from aerograph.llm.prefix_tree import linked
-from aerograph.llm.shingles import SETS
+from aerograph.llm.shingles import word_sets
 from aerograph.llm.tables import schema_with, small
 from aerograph.operators.scans import fixed
 
@@ -49,15 +49,15 @@ def set_key(items: np.ndarray) -> int:
     return int(np.add.reduce(mixed(items ^ np.uint64(0x5851F42D4C957F2D))).astype(np.int64))
 
 
-def sketches(docs: DataFrame, kind: str, n: int) -> DataFrame:
+def sketches(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``text_key``, ``n_shingles``, ``set_key`` and ``bands`` of every text; no key without shingles."""
-    sets, factors = SETS[kind], multipliers(BANDS * ROWS)
+    factors = multipliers(BANDS * ROWS)
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch.column("text")):
                 part = batch.slice(start, end - start)
-                found = sets(part.column("text"), n)
+                found = word_sets(part.column("text"), words)
                 least = [np.array([(s32 * f).min() for f in factors]) if len(s) else None
                          for s in found for s32 in [mixed(s).astype(np.uint32)]]
                 yield pa.RecordBatch.from_arrays(
@@ -82,7 +82,7 @@ def clusters(keyed: DataFrame) -> DataFrame:
     return components(shown.join(small(shared, 1_000_000), "band").where("set_key != least").select("set_key", "least").distinct())
 
 
-def verified(near: DataFrame, members: DataFrame, kind: str, n: int, percent: int) -> DataFrame:
+def verified(near: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Exact links inside clusters: ``a`` and ``b``, each set with one that stands for its group.
 
     ``near`` is what ``clusters`` found; ``members`` has ``set_key``, ``component`` and ``text`` of each of its sets once.
@@ -99,7 +99,6 @@ def verified(near: DataFrame, members: DataFrame, kind: str, n: int, percent: in
              .withColumn("meet", F.explode(meets))
              .withColumn("lot", F.when(F.col("blocks") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(lots))))
              .select("lot", "meet.i", "meet.j", "component", "set_key", "text"))
-    sets = SETS[kind]
 
     def links(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by([("component", "ascending"), ("set_key", "ascending")])
@@ -108,7 +107,7 @@ def verified(near: DataFrame, members: DataFrame, kind: str, n: int, percent: in
         out = [np.zeros((0, 2), np.int64)]
         for start, end in zip(starts, np.append(starts[1:], len(keys))):
             text = table["text"].slice(start, end - start).combine_chunks()
-            groups = linked(sets(text, n), percent)
+            groups = linked(word_sets(text, words), percent)
             out.append(np.stack([keys[start:end], keys[start:end][groups]], axis=1))
         pairs = np.concatenate(out)
         pairs = pairs[pairs[:, 0] != pairs[:, 1]]
@@ -126,7 +125,7 @@ def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
     linked, but give no component its name.
     """
     docs = docs.select("doc_id", "text")
-    told = fixed(sketches(docs, "word", words))
+    told = fixed(sketches(docs, words))
     keyed = told.where("set_key IS NOT NULL")
     near = fixed(clusters(keyed.select("set_key", "bands")))
     # one text for each set of a cluster
@@ -135,7 +134,7 @@ def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
                          .select("set_key", "component", F.col("at.doc_id").alias("d"), F.col("at.text_key").alias("k"))))
     texts = (docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("d")) & (F.xxhash64("text") == F.col("k")))
              .groupBy("set_key", "component").agg(F.first("text").alias("text")))
-    linked_sets = small(fixed(components(verified(near, texts, "word", words, percent))))
+    linked_sets = small(fixed(components(verified(near, texts, words, percent))))
 
     grouped = (told.join(linked_sets, told["set_key"] == linked_sets["node"], "left")
                .select("doc_id", "n_shingles", F.coalesce("component", "set_key").alias("group")))

@@ -1,4 +1,4 @@
-"""Sets of word or character n-grams, as sorted arrays of 64-bit numbers."""
+"""Sets of word n-grams, as sorted arrays of 64-bit numbers."""
 
 from __future__ import annotations
 
@@ -55,20 +55,3 @@ def word_sets(column: pa.Array, n: int) -> list[np.ndarray]:
             code = (code ^ rows[:, i]) * _STEP + (code >> np.uint64(29))
         out.append(distinct(mixed(code)) if len(w) else w)
     return out
-
-
-def char_sets(column: pa.Array, n: int = 5) -> list[np.ndarray]:
-    """Distinct runs of n bytes (at most 8) of each text, A-Z in lower case; shorter texts are one run."""
-    data, bounds = flat(column)
-    data = lower(data)
-    out = []
-    for a, b in zip(bounds, bounds[1:]):
-        text = data[a:b].astype(np.uint64)
-        code = np.zeros(max(1, len(text) - n + 1) if len(text) else 0, np.uint64)
-        for i in range(min(n, len(text))):
-            code = code << np.uint64(8) | text[i:i + len(code)]
-        out.append(distinct(code))
-    return out
-
-
-SETS = {"word": word_sets, "char": char_sets}

@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 
 from aerograph.llm.bpe import Transducer
+from aerograph.llm.lines import alike, least_hashes, shingle_sets
 from aerograph.llm.neighbours import hilbert_keys
 from aerograph.llm.prefix_tree import linked
-from aerograph.llm.shingles import char_sets, word_sets
+from aerograph.llm.shingles import word_sets
 
 
 def groups(links, n):
@@ -39,7 +40,32 @@ def test_shingles_of_odd_texts():
     assert [len(s) for s in word_sets(texts, 3)] == [0, 0, 0, 1, 1, 1, 3, 1, 2, 2]
     same = word_sets(texts, 3)
     assert same[4].tolist() == same[5].tolist() != same[3].tolist()
-    assert [len(s) for s in char_sets(pa.array([None, "", "ab", "abcde", "abcdef", "aaaaaaa"]), 5)] == [0, 0, 1, 1, 2, 1]
+
+
+def character_set(line):
+    data = line.lower().encode() if line.isascii() else line.encode()
+    return {data[i:i + 5] for i in range(max(1, len(data) - 4))}
+
+
+def test_lines_are_alike_by_the_jaccard_similarity_of_their_shingles():
+    assert np.bincount((shingle_sets(pa.array(["ab", "abcde", "abcdef", "aaaaaaa"])) >> np.uint64(40)).astype(int)).tolist() == [1, 1, 2, 1]
+    draw = random.Random(8)
+    left = ["ab", "AB", "a", "é", "x" * 50, *["".join(draw.choices("ab cd", k=draw.randint(1, 60))) for _ in range(400)]]
+    right = ["ab", "ab", "abcdef", "e", "x" * 9, *[t[:draw.randint(1, 60)] + draw.choice(["", "b", "dd"]) for t in left[5:]]]
+    for percent in (50, 80):
+        expected = [100 * len(a & b) >= percent * len(a | b) for a, b in zip(map(character_set, left), map(character_set, right))]
+        assert alike(pa.array(left), pa.array(right), percent).tolist() == expected
+
+
+def test_equal_hashes_estimate_the_similarity_of_short_and_long_runs():
+    draw = np.random.default_rng(3)
+    for size in (20, 100, 2000):
+        runs, shared = [], size * 8 // 10
+        for _ in range(100):
+            items = draw.integers(0, 2**32, 2 * size - shared, dtype=np.uint64).astype(np.uint32)
+            runs += [items[:size], items[size - shared:]]
+        least = least_hashes(np.concatenate(runs), np.full(len(runs), size), 72)
+        assert abs((least[::2] == least[1::2]).mean() - shared / (2 * size - shared)) < 0.03
 
 
 def test_hilbert_curve_visits_each_cell_and_moves_one_step():
