@@ -2,6 +2,7 @@
 
     python -m aerograph run JOB DATA_DIR [--out PATH] [--show N] [--param key=value ...]
     python -m aerograph stream ROOT (--kafka HOST:PORT [--topic T] | --folder PATH) [--trigger SECONDS | --once]
+        [--mongodb DATABASE]
 
 Jobs are looked up by name in ``aerograph.plans`` (history, stream_batch, live,
 observations) and ``aerograph.streaming`` (pipeline, live_view).
@@ -14,6 +15,7 @@ import sys
 
 from aerograph.plans import history, live, observations, stream_batch
 from aerograph.session import build_session
+from aerograph.sources.stores import ALERTS, READINGS, WINDOWED, Store
 from aerograph.sources.topic import TopicSource
 from aerograph.streaming import live_view, pipeline
 
@@ -51,6 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--topic", default="streaming-data")
     stream.add_argument("--folder", help="a folder of Parquet message files instead of Kafka")
     stream.add_argument("--trigger", type=int, help="micro-batch interval in seconds")
+    stream.add_argument("--mongodb", metavar="DATABASE", help="keep the three stores as collections of this database")
     stream.add_argument("--once", action="store_true", help="process what is available, then stop")
     args = parser.parse_args(argv)
 
@@ -70,7 +73,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("stream needs --kafka or --folder")
     trigger = {"availableNow": True} if args.once else (
         {"processingTime": f"{args.trigger} seconds"} if args.trigger else None)
-    pipeline.run_pipeline(spark, source, pipeline.JobPaths(args.root), trigger=trigger)
+    outputs = {name: Store(format="mongodb", database=args.mongodb, collection=name)
+               for name in (READINGS, WINDOWED, ALERTS)} if args.mongodb else None
+    pipeline.run_pipeline(spark, source, pipeline.JobPaths(args.root), trigger=trigger, outputs=outputs)
     return 0
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aerograph.functions.numbers import decimal_text_to_double
 from aerograph.functions.payload import fence
 from aerograph.functions.timeparse import strict_instant
-from aerograph.operators.scans import count_since, number_rows, time_bucket
+from aerograph.operators.scans import count_since, number_rows
 from aerograph.schemas import HISTORY_ROW, METRICS, STORED_DOC
 
 # the dashboard's named history ranges, in minutes
@@ -121,11 +121,10 @@ def metric_series(df: DataFrame, metrics=tuple(METRICS), keys=("_id", "location"
     return df.unpivot(list(keys), metrics, "metric", "value")
 
 
-def sort_chronological(df: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+def sort_chronological(df: DataFrame) -> DataFrame:
     """Number rows oldest first (ties by ``_id`` in byte order) and return them in that order."""
     order = [F.col("timestamp").asc(), F.col("_id").asc()]
-    numbered = number_rows(df, order, time_bucket(F.col("timestamp"), bucket_seconds))
-    return numbered.select("position", *HISTORY_ROW).orderBy("position")
+    return number_rows(df, order).select("position", *HISTORY_ROW)
 
 
 def history_range_counts(df: DataFrame, as_of=None) -> DataFrame:
@@ -167,7 +166,7 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
             .select("request_id", "requested_at", "time_range"))
 
 
-def history_requests_batch(requests: DataFrame, clean: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def history_requests_batch(requests: DataFrame, clean: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Per valid request and selected place: count, first and last clean reading in range."""
     probes = request_cutoffs(requests).select("request_id", "location", "cutoff")
     answered = count_since(clean.where(F.col("location").isNotNull()), probes,

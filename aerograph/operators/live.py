@@ -17,14 +17,12 @@ from aerograph.functions.numbers import decimal_text_to_double, finite_or_null
 from aerograph.functions.rules import fired_live_rules, heat_index as heat_index_expr
 from aerograph.functions.timeparse import live_instant
 from aerograph.operators.history import clock
-from aerograph.operators.scans import number_rows, time_bucket
+from aerograph.operators.scans import number_rows
 from aerograph.operators.selection import filter_locations, with_watch_position
 from aerograph.schemas import ARRIVAL_ORDER, ARRIVAL_TS, METRICS
 
 # the dashboard's poll takes at most this many valid messages
 MAX_MESSAGES = 200
-# caps up to this size are taken as one top-N; larger ones are numbered across the cluster
-TOP_N_ROWS = 100_000
 
 
 def require_keys(messages: DataFrame) -> DataFrame:
@@ -75,18 +73,12 @@ def live_readings(messages: DataFrame, as_of=None) -> DataFrame:
 LIVE_COLUMNS = ["partition", "offset", "timestamp", "location", *METRICS, "condition"]
 
 
-def bounded_batch(live: DataFrame, max_messages: int = MAX_MESSAGES, top_n_rows: int = TOP_N_ROWS) -> DataFrame:
+def bounded_batch(live: DataFrame, max_messages: int = MAX_MESSAGES) -> DataFrame:
     """The first ``max_messages`` live readings in arrival order, ranked from 1.
 
-    For a poll-sized cap Spark keeps the top rows per task and merges them
-    (no full sort), and the ranking runs over at most ``max_messages`` rows.
-    A cap beyond ``top_n_rows`` would gather too much in one task, so the
-    readings are numbered across the cluster instead and the first ones kept.
+    Spark keeps the top rows per task and merges them (no full sort), and the
+    ranking runs over at most ``max_messages`` rows, which is one poll.
     """
-    if max_messages > top_n_rows:
-        order = [F.col(c).asc() for c in ARRIVAL_ORDER]
-        numbered = number_rows(live, order, time_bucket(F.col(ARRIVAL_TS), 60), name="arrival_rank")
-        return numbered.where(F.col("arrival_rank") <= max_messages)
     first = live.orderBy(*ARRIVAL_ORDER).limit(max_messages)
     ranked = first.withColumn("arrival_rank", F.row_number().over(Window.orderBy(*ARRIVAL_ORDER)))
     return ranked
@@ -161,12 +153,11 @@ def live_alerts(table: DataFrame, watchlist: DataFrame) -> DataFrame:
             .orderBy("watch_position", "rule"))
 
 
-def sort_newest_first(live: DataFrame, watchlist: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+def sort_newest_first(live: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The selected places' live readings, numbered newest first (ties: later arrival first)."""
     selected = filter_locations(live, watchlist)
     order = [F.col("timestamp").desc(), *[F.col(c).desc() for c in ARRIVAL_ORDER]]
-    numbered = number_rows(selected, order, time_bucket(F.col("timestamp"), bucket_seconds), descending=True)
-    return numbered.select("position", *LIVE_COLUMNS).orderBy("position")
+    return number_rows(selected, order).select("position", *LIVE_COLUMNS)
 
 
 def live_metric_series(live: DataFrame, watchlist: DataFrame, metrics=tuple(METRICS)) -> DataFrame:

@@ -46,28 +46,24 @@ def daily_location_summary(readings: DataFrame) -> DataFrame:
                  F.count(F.when(alert, F.lit(1))).alias("alert_count")))
 
 
-def reporting_gaps(readings: DataFrame, min_gap_minutes: int = 30, bucket_seconds: int = 3600) -> DataFrame:
+def reporting_gaps(readings: DataFrame, min_gap_minutes: int = 30) -> DataFrame:
     """Per place, each stretch longer than ``min_gap_minutes`` without a reading.
 
     One row per gap: ``gap_start`` (the reading before it), ``gap_end`` (the
     next reading) and ``gap_minutes``. Places are grouped by exact text; null
     places are skipped.
 
-    Consecutive readings are paired inside (place, time bucket) windows, so a
-    hot place is split across its buckets. The reading that ends a bucket is
-    paired with the first reading of the place's next non-empty bucket, found
-    in a table of per-bucket first and last times whose size is set by the
-    time span, not by the data.
+    A gap of a minute or more lies between the last reading of one minute and
+    the first of the next minute that has any. So readings are first reduced to
+    the first and last time per place and minute, a table whose size is set by
+    the time span, and only these are put in order.
     """
-    rows = (readings.where(F.col("location").isNotNull()).select("location", "timestamp")
-            .withColumn("_b", time_bucket(F.col("timestamp"), bucket_seconds)))
-    inside = Window.partitionBy("location", "_b").orderBy("timestamp")
-    paired = rows.withColumn("_next", F.lead("timestamp").over(inside))
-    edges = rows.groupBy("location", "_b").agg(F.min("timestamp").alias("_first"))
-    following = edges.withColumn("_next_first", F.lead("_first").over(Window.partitionBy("location").orderBy("_b")))
-    bridged = (paired.join(following.select("location", "_b", "_next_first"), ["location", "_b"])
-               .withColumn("gap_end", F.coalesce(F.col("_next"), F.col("_next_first"))))
-    seconds = F.unix_micros(F.col("gap_end")) - F.unix_micros(F.col("timestamp"))
-    return (bridged.where(F.col("gap_end").isNotNull() & (seconds > F.lit(min_gap_minutes * 60_000_000)))
-            .select("location", F.col("timestamp").alias("gap_start"), "gap_end",
-                    (seconds / F.lit(60_000_000.0)).alias("gap_minutes")))
+    if min_gap_minutes < 1:
+        raise ValueError("gaps are found between minutes; min_gap_minutes must be 1 or more")
+    minutes = (readings.where(F.col("location").isNotNull())
+               .groupBy("location", time_bucket(F.col("timestamp"), 60).alias("_minute"))
+               .agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("gap_start")))
+    gaps = minutes.withColumn("gap_end", F.lead("_first").over(Window.partitionBy("location").orderBy("_minute")))
+    length = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    return (gaps.where(length > min_gap_minutes * 60_000_000)
+            .select("location", "gap_start", "gap_end", (length / F.lit(60_000_000.0)).alias("gap_minutes")))

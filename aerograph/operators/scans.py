@@ -1,36 +1,24 @@
 """Order-dependent computations spread over the cluster.
 
 Global row numbers and "everything earlier than this row" aggregates would
-need one task if written as a window without ``partitionBy``. These helpers
-split the order into buckets of a key that never decreases along it (an
-event time cut to minutes or hours). Per-bucket totals form a table that
-grows with the time span, not with the data; a prefix over that small table
-gives each bucket its starting point, and the exact work inside a bucket is
-an ordinary partitioned window. A hot place only lengthens the buckets it
-occupies, never one group holding all of its rows.
-
-A bucket's rows meet in one task, so the per-bucket totals are checked
-first (they are computed anyway and cut from their lineage, so the check
-costs no extra pass over the data). When the busiest bucket holds more than
-``max_bucket_rows`` rows, the work switches to range partitioning on the
-full ordering: Spark samples the keys and cuts balanced ranges, and the
-numbered ranges are checkpointed so that both passes over them see the same
-partitions.
+need one task if written as a window without ``partitionBy``. Here the rows
+are cut into ranges of the full ordering: Spark samples the keys, so ranges
+are balanced however many rows a place or a minute has. One total per range,
+carried along the ranges, gives each its starting point. The ranges are
+checkpointed, so that the totals and the result see the same rows and the
+source is read and parsed no further time.
+
+Counts since a cutoff use time buckets instead, whose totals form a table
+that grows with the time span, not with the data.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerograph.session import checkpoint_root
 
-# rows one task sorts comfortably in a window; busier buckets take the range path
-MAX_BUCKET_ROWS = 4_000_000
-# rows per range on the range path
-RANGE_ROWS = 1_000_000
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -45,88 +33,44 @@ def fixed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _range_parts(df: DataFrame, total: int) -> int:
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(configured, math.ceil(total / RANGE_ROWS))
-
-
-def number_rows(df: DataFrame, order: list[Column], bucket: Column, name: str = "position",
-                descending: bool = False, max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
-    """Add ``name`` = 1, 2, ... following ``order`` over the whole frame, without gaps.
+def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add ``name`` = 1, 2, ... following ``order`` over the whole frame, without gaps; rows come in that order.
 
-    ``bucket`` must not decrease along ``order`` (not increase when
-    ``descending``), for instance a time bucket of the first ordering column.
+    One shuffle by range sorts the rows. A last key from the rest of the row splits rows tied in ``order``.
     """
-    b = df.withColumn("_bucket", bucket)
-    sizes = fixed(b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")))
-    top = sizes.agg(F.max("_n").alias("m"), F.sum("_n").alias("t")).first()
-    if (top["m"] or 0) > max_bucket_rows:
-        return _number_rows_by_range(df, order, name, _range_parts(df, top["t"]))
-    along = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
-    before = Window.orderBy(along).rowsBetween(Window.unboundedPreceding, -1)
-    bases = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    inside = Window.partitionBy("_bucket").orderBy(*order)
-    return (b.join(bases, "_bucket")
-            .withColumn(name, F.col("_base") + F.row_number().over(inside))
-            .drop("_bucket", "_base"))
-
-
-def _number_rows_by_range(df: DataFrame, order: list[Column], name: str, parts: int) -> DataFrame:
-    """Row numbers over balanced key ranges; a random last key splits rows tied on every key."""
-    tie = F.rand(7)
-    ranged = (df.withColumn("_tie", tie).repartitionByRange(parts, *order, F.col("_tie"))
-              .sortWithinPartitions(*order, F.col("_tie"))
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = fixed(ranged)
-    part = F.shiftright(F.col("_mid"), 33)
-    sizes = ranged.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    # one row per range partition: a bounded table
-    bases = sizes.select("_p", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    return (ranged.join(F.broadcast(bases), part == F.col("_p"))
-            .withColumn(name, F.col("_base") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + F.lit(1))
-            .drop("_tie", "_mid", "_p", "_base"))
-
-
-def running_max_before(df: DataFrame, value: str, order: list[Column], bucket: Column,
-                       name: str, max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+    tie = F.xxhash64(*df.columns)
+    ranged = fixed(df.repartitionByRange(*order, tie).sortWithinPartitions(*order, tie)
+                   .withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33)
+    sizes = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    # no more rows than spark.sql.shuffle.partitions, and a broadcast keeps the order
+    return (ranged.join(F.broadcast(bases), part == F.col("_part"))
+            .withColumn(name, F.col("_base") + F.col("_at").bitwiseAND(F.lit(_LOW_BITS)) + F.lit(1))
+            .drop("_at", "_part", "_base"))
+
+
+def running_max_before(df: DataFrame, value: str, order: list[Column], name: str) -> DataFrame:
     """Add ``name`` = max of ``value`` over all rows strictly earlier in ``order``.
 
-    Null for the first row; rows tied on every ordering key share one value.
-    ``bucket`` must not decrease along ``order``.
+    Null for the first row; rows tied on every ordering key share one value, and one range.
     """
-    b = df.withColumn("_bucket", bucket)
-    tops = fixed(b.groupBy("_bucket").agg(F.max(value).alias("_top"), F.count(F.lit(1)).alias("_n")))
-    top = tops.agg(F.max("_n").alias("m"), F.sum("_n").alias("t")).first()
-    if (top["m"] or 0) > max_bucket_rows:
-        return _running_max_by_range(df, value, order, name, _range_parts(df, top["t"]))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = tops.select("_bucket", F.max("_top").over(before).alias("_carried"))
-    # rows equal in every ordering key are not earlier than one another
-    ranked = b.withColumn("_rank", F.dense_rank().over(Window.partitionBy("_bucket").orderBy(*order)))
-    inside = Window.partitionBy("_bucket").orderBy("_rank").rangeBetween(Window.unboundedPreceding, -1)
-    return (ranked.join(carried, "_bucket")
-            .withColumn(name, F.greatest(F.col("_carried"), F.max(value).over(inside)))
-            .drop("_bucket", "_carried", "_rank"))
-
-
-def _running_max_by_range(df: DataFrame, value: str, order: list[Column], name: str, parts: int) -> DataFrame:
-    """The running maximum over balanced key ranges (rows tied on every key stay in one range)."""
-    ranged = df.repartitionByRange(parts, *order).withColumn("_p", F.spark_partition_id())
-    ranked = ranged.withColumn("_rank", F.dense_rank().over(Window.partitionBy("_p").orderBy(*order)))
-    inside = Window.partitionBy("_p").orderBy("_rank").rangeBetween(Window.unboundedPreceding, -1)
-    scanned = fixed(ranked.withColumn("_in", F.max(value).over(inside)))
-    tops = scanned.groupBy("_p").agg(F.max(value).alias("_top"))
-    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    # one row per range partition: a bounded table
-    carried = tops.select("_p", F.max("_top").over(before).alias("_carried"))
-    return (scanned.join(F.broadcast(carried), "_p")
-            .withColumn(name, F.greatest(F.col("_carried"), F.col("_in")))
-            .drop("_p", "_rank", "_in", "_carried"))
+    inside = Window.partitionBy("_part").orderBy("_rank").rangeBetween(Window.unboundedPreceding, -1)
+    ranged = fixed(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+                   .withColumn("_rank", F.dense_rank().over(Window.partitionBy("_part").orderBy(*order)))
+                   .withColumn("_in", F.max(value).over(inside)))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ranged.groupBy("_part").agg(F.max(value).alias("_top"))
+               .select("_part", F.max("_top").over(before).alias("_carried")))
+    # no more rows than spark.sql.shuffle.partitions
+    return (ranged.join(F.broadcast(carried), "_part")
+            .withColumn(name, F.greatest("_carried", "_in"))
+            .drop("_part", "_rank", "_in", "_carried"))
 
 
 def count_since(rows: DataFrame, probes: DataFrame, key: str, ts: str, cutoff: str,
-                bucket_seconds: int = 3600, max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+                bucket_seconds: int = 60) -> DataFrame:
     """For each probe (key, cutoff): rows of that key with ``ts >= cutoff``.
 
     Returns the probe columns plus ``reading_count``, ``first_timestamp``
@@ -139,26 +83,15 @@ def count_since(rows: DataFrame, probes: DataFrame, key: str, ts: str, cutoff: s
     sort per (key, bucket) and a running sum from the newest end answers each
     probe. Later buckets are summed from per-bucket totals, merged with the
     distinct probe buckets in one window per key over a table whose size is
-    set by the time span. When a (key, bucket) holds more than
-    ``max_bucket_rows`` distinct instants, the width shrinks sixty-fold.
+    set by the time span.
     """
     # the narrow weighted table feeds both halves below; cutting it once means the
     # rows (and whatever parsing produced them) are computed once
     weighted = fixed(rows.select(F.col(key).alias("_k"), F.col(ts).alias("_t"))
                      .groupBy("_k", "_t").agg(F.count(F.lit(1)).alias("_w")))
-    return _count_since_weighted(weighted, probes, key, cutoff, bucket_seconds, max_bucket_rows)
-
-
-def _count_since_weighted(weighted: DataFrame, probes: DataFrame, key: str, cutoff: str, bucket_seconds: int,
-                          max_bucket_rows: int) -> DataFrame:
-    """``count_since`` over rows already reduced to (``_k``, ``_t``, weight ``_w``)."""
     probe_cols = probes.columns
     rows_b = weighted.withColumn("_b", time_bucket(F.col("_t"), bucket_seconds))
-    totals = fixed(rows_b.groupBy("_k", "_b").agg(F.sum("_w").alias("_n"), F.min("_t").alias("_lo"),
-                                                   F.max("_t").alias("_hi"), F.count(F.lit(1)).alias("_d")))
-    busiest = totals.agg(F.max("_d")).first()[0] or 0
-    if busiest > max_bucket_rows and bucket_seconds > 1:
-        return _count_since_weighted(weighted, probes, key, cutoff, max(1, bucket_seconds // 60), max_bucket_rows)
+    totals = rows_b.groupBy("_k", "_b").agg(F.sum("_w").alias("_n"), F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
     probes_b = probes.withColumn("_k", F.col(key)).withColumn("_t", F.col(cutoff)).withColumn(
         "_b", time_bucket(F.col(cutoff), bucket_seconds))
 

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerograph.operators import history as H
 from aerograph.operators import alerts as A
@@ -33,10 +34,29 @@ def scan_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_history_store(spark: SparkSession, store: Store) -> DataFrame:
     """The stored documents of a readings store (Parquet or MongoDB) with the fixed schema.
 
-    A document store may lack fields or hold other types; every field is
-    read as declared, so absent fields become null.
+    A store may lack fields or hold other types; every field is read as
+    declared, so absent fields become null. A single ``timestamp`` field, as the
+    streaming job writes it, may hold native times, texts or both.
     """
-    docs = read_store(ensure_utc(spark), store, schema=tables.STORED_READINGS if store.format != "mongodb" else None)
+    return _as_documents(read_store(ensure_utc(spark), store))
+
+
+def stored_range(spark: SparkSession, store: Store, time_range: str = DEFAULT_RANGE, as_of=None) -> DataFrame:
+    """The clean readings of a store in a named range; of an archive by ``event_date``, only the days in range are read."""
+    docs = read_store(ensure_utc(spark), store)
+    if "event_date" in docs.columns:
+        docs = H.archive_range(docs, time_range, as_of)
+    return H.filter_time_range(H.clean_history(H.prefilter_stored(_as_documents(docs), time_range, as_of)), time_range, as_of)
+
+
+def _as_documents(docs: DataFrame) -> DataFrame:
+    if "timestamp" in docs.columns and "timestamp_native" not in docs.columns:
+        if isinstance(docs.schema["timestamp"].dataType, T.StringType):
+            # a collection with times of both kinds is read as text, native ones as {"$date": "..."}
+            native = F.get_json_object("timestamp", "$['$date']")
+            docs = docs.withColumn("timestamp_text", F.coalesce(native, F.col("timestamp")))
+        else:
+            docs = docs.withColumnRenamed("timestamp", "timestamp_native")
     for field in tables.STORED_READINGS.fields:
         if field.name not in docs.columns:
             docs = docs.withColumn(field.name, F.lit(None).cast(field.dataType))

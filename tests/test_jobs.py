@@ -6,6 +6,8 @@ from aerograph.functions.payload import json_object_check, typed_reading
 from aerograph.functions.timeparse import strict_instant
 from aerograph.plans import history, live, stream_batch
 from aerograph.schemas import WINDOW_STATS
+from aerograph.sources.stores import ALERTS, READINGS, WINDOWED, Store
+from aerograph.sources.topic import table_topic
 from aerograph.streaming import pipeline as PL
 from aerograph.streaming.window_store import WatermarkedWindowWriter, read_window_store
 
@@ -84,3 +86,34 @@ def test_jobs_write_their_other_outputs(spark, small_dir, tmp_path):
     assert spark.read.parquet(f"{out}/history/series").count() == 4 * readings.count() > 0
     history.history_requests_batch(spark, small_dir, out=out)
     assert spark.read.parquet(f"{out}/invalid_requests").count() == history.invalid_history_requests(spark, small_dir).count()
+
+
+def test_history_reads_what_the_streaming_job_wrote(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    stores = {name: Store(path=str(tmp_path / name), partition_by=("event_date",) if name == READINGS else ())
+              for name in (READINGS, WINDOWED, ALERTS)}
+    jobs = PL.JobPaths(str(tmp_path / "job"))
+    PL.run_pipeline(spark, table_topic(small_dir), jobs, trigger=PL.ONCE, outputs=stores)
+    written = {name: spark.read.parquet(store.path) for name, store in stores.items()}
+    assert all(df.count() > 0 for df in written.values())
+    assert written[WINDOWED].columns == [*WINDOW_STATS, "computed_at"]
+
+    archive = written[READINGS]
+    end = archive.agg(F.max("timestamp").cast("string")).first()[0]
+    got = history.stored_range(spark, stores[READINGS], "24h", end)
+    want = archive.where(F.col("timestamp") >= F.lit(end).cast("timestamp") - F.expr("INTERVAL 24 HOURS")).na.drop(
+        subset=["temperature_c", "humidity", "pressure_mb", "wind_kph"])
+    columns = ["timestamp", "location", "temperature_c", "condition"]
+    assert got.select(columns).exceptAll(want.select(columns)).count() == 0 < got.count() == want.count()
+    assert "PartitionFilters: [isnotnull(event_date" in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_one_time_field_of_both_kinds(spark, tmp_path):
+    # made-up documents, as a collection with native and text times is read
+    texts = ['{"$date": "2025-06-03T10:00:07Z"}', "2025-06-03T12:00:07+02:00", "soon", None]
+    spark.createDataFrame([(str(i), t, "1", "2", "3", "4") for i, t in enumerate(texts)],
+                          "_id string, timestamp string, temperature_c string, humidity string, pressure_mb string, wind_kph string"
+                          ).write.parquet(str(tmp_path / "docs"))
+    rows = history.stored_range(spark, Store(path=str(tmp_path / "docs")), "1h", "2025-06-03 11:00:00").collect()
+    assert sorted(r._id for r in rows) == ["0", "1"] and len({r.timestamp for r in rows}) == 1

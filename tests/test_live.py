@@ -148,10 +148,3 @@ def test_one_refresh_uses_one_batch(spark, small_dir):
     empty = live_view(_live(spark, small_dir).where(F.lit(False)), wl)
     assert empty["latest"].count() == 0 and empty["alerts"].count() == 0
     assert [tuple(r) for r in empty["banner"].collect()] == [("", "default", "\U0001F30D")]
-
-
-def test_large_caps_are_numbered_across_the_cluster(spark, small_dir):
-    live = _live(spark, small_dir)
-    top = [(r.partition, r.offset, r.arrival_rank) for r in L.bounded_batch(live, 300).collect()]
-    wide = [(r.partition, r.offset, r.arrival_rank) for r in L.bounded_batch(live, 300, top_n_rows=10).collect()]
-    assert sorted(top, key=lambda x: x[2]) == sorted(wide, key=lambda x: x[2])

@@ -63,6 +63,3 @@ def test_reporting_gaps_match_brute_force(spark, any_dir):
             if b - a > dt.timedelta(minutes=30):
                 want.append((place, a, b))
     assert got == sorted(want)
-    narrow = sorted((r.location, brute.utc(r.gap_start), brute.utc(r.gap_end)) for r in
-                    Q.reporting_gaps(readings, 30, bucket_seconds=60).collect())
-    assert narrow == got

@@ -1,4 +1,4 @@
-"""Both ways of the order-dependent scans give the same answers."""
+"""Scans along an order, spread over several ranges, against plain loops."""
 
 import datetime as dt
 
@@ -6,43 +6,44 @@ from pyspark.sql import functions as F
 
 from aerograph.operators import decode as D
 from aerograph.operators import history as H
-from aerograph.operators.scans import count_since, number_rows, running_max_before, time_bucket
+from aerograph.operators import live as L
+from aerograph.operators.scans import count_since, number_rows, running_max_before
 from aerograph.sources import tables
-from aerograph.schemas import ARRIVAL_ORDER, ARRIVAL_TS
+from aerograph.schemas import ARRIVAL_ORDER
 
 
-def test_row_numbers_by_bucket_and_by_range(spark, any_dir):
+def test_row_numbers_follow_the_order(spark, any_dir):
     clean = H.clean_history(tables.stored_readings(spark, any_dir))
-    order = [F.col("timestamp").asc(), F.col("_id").asc()]
-    bucket = time_bucket(F.col("timestamp"), 60)
-    a = number_rows(clean, order, bucket).select("position", "timestamp", "_id").collect()
-    b = number_rows(clean, order, bucket, max_bucket_rows=3).select("position", "timestamp", "_id").collect()
-    assert sorted(r.position for r in b) == list(range(1, len(b) + 1))
-    key = {r.position: (r.timestamp, r._id) for r in a}
-    assert {r.position: (r.timestamp, r._id) for r in b} == key
-    ordered = [key[i] for i in range(1, len(key) + 1)]
-    assert ordered == sorted(ordered)
-
-
-def test_running_max_by_bucket_and_by_range(spark, any_dir):
+    rows = H.sort_chronological(clean).collect()
+    assert [r.position for r in rows] == list(range(1, clean.count() + 1))
+    keys = [(r.timestamp, r._id) for r in rows]
+    assert keys == sorted(keys)
+
+
+def test_one_full_shuffle_sorts_and_numbers(spark, small_dir):
+    plan = H.sort_chronological(H.clean_history(tables.stored_readings(spark, small_dir)))._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan and "SortMergeJoin" not in plan
+
+
+def test_running_max_of_earlier_rows(spark, any_dir):
     readings = D.stream_readings(tables.messages(spark, any_dir))
-    order = [F.col(c).asc() for c in ARRIVAL_ORDER]
-    bucket = time_bucket(F.col(ARRIVAL_TS), 60)
-    cols = ["partition", "offset", "seen"]
-    a = sorted(tuple(r) for r in running_max_before(readings, "timestamp", order, bucket, "seen").select(*cols)
-               .collect())
-    b = sorted(tuple(r) for r in running_max_before(readings, "timestamp", order, bucket, "seen",
-                                                      max_bucket_rows=3).select(*cols).collect())
-    assert a == b
+    rows = running_max_before(readings, "timestamp", [F.col(c).asc() for c in ARRIVAL_ORDER], "seen").collect()
+    assert len(rows) == readings.count()
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(tuple(r[c] for c in ARRIVAL_ORDER), []).append(r)
+    seen = None
+    for key in sorted(by_key):
+        assert {r.seen for r in by_key[key]} == {seen}
+        seen = max([t for t in (seen, *(r.timestamp for r in by_key[key])) if t is not None])
 
 
 def test_count_since_at_any_width(spark, any_dir):
     clean = H.clean_history(tables.stored_readings(spark, any_dir)).where(F.col("location").isNotNull())
     probes = H.request_cutoffs(tables.view_requests(spark, any_dir)).select("request_id", "location", "cutoff")
     base = sorted(tuple(r) for r in count_since(clean, probes, "location", "timestamp", "cutoff").collect())
-    narrow = sorted(tuple(r) for r in count_since(clean, probes, "location", "timestamp", "cutoff",
-                                                  max_bucket_rows=2).collect())
-    assert base == narrow
+    wide = sorted(tuple(r) for r in count_since(clean, probes, "location", "timestamp", "cutoff", bucket_seconds=7200).collect())
+    assert base == wide
 
 
 def test_repeated_instants_are_weighted(spark):
@@ -56,17 +57,16 @@ def test_repeated_instants_are_weighted(spark):
                    3: (0, None, None)}
 
 
-def test_descending_row_numbers_by_bucket_and_by_range(spark, any_dir):
-    from aerograph.operators import live as L
-
+def test_descending_row_numbers(spark, any_dir):
     live = L.live_readings(tables.messages(spark, any_dir), "2025-07-01 00:00:00")
     order = [F.col("timestamp").desc(), *[F.col(c).desc() for c in ARRIVAL_ORDER]]
-    bucket = time_bucket(F.col("timestamp"), 60)
-    cols = ["position", "timestamp", *ARRIVAL_ORDER]
-    for limit in (None, 3):
-        kwargs = {} if limit is None else {"max_bucket_rows": limit}
-        rows = sorted(tuple(r) for r in number_rows(live, order, bucket, descending=True, **kwargs)
-                      .select(*cols).collect())
-        assert [r[0] for r in rows] == list(range(1, len(rows) + 1))
-        keys = [r[1:] for r in rows]
-        assert keys == sorted(keys, reverse=True)
+    rows = [tuple(r) for r in number_rows(live, order).select("position", "timestamp", *ARRIVAL_ORDER).collect()]
+    assert [r[0] for r in rows] == list(range(1, len(rows) + 1))
+    keys = [r[1:] for r in rows]
+    assert keys == sorted(keys, reverse=True)
+
+
+def test_tables_without_rows(spark, small_dir):
+    none = H.clean_history(tables.stored_readings(spark, small_dir)).where(F.lit(False))
+    assert H.sort_chronological(none).collect() == []
+    assert running_max_before(none, "timestamp", [F.col("_id")], "seen").collect() == []
