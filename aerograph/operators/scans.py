@@ -5,8 +5,8 @@ need one task if written as a window without ``partitionBy``. Here the rows
 are cut into ranges of the full ordering: Spark samples the keys, so ranges
 are balanced however many rows a place or a minute has. One total per range,
 carried along the ranges, gives each its starting point. The ranges are
-checkpointed, so that the totals and the result see the same rows and the
-source is read and parsed no further time.
+checkpointed, so that the totals and the result see the same rows. The input
+is checkpointed before, as sampling its keys would read and parse it once more.
 
 Counts since a cutoff use time buckets instead, whose totals form a table
 that grows with the time span, not with the data.
@@ -39,7 +39,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     One shuffle by range sorts the rows. A last key from the rest of the row splits rows tied in ``order``.
     """
     tie = F.xxhash64(*df.columns)
-    ranged = fixed(df.repartitionByRange(*order, tie).sortWithinPartitions(*order, tie)
+    ranged = fixed(fixed(df).repartitionByRange(*order, tie).sortWithinPartitions(*order, tie)
                    .withColumn("_at", F.monotonically_increasing_id()))
     part = F.shiftright("_at", 33)
     sizes = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
@@ -57,7 +57,7 @@ def running_max_before(df: DataFrame, value: str, order: list[Column], name: str
     Null for the first row; rows tied on every ordering key share one value, and one range.
     """
     inside = Window.partitionBy("_part").orderBy("_rank").rangeBetween(Window.unboundedPreceding, -1)
-    ranged = fixed(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    ranged = fixed(fixed(df).repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
                    .withColumn("_rank", F.dense_rank().over(Window.partitionBy("_part").orderBy(*order)))
                    .withColumn("_in", F.max(value).over(inside)))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
