@@ -82,23 +82,30 @@ def clusters(keyed: DataFrame) -> DataFrame:
     return components(shown.join(small(shared, 1_000_000), "band").where("set_key != least").select("set_key", "least").distinct())
 
 
-def verified(near: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Exact links inside clusters: ``a`` and ``b``, each set with one that stands for its group.
+def meetings(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``members`` dealt out so that every two of a cluster meet in a task, named by ``lot``, ``i`` and ``j``.
 
-    ``near`` is what ``clusters`` found; ``members`` has ``set_key``, ``component`` and ``text`` of each of its sets once.
+    ``members`` has ``component`` and ``set_key``, ``sizes`` how many ``sets`` each component has.
     """
-    members = members.select("set_key", "component", "text")
-    sizes = fixed(near.groupBy("component").agg(F.count(F.lit(1)).alias("sets")))
     lots = int((sizes.agg(F.sum("sets")).first()[0] or 0) // BLOCK + 1)
     blocks = F.ceil(F.col("sets") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     # small clusters share a lot; of a large one, each set goes where its block meets another
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.struct(
         F.least("own", o).alias("i"), F.greatest("own", o).alias("j")))
-    dealt = (members.join(small(sizes), "component").withColumn("blocks", blocks).withColumn("own", own)
-             .withColumn("meet", F.explode(meets))
-             .withColumn("lot", F.when(F.col("blocks") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(lots))))
-             .select("lot", "meet.i", "meet.j", "component", "set_key", "text"))
+    return (members.join(small(sizes), "component").withColumn("blocks", blocks).withColumn("own", own)
+            .withColumn("meet", F.explode(meets))
+            .withColumn("lot", F.when(F.col("blocks") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(lots))))
+            .select("lot", "meet.i", "meet.j", *members.columns))
+
+
+def verified(near: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Exact links inside clusters: ``a`` and ``b``, each set with one that stands for its group.
+
+    ``near`` is what ``clusters`` found; ``members`` has ``set_key``, ``component`` and ``text`` of each of its sets once.
+    """
+    sizes = fixed(near.groupBy("component").agg(F.count(F.lit(1)).alias("sets")))
+    dealt = meetings(members.select("component", "set_key", "text"), sizes)
 
     def links(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by([("component", "ascending"), ("set_key", "ascending")])

@@ -3,12 +3,12 @@
 1. Lines are sketched in place: for each line of a text, MinHash values of its
    character 5-grams (UTF-8 bytes, A-Z in lower case) in bands, worked out over flat
    arrays for many texts at once. Equal lines are one from here on.
-2. Lines that share a band are candidates. Each is compared with the band's first and last line
-   by key, never all with all, so a band that a large part of all lines share costs no more
-   than others. As a line is in many bands, it meets many of the lines like it.
-3. The exact Jaccard similarity of candidates decides, and the links join into
-   components. Of each component the line that comes first, by document and place, stays; all
-   others are taken out of their texts.
+2. Lines that share a band are candidates, and their exact Jaccard similarity decides. Each is compared
+   with the band's first and last line by key, which links most lines that are alike.
+3. In the bands whose lines are not all linked by then, all are compared with all. A large band is cut
+   into blocks, and every two blocks meet in one task.
+4. The links join into components. Of each component the line that comes first, by document and place,
+   stays; all others are taken out of their texts.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from aerograph.llm.arrowtext import flat, lower, slices
 from aerograph.llm.components import components
-from aerograph.llm.jaccard import band_keys, multipliers
+from aerograph.llm.jaccard import band_keys, meetings, multipliers
 from aerograph.llm.shingles import run_hashes
 from aerograph.llm.tables import small
 from aerograph.operators.scans import fixed
@@ -36,6 +36,8 @@ SLICE_BYTES = 400_000
 BANDS, ROWS = 12, 6
 # times that the shingles of a line are dealt out over its MinHash values
 DEALS = 6
+# shingles that at most so many lines hold are counted pair by pair, others by a matrix product of so many at a time
+RARE, COLUMNS = 8, 4_096
 _NONE = np.uint32(0xFFFFFFFF)
 
 
@@ -114,6 +116,43 @@ def alike(left: pa.Array, right: pa.Array, percent: int) -> np.ndarray:
     return 100 * n >= percent * (s + t - n)
 
 
+def shared_shingles(found: np.ndarray, count: int) -> np.ndarray:
+    """How many shingles every two of ``count`` lines share (above the diagonal); ``found`` is what ``shingle_sets`` gives."""
+    line, item = (found >> np.uint64(8 * SHINGLE)).astype(np.int64), found << np.uint64(64 - 8 * SHINGLE)
+    order = np.argsort(item, kind="stable")
+    line, item = line[order], item[order]
+    starts = np.flatnonzero(np.append(True, item[1:] != item[:-1]))
+    holders = np.diff(np.append(starts, len(item)))
+    column, rare = np.repeat(np.cumsum(holders > RARE) - 1, holders), np.repeat(holders <= RARE, holders)
+    few, few_items = line[rare], item[rare]
+    pairs = [few[:-d][same] * count + few[d:][same] for d in range(1, RARE) for same in [few_items[d:] == few_items[:-d]]]
+    shared = np.bincount(np.concatenate(pairs), minlength=count * count).reshape(count, count)
+    line, column = line[~rare], column[~rare]
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        low, high = np.searchsorted(column, [start, start + COLUMNS])
+        held = np.zeros((count, column[high - 1] - start + 1), np.float32)
+        held[line[low:high], column[low:high] - start] = 1
+        shared += (held @ held.T).astype(np.int64)
+    return shared
+
+
+def groups_alike(column: pa.Array, percent: int) -> np.ndarray:
+    """For each line of a column the first one of its group; lines that are alike are in one, directly or through others."""
+    found = shingle_sets(column)
+    sizes = np.bincount((found >> np.uint64(8 * SHINGLE)).astype(np.int64), minlength=len(column))
+    shared = shared_shingles(found, len(column))
+    linked = np.triu(100 * shared >= percent * (sizes[:, None] + sizes - shared), 1)
+    linked |= linked.T
+    np.fill_diagonal(linked, True)
+    first = np.arange(len(column))
+    while True:
+        least = np.where(linked, first, len(column)).min(axis=1)
+        least = least[least]
+        if (least == first).all():
+            return first
+        first = least
+
+
 def sketched_lines(docs: DataFrame) -> DataFrame:
     """Every line that is not blank: ``doc_id``, ``line`` (its place in the text, from 0), ``line_key`` and ``bands``."""
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,6 +205,32 @@ def compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "left", "right").mapInArrow(kept, "a long, b long"))
 
 
+def band_links(told: DataFrame, group: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links ``a`` and ``b`` among all lines of the bands that hold lines of several components.
+
+    ``group`` has the ``component`` of each ``node`` linked so far. Bands of up to three lines are left out: their first and
+    last line have met all others.
+    """
+    near = told.select("line_key", "bands").join(small(fixed(texts.select("line_key"))), "line_key", "left_semi")
+    shown = near.distinct().select(F.explode("bands").alias("component"), F.col("line_key").alias("set_key"))
+    of = F.coalesce(group["component"], "set_key")
+    mixed = fixed(shown.join(group, F.col("set_key") == group["node"], "left").groupBy(shown["component"])
+                  .agg(F.count(F.lit(1)).alias("sets"), F.min(of).alias("least"), F.max(of).alias("most"))
+                  .where("sets > 3 AND least < most").select("component", "sets"))
+    members = shown.join(small(mixed.select("component")), "component").join(texts.withColumnRenamed("line_key", "set_key"), "set_key")
+
+    def links(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by([("component", "ascending"), ("set_key", "ascending")])
+        keys, band = (table[c].to_numpy() for c in ("set_key", "component"))
+        starts = np.flatnonzero(np.append(True, band[1:] != band[:-1]))
+        first = np.concatenate([start + groups_alike(table["text"].slice(start, end - start).combine_chunks(), percent)
+                                for start, end in zip(starts, np.append(starts[1:], len(keys)))])
+        apart = first != np.arange(len(keys))
+        return pa.table({"a": keys[apart], "b": keys[first[apart]]})
+
+    return meetings(members, mixed).groupBy("lot", "i", "j").applyInArrow(links, "a long, b long")
+
+
 def line_texts(docs: DataFrame, told: DataFrame, keys: DataFrame) -> DataFrame:
     """``line_key`` and ``text`` of the lines in ``keys``, each read from the first document that has it."""
     wanted = fixed(told.join(small(keys), "line_key").groupBy("line_key").agg(F.min(F.struct("doc_id", "line")).alias("at"))
@@ -188,7 +253,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     of = lambda key: group.select(F.col("node").alias(key), F.col("component").alias(f"{key}_group"))
     apart = (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
              .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b").join(nearest, ["a", "b"], "left_anti"))
-    same = small(fixed(components(links.union(compared(apart, texts, percent)))))
+    linked = fixed(components(links.union(compared(apart, texts, percent))))
+    same = small(fixed(components(linked.union(band_links(told, small(linked), texts, percent)))))
 
     first = F.min(F.struct("doc_id", "line"))
     grouped = (told.join(same, told["line_key"] == same["node"], "left")

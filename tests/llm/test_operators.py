@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import random
 import re
 
 import pytest
@@ -44,6 +45,22 @@ def test_lines_keep_their_first_copy(spark):
     assert found == {1: (rows[0][1], 0), 2: ("\nown thing of two", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("x", 1)}
 
 
+def test_lines_of_one_template_meet_their_copies(spark):
+    # made-up lines: all share a template, and only the two of each pair are alike
+    draw = random.Random(3)
+    word = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    template, texts = word(90), []
+    for _ in range(600):
+        own = word(10)
+        texts += [template + own + word(10), template + own + word(10)]
+    draw.shuffle(texts)
+    pairs = {t[:100]: [i for i, other in enumerate(texts) if other[:100] == t[:100]] for t in texts}
+    found = lines.dedupe_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    left = {r.doc_id for r in found.where("text != ''").collect()}
+    # a pair shares no band with a chance of 3 per cent
+    assert left >= {min(i, j) for i, j in pairs.values()} and len(left) <= 612
+
+
 def test_mix_meets_its_targets(spark, docs):
     rows = [(i, "w " * (1 + i % 40), "abc"[i % 7 % 3]) for i in range(900)]
     found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from aerograph.llm.bpe import Transducer
-from aerograph.llm.lines import alike, least_hashes, shingle_sets
+from aerograph.llm.lines import alike, groups_alike, least_hashes, shingle_sets
 from aerograph.llm.neighbours import hilbert_keys
 from aerograph.llm.prefix_tree import linked
 from aerograph.llm.shingles import word_sets
@@ -57,6 +57,16 @@ def test_lines_are_alike_by_the_jaccard_similarity_of_their_shingles():
         assert alike(pa.array(left), pa.array(right), percent).tolist() == expected
 
 
+def test_groups_of_lines_are_those_of_all_pairs():
+    draw = random.Random(4)
+    bases = ["".join(draw.choices("abcdefgh ", k=40)) for _ in range(6)]
+    texts = ["ab", "a", "AB", *[b[:at] + draw.choice("xyz") + b[at:] for b in bases * 12 for at in [draw.randrange(40)]]]
+    sets = [character_set(t) for t in texts]
+    for percent in (60, 80):
+        links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= percent * len(a | b)]
+        assert groups_alike(pa.array(texts), percent).tolist() == groups(links, len(texts))
+
+
 def test_equal_hashes_estimate_the_similarity_of_short_and_long_runs():
     draw = np.random.default_rng(3)
     for size in (20, 100, 2000):
