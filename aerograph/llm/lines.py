@@ -154,7 +154,8 @@ def groups_alike(column: pa.Array, percent: int) -> np.ndarray:
 
 
 def sketched_lines(docs: DataFrame) -> DataFrame:
-    """Every line that is not blank: ``doc_id``, ``line`` (its place in the text, from 0), ``line_key`` and ``bands``."""
+    """Every line that is not blank: ``doc_id``, ``text_key`` (a hash of the text), ``line`` (its place in the text, from 0),
+    ``line_key`` and ``bands``."""
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch.column("text"), SLICE_BYTES):
@@ -176,11 +177,11 @@ def sketched_lines(docs: DataFrame) -> DataFrame:
                 keys, bands = line_sketches(data, starts[told], (ends - starts)[told])
                 flat_bands = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * BANDS, bands.ravel())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(text[told])), pa.array(line[told].astype(np.int32)), pa.array(keys), flat_bands],
-                    ["doc_id", "line", "line_key", "bands"])
+                    [*(part.column(c).take(pa.array(text[told])) for c in ("doc_id", "text_key")), pa.array(line[told].astype(np.int32)), pa.array(keys), flat_bands],
+                    ["doc_id", "text_key", "line", "line_key", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        sketched, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, line int, line_key long, bands array<long>")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        sketched, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, line int, line_key long, bands array<long>")
 
 
 def candidates(told: DataFrame) -> DataFrame:
@@ -233,16 +234,16 @@ def band_links(told: DataFrame, group: DataFrame, texts: DataFrame, percent: int
 
 def line_texts(docs: DataFrame, told: DataFrame, keys: DataFrame) -> DataFrame:
     """``line_key`` and ``text`` of the lines in ``keys``, each read from the first document that has it."""
-    wanted = fixed(told.join(small(keys), "line_key").groupBy("line_key").agg(F.min(F.struct("doc_id", "line")).alias("at"))
-                   .groupBy(F.col("at.doc_id").alias("d")).agg(F.collect_list(F.struct("line_key", "at.line")).alias("lines")))
-    return (docs.join(small(wanted), docs["doc_id"].eqNullSafe(F.col("d")))
+    wanted = fixed(told.join(small(keys), "line_key").groupBy("line_key").agg(F.min(F.struct("doc_id", "text_key", "line")).alias("at"))
+                   .groupBy(F.col("at.doc_id").alias("d"), F.col("at.text_key").alias("k")).agg(F.collect_list(F.struct("line_key", "at.line")).alias("lines")))
+    return (docs.join(small(wanted), docs["doc_id"].eqNullSafe(F.col("d")) & (F.xxhash64("text") == F.col("k")))
             .select(F.split("text", "\n").alias("text"), F.explode("lines").alias("l"))
             .select("l.line_key", F.get("text", F.col("l.line")).alias("text"))
             .where("text != ''").groupBy("line_key").agg(F.first("text").alias("text")))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Lines to take out: ``doc_id`` and ``line``, of each component all but the first by document and place."""
+    """Lines to take out: ``doc_id``, ``text_key`` and ``line``, of each component all but the first by document and place."""
     told = fixed(sketched_lines(docs))
     pairs = fixed(candidates(told))
     texts = fixed(line_texts(docs, told, fixed(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct())))
@@ -256,11 +257,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     linked = fixed(components(links.union(compared(apart, texts, percent))))
     same = small(fixed(components(linked.union(band_links(told, small(linked), texts, percent)))))
 
-    first = F.min(F.struct("doc_id", "line"))
+    place = F.struct("doc_id", "text_key", "line")
     grouped = (told.join(same, told["line_key"] == same["node"], "left")
-               .select("doc_id", "line", F.coalesce("component", "line_key").alias("group")))
-    firsts = small(fixed(grouped.groupBy("group").agg(first.alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")))
-    return grouped.join(firsts, "group").where(~F.struct("doc_id", "line").eqNullSafe(F.col("first"))).select("doc_id", "line")
+               .select("doc_id", "text_key", "line", F.coalesce("component", "line_key").alias("group")))
+    firsts = small(fixed(grouped.groupBy("group").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")))
+    return grouped.join(firsts, "group").where(~place.eqNullSafe(F.col("first"))).select("doc_id", "text_key", "line")
 
 
 def dedupe_lines(docs: DataFrame, percent: int = 80, keep: Sequence[str] = ()) -> DataFrame:
@@ -268,14 +269,15 @@ def dedupe_lines(docs: DataFrame, percent: int = 80, keep: Sequence[str] = ()) -
 
     Returns ``doc_id``, the columns named in ``keep``, ``text`` without the repeated lines, ``n_lines`` of the text
     as it was and ``n_removed``. Blank lines are no copies of one another and stay. A text whose every line is repeated
-    becomes empty; its row stays, and null texts stay null. Rows of one ``doc_id`` lose the same lines.
+    becomes empty; its row stays, and null texts stay null. Rows equal in ``doc_id`` and ``text`` are one document and lose
+    the same lines.
     """
-    gone = (repeated_lines(docs, percent).groupBy(F.col("doc_id").alias("_d"))
+    gone = (repeated_lines(docs, percent).groupBy(F.col("doc_id").alias("_d"), F.col("text_key").alias("_k"))
             .agg(F.collect_set("line").alias("_gone")))
     lines = F.split("text", "\n")
     left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_gone", i)), "\n")
     rest = [c for c in keep if c not in ("doc_id", "text")]
-    return (docs.select("doc_id", "text", *rest).join(gone, F.col("doc_id").eqNullSafe(F.col("_d")), "left")
+    return (docs.select("doc_id", "text", *rest).join(gone, F.col("doc_id").eqNullSafe(F.col("_d")) & (F.xxhash64("text") == F.col("_k")), "left")
             .select("doc_id", *rest, F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left).alias("text"),
                     F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
                     F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_removed")))

@@ -45,6 +45,13 @@ def test_lines_keep_their_first_copy(spark):
     assert found == {1: (rows[0][1], 0), 2: ("\nown thing of two", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("x", 1)}
 
 
+def test_texts_of_one_id_lose_only_their_own_repeats(spark):
+    shared = "a line that several of the texts hold"
+    rows = [(1, shared), (None, f"{shared}\nfirst words"), (None, f"second thing\n{shared}"), (2, f"{shared}\nthird of all"), (2, f"fourth item\n{shared}")]
+    found = [r.text for r in lines.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted("\n".join(found).split()) == sorted(f"{shared} first words second thing third of all fourth item".split())
+
+
 def test_lines_of_one_template_meet_their_copies(spark):
     # made-up lines: all share a template, and only the two of each pair are alike
     draw = random.Random(3)
