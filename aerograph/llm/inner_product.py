@@ -51,7 +51,7 @@ def highest(rows: DataFrame, every: int = 100, k: int = 10, scale: int = 1024) -
 
     ``rows`` has ``vec_id`` and ``embedding``; components become whole numbers, ``floor(scale * x)``. Queries are the rows
     whose id is divisible by ``every``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller
-    id. Rows that ``usable`` leaves out take no part; zero vectors do. Scores must fit 63 bits.
+    id. Rows that ``usable`` leaves out take no part; zero vectors do. Repeated rows count once. Scores must fit 63 bits.
     """
     whole = usable(rows).select("vec_id", F.transform("vector", lambda x: F.floor(x * scale)).alias("vector"))
     sample = whole.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("vector").toArrow()

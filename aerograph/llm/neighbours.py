@@ -87,7 +87,7 @@ def nearest(rows: DataFrame, every: int = 50, k: int = 5, curves: int = 3, reach
     ``rows`` has ``vec_id`` and ``embedding``; queries are the rows whose id is divisible by ``every``. A query looks
     ``reach`` ranges (of 32) to either side on each of ``curves`` curves. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``, the cosine of the original vectors in double precision; ties go to the smaller id. Zero vectors and those
-    that ``usable`` leaves out take no part; a query is no candidate of its own, and ids that occur twice count once.
+    that ``usable`` leaves out take no part; a query is no candidate of its own, and repeated rows count once.
     """
     usables = usable(rows).where(F.exists("vector", lambda x: x != 0))
     sample = usables.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS).select("vector").toArrow()

@@ -7,15 +7,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerograph.operators.scans import fixed
+
 
 def usable(rows: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector`` (doubles) of the rows that have both.
+    """``vec_id`` and ``vector`` (doubles) of the rows that have both, repeated rows once.
 
     Vectors that are null, empty or hold a null or a component that is not finite are left out. Shorter vectors are
     filled up with zeros to the longest one.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     rows = rows.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite)
+    rows = fixed(rows.select("vec_id", "embedding").distinct())
     length = rows.agg(F.max(F.size("embedding"))).first()[0] or 0
     filled = F.concat(F.col("embedding").cast("array<double>"), F.array_repeat(F.lit(0.0), F.lit(length) - F.size("embedding")))
     return rows.select("vec_id", filled.alias("vector"))

@@ -144,3 +144,12 @@ def test_vector_searches(spark):
     near = neighbours.nearest(table).collect()
     assert {r.query_id for r in near} == set(range(0, 400, 50)) and all(r.score > 0.99 for r in near if r["rank"] == 1)
     assert neighbours.nearest(table.limit(0)).count() == 0
+
+
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(i, [((i * 7 + k * 13) % 31) / 31 - 0.4 for k in range(6)]) for i in range(200)]
+    once = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    repeated = spark.createDataFrame([r for r in rows for _ in range(15 if r[0] % 3 == 1 else 1)], once.schema)
+    assert sorted(inner_product.highest(repeated).collect()) == sorted(inner_product.highest(once).collect())
+    found = neighbours.nearest(repeated).groupBy("query_id").agg({"vec_id": "count"}).collect()
+    assert sorted(tuple(r) for r in found) == [(q, 5) for q in range(0, 200, 50)]
