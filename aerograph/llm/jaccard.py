@@ -123,13 +123,10 @@ def verified(near: DataFrame, members: DataFrame, words: int, percent: int) -> D
     return dealt.groupBy("lot", "i", "j").applyInArrow(links, "a long, b long")
 
 
-def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
-    """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` per cent or more.
+def text_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id``, ``text_key`` (a hash of the text), ``n_shingles`` and ``group`` of every row; no group without shingles.
 
-    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that is reached over such links.
-    Texts without words (null and empty ones too) have no shingles, are linked with nothing and keep their own id;
-    texts of fewer words have them all as one shingle. Every row gives one row. Rows without a ``doc_id`` can be
-    linked, but give no component its name.
+    Texts of one group are linked by a Jaccard similarity of ``percent`` per cent or more, directly or through others.
     """
     docs = docs.select("doc_id", "text")
     told = fixed(sketches(docs, words))
@@ -143,8 +140,19 @@ def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
              .groupBy("set_key", "component").agg(F.first("text").alias("text")))
     linked_sets = small(fixed(components(verified(near, texts, words, percent))))
 
-    grouped = (told.join(linked_sets, told["set_key"] == linked_sets["node"], "left")
-               .select("doc_id", "n_shingles", F.coalesce("component", "set_key").alias("group")))
+    return (told.join(linked_sets, told["set_key"] == linked_sets["node"], "left")
+            .select("doc_id", "text_key", "n_shingles", F.coalesce("component", "set_key").alias("group")))
+
+
+def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
+    """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` per cent or more.
+
+    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that is reached over such links.
+    Texts without words (null and empty ones too) have no shingles, are linked with nothing and keep their own id;
+    texts of fewer words have them all as one shingle. Every row gives one row. Rows without a ``doc_id`` can be
+    linked, but give no component its name.
+    """
+    grouped = text_groups(docs, words, percent)
     names = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("n"))
     names = small(fixed(names.where("n > 1").drop("n")))
     return (grouped.join(names, "group", "left")

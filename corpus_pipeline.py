@@ -36,10 +36,19 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its 5-word shingles, the one with the smallest id."""
-    groups = jaccard.jaccard_groups(docs, words=5, percent=80)
-    copies = small(fixed(groups.where("doc_id != component_id").select("doc_id").distinct()))
-    return docs.select(*COLUMNS).join(copies, "doc_id", "left_anti")
+    """One document of each group that shares four fifths of its 5-word shingles, the one with the smallest id.
+
+    Rows are told apart by id and text, so a text that shares its id with a copy stays. Of rows equal in both, one stays.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    rows = fixed(jaccard.text_groups(docs, words=5, percent=80).where("group IS NOT NULL").select("group", place.alias("place")))
+    firsts = fixed(rows.groupBy("group").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    members = fixed(rows.join(small(firsts), "group").select(
+        F.col("place.doc_id").alias("d"), F.col("place.text_key").alias("k"), (F.col("place") == F.col("first")).alias("stays")).distinct())
+    same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.xxhash64("text") == F.col("k"))
+    docs = docs.select(*COLUMNS)
+    kept = docs.join(small(fixed(members.where("stays"))), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(small(members), same, "left_anti").union(kept)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from aerograph.llm import (chat, components, inner_product, jaccard, lines, mixing, neighbours, privacy, toxicity, urls)
 
 DOCS = "doc_id long, text string, source string, size long"  # size: an extra column named like a result
@@ -32,6 +33,15 @@ def test_jaccard_groups(docs):
     assert jaccard.jaccard_groups(empty(docs)).count() == 0
 
 
+def test_one_of_each_group_of_near_copies_stays(spark):
+    text, other = " ".join(WORDS * 2), "nothing like the others in any of its words at all"
+    rows = [(1, text), (1, text), (None, text), (None, text + " end"), (2, text + " end"), (2, other), (None, "a b c d e f"), (None, "a b c d e f"),
+            (3, None), (4, "")]
+    table = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    found = collections.Counter((r.doc_id, r.text) for r in corpus_pipeline.without_near_copies(spark, table, "").collect())
+    assert found == collections.Counter([(1, text), (2, other), (None, "a b c d e f"), (3, None), (4, "")])
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 60)] + [(1, 1), (None, 3)]
     found = dict(tuple(r) for r in components.components(spark.createDataFrame(links, "a long, b long")).collect())
