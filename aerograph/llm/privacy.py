@@ -6,7 +6,8 @@ strongly they do is estimated from the whole corpus: of a value ``e`` and a word
 ``t``, the pointwise mutual information ``log(p(e, t) / (p(e) p(t)))`` is set against
 the information ``-log p(e)`` of the value itself. At 1, the word says all; words over
 the disclosure threshold are marked wherever they stand in a text with the value.
-Probabilities are shares of distinct lines, so copies of a text are no evidence.
+Probabilities are shares of distinct lines, so copies of a text are no evidence. They are smoothed, so that values on one
+line are judged as well.
 
 The patterns are written so that a search never starts twice in one run of characters and
 takes time in proportion to the text, whatever the length of a run.
@@ -80,33 +81,31 @@ def line_at(text: Column, start: Column) -> Column:
                     F.substring_index(F.substring(text, start + 1, F.length(text)), "\n", 1))
 
 
-def revealing_terms(seen: DataFrame, docs: DataFrame, threshold: float, min_lines: int) -> DataFrame:
+def revealing_terms(seen: DataFrame, docs: DataFrame, threshold: float, smoothing: float) -> DataFrame:
     """Words that disclose a value: ``value``, ``term`` and their ``disclosure``.
 
-    ``seen`` has a row for each value found: ``value`` and its ``line``. A word needs
-    ``min_lines`` different lines with the value to count as evidence.
+    ``seen`` has a row for each value found: ``value`` and its ``line``. How often a word's lines hold the value is
+    smoothed towards the value's share of all lines by ``smoothing`` lines, so that a few lines say less than many.
     """
-    lines = seen.select("value", "line", F.xxhash64("line").alias("in_line")).distinct()
-    values = lines.groupBy("value").agg(F.count(F.lit(1)).alias("n_value")).where(F.col("n_value") >= min_lines)
+    lines = fixed(seen.select("value", "line", F.xxhash64("line").alias("in_line")).distinct())
+    values = small(fixed(lines.groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))))
     words = F.array_distinct(F.regexp_extract_all(F.replace("line", F.col("value"), F.lit(" ")), F.lit(TERM), F.lit(0)))
-    pairs = (lines.join(values, "value").select("value", "n_value", F.explode(words).alias("term"))
-             .groupBy("value", "n_value", "term").agg(F.count(F.lit(1)).alias("n_both"))
-             .where(F.col("n_both") >= min_lines))
-    pairs = fixed(pairs)
+    pairs = fixed(lines.select("value", F.explode(words).alias("term")).groupBy("value", "term").agg(F.count(F.lit(1)).alias("n_both")))
     wanted = small(fixed(pairs.select("term").distinct()))
 
     every = docs.select(F.explode(F.split("text", "\n")).alias("line"))
     total = every.agg(F.approx_count_distinct(F.xxhash64("line"))).first()[0]
     terms = (every.select(F.xxhash64("line").alias("in_line"),
-                          F.explode(F.regexp_extract_all("line", F.lit(TERM), F.lit(0))).alias("term"))
+                          F.explode(F.array_distinct(F.regexp_extract_all("line", F.lit(TERM), F.lit(0)))).alias("term"))
              .join(wanted, "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
-    shared = F.log(F.col("n_both") * F.lit(float(total)) / (F.col("n_value") * F.col("n_term")))
-    alone = F.log(F.greatest(F.lit(float(total)) / F.col("n_value"), F.lit(1.0 + 1e-9)))
-    return (pairs.join(terms, "term").select("value", "term", (shared / alone).alias("disclosure"))
+    share = F.least(F.col("n_value") / F.lit(float(max(total, 1))), F.lit(1 - 1e-9))
+    given = (F.col("n_both") + F.lit(smoothing) * share) / (F.col("n_term") + F.lit(smoothing))
+    return (pairs.join(values, "value").join(small(fixed(terms)), "term")
+            .select("value", "term", (F.log(given / share) / -F.log(share)).alias("disclosure"))
             .where(F.col("disclosure") >= threshold))
 
 
-def personal_spans(docs: DataFrame, threshold: float = 0.8, min_lines: int = 3) -> DataFrame:
+def personal_spans(docs: DataFrame, threshold: float = 0.8, smoothing: float = 1.0) -> DataFrame:
     """Personal data in every text.
 
     Returns ``doc_id``, ``text_key`` (a hash of the text) and ``base`` and ``spans``: arrays of ``start``, ``kind``
@@ -119,7 +118,7 @@ def personal_spans(docs: DataFrame, threshold: float = 0.8, min_lines: int = 3)
     found = fixed(keyed.select("doc_id", "text_key", "base", lines.alias("lines")))
 
     seen = found.select("doc_id", "text_key", F.explode("lines").alias("l")).select("doc_id", "text_key", "l.*")
-    terms = fixed(revealing_terms(seen, texts, threshold, min_lines))
+    terms = fixed(revealing_terms(seen, texts, threshold, smoothing))
     told = fixed(seen.join(small(terms), "value").groupBy("doc_id", "text_key").agg(F.collect_set("term").alias("terms")))
     told = small(told.select(F.col("doc_id").alias("d"), F.col("text_key").alias("k"), "terms"))
 

@@ -107,6 +107,13 @@ def test_personal_data(spark):
     assert "Quentin" in [s["text"] for s in found[12].spans] and not found[25].spans
 
 
+def test_a_name_beside_an_address_that_occurs_once(spark):
+    # made-up name and address
+    rows = [(0, "Please ask Quentin about this at q@example.org")] + [(i, f"Please ask someone about this at desk{i}") for i in range(1, 200)]
+    found = {r.doc_id: r for r in privacy.personal_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [s["text"] for s in found[0].spans] == ["Quentin", "q@example.org"] and not found[7].spans
+
+
 def test_urls(spark):
     rows = [(1, "http://A.net/x?y"), (2, "https://www.example.net/en/1"), (3, "http://b.example.com/de/"), (4, None), (5, "no url"),
             (6, "http://x.org/fr/a#b"), (7, "http://x.org"), (8, "ftp://net?q")]
