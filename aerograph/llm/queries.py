@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerograph.llm import bpe, inner_product, jaccard, lines, mixing, neighbours, privacy, toxicity, urls
+from aerograph.llm import bpe, infill, inner_product, jaccard, lines, mixing, neighbours, privacy, toxicity, urls
 from aerograph.llm.tables import read
 
 
@@ -73,3 +73,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = bpe.encode_texts(read(spark, data_dir, "documents"), byte_vocabulary(), decode=True)
     return tokens.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                          F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def middle_last_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut and rearranged for fill-in-the-middle, with digests of the result and of the text restored from it."""
+    texts = infill.restore(infill.fill_in_middle(read(spark, data_dir, "documents")))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                        F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"))
