@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerograph.llm import bpe, infill, inner_product, jaccard, lines, mixing, neighbours, privacy, toxicity, urls
+from aerograph.llm import bpe, collocations, infill, inner_product, jaccard, lines, mixing, neighbours, privacy, toxicity, urls
 from aerograph.llm.tables import read
 
 
@@ -81,3 +81,8 @@ def middle_last_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                         F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
                         F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words most exceed chance in standing together."""
+    return collocations.collocations(read(spark, data_dir, "documents"))
