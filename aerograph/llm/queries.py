@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerograph.llm import bpe, collocations, infill, inner_product, jaccard, lines, mixing, neighbours, privacy, toxicity, urls
+from aerograph.llm import bpe, collocations, infill, inner_product, jaccard, language_model, lines, mixing, neighbours, privacy, toxicity, urls
 from aerograph.llm.tables import read
 
 
@@ -86,3 +86,13 @@ def middle_last_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of every language whose words most exceed chance in standing together."""
     return collocations.collocations(read(spark, data_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a model of word pairs learnt from nine tenths of them."""
+    docs = read(spark, data_dir, "documents")
+    kept_back = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    model = language_model.fit(docs, ~kept_back)
+    return language_model.score(docs, model).select(
+        "doc_id", kept_back.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
