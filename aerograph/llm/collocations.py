@@ -27,7 +27,7 @@ LONGEST = 5
 BREAKS = byte_class(".,;:!?\n\x0b\x0c\r")
 GAPS = BREAKS | byte_class(" \t")
 # suffixes that a task sorts
-TASK_ROWS = 1_000_000
+TASK_ROWS = 500_000
 # words that workers may hold because they are common
 COMMON_WORDS = 1_000_000
 TABLE_BITS = 27
@@ -55,19 +55,33 @@ def pair_codes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """Occurrences ``n`` of every ``word`` by ``lang``, with its ``code``."""
+    """Occurrences ``n`` of every word by ``code``, which also tells its language ``lang``."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch.column("text")):
                 part = batch.slice(start, end - start)
-                data, starts, sizes, owner, codes, _ = coded(part)
+                *_, owner, codes, _ = coded(part)
                 found, first, n = np.unique(codes, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.astype(np.int64)), part.column("lang").take(pa.array(owner[first])),
-                     spelled(data, starts[first], sizes[first]), pa.array(n)], ["code", "lang", "word", "n"])
+                    [pa.array(found.astype(np.int64)), part.column("lang").take(pa.array(owner[first])), pa.array(n)], ["code", "lang", "n"])
 
-    return (texts.mapInArrow(counted, "code long, lang string, word string, n long")
-            .groupBy("code", "lang", "word").agg(F.sum("n").alias("n")))
+    return texts.mapInArrow(counted, "code long, lang string, n long").groupBy("code", "lang").agg(F.sum("n").alias("n"))
+
+
+def spelling(texts: DataFrame, codes: DataFrame) -> DataFrame:
+    """The ``word`` of every ``code``, looked up in the texts."""
+    wanted = texts.sparkSession.sparkContext.broadcast(lookup_table(codes))
+
+    def spelt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in slices(batch.column("text")):
+                data, starts, sizes, _, found, _ = coded(batch.slice(start, end - start))
+                at = np.flatnonzero(listed_in(wanted.value, found))
+                found, first = np.unique(found[at], return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), spelled(data, starts[at[first]], sizes[at[first]])],
+                                                 ["code", "word"])
+
+    return texts.mapInArrow(spelt, "code long, word string").distinct().join(codes, "code", "left_semi")
 
 
 def lookup_table(codes: DataFrame) -> np.ndarray:
@@ -226,8 +240,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, absorbed_pe
     sent, texts = docs.sparkSession.sparkContext.broadcast, texts_by_language(docs)
     often = F.col("n") >= least
     # frequent words, and all others of a language as one row without a word
-    words = fixed(count_words(texts).groupBy(F.when(often, F.col("code")).alias("code"), "lang", F.when(often, F.col("word")).alias("word"))
-                  .agg(F.sum("n").alias("n")))
+    words = fixed(count_words(texts).groupBy(F.when(often, F.col("code")).alias("code"), "lang").agg(F.sum("n").alias("n")))
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     known = words.where("code IS NOT NULL")
     n_words = words.agg(F.sum("n")).first()[0] or 0
@@ -247,9 +260,11 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, absorbed_pe
     order = [F.col("score").desc(), F.col("a").desc()]
     for group in (["lang", F.pmod(F.xxhash64("words"), F.lit(64))], ["lang"]):
         found = found.withColumn("place", F.rank().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("place") <= top)
+    found = fixed(found.drop("place"))
+    spelt = spelling(texts, found.select(F.explode("words").alias("code")).distinct())
     text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda w: w["word"]), " ")
-    spelt = (found.select("*", F.posexplode("words").alias("at", "code")).join(known.select("code", "word"), "code")
+    named = (found.select("*", F.posexplode("words").alias("at", "code")).join(spelt, "code")
              .groupBy("lang", "words", "a", "l", "r", "n", "score").agg(text.alias("phrase")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order, "phrase")).cast("long")
-    return (spelt.withColumn("rank", rank).where(F.col("rank") <= top)
+    return (named.withColumn("rank", rank).where(F.col("rank") <= top)
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
