@@ -42,19 +42,29 @@ def fence(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
 
 
+# put after a text inside an array, this object comes out as the second element only if the text is one value
+END_MARK = '{"_end":true}'
+
+
 def framed_as_object(text: Column) -> Column:
-    """Valid UTF-8 text that is one ``{...}`` with only white space around it."""
+    """Valid UTF-8 text that begins and ends like an object."""
     return text.isNotNull() & F.is_valid_utf8(text) & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
 
 
-def one_object(text: Column, schema: str) -> Column:
-    """The text parsed under ``schema`` if it is exactly one JSON object, else null.
+def between_brackets(text: Column) -> Column:
+    """An array of the text and the end mark.
 
-    It is parsed as the only element of an array: text after the object, or a second object, then
-    breaks the array or lengthens it, where a parser of single objects would stop and pass it over.
+    A parser stops at the end of the first value and passes over what follows. Text after the object, even a closing
+    bracket, thus keeps the mark from being the second and last element.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
-    return F.when(framed_as_object(text) & (F.size(parsed) == 1), F.get(parsed, F.lit(0)))
+    return F.concat(F.lit("["), text, F.lit(f",{END_MARK}]"))
+
+
+def one_object(text: Column, schema: str) -> Column:
+    """The text parsed under ``schema`` if it is exactly one JSON object, else null."""
+    parsed = F.from_json(between_brackets(text), f"array<struct<{schema}, `_end` boolean>>", {"allowSingleQuotes": "false"})
+    whole = (F.size(parsed) == 2) & F.get(parsed, F.lit(1))["_end"]
+    return F.when(framed_as_object(text) & whole, F.get(parsed, F.lit(0)))
 
 
 def typed_reading(text: Column) -> Column:

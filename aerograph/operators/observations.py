@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerograph.functions.payload import fence
+from aerograph.functions.payload import between_brackets, fence, framed_as_object
 from aerograph.schemas import METRICS
 
 # JSON paths of the reply that make a reading, by output column
@@ -29,9 +29,9 @@ def _node(path: str) -> Column:
 
 def _reply_checks(df: DataFrame) -> DataFrame:
     body = F.col("body")
-    # as the only element of an array, so that text after the object is no part of a valid reply
-    parsed = F.when(body.rlike(r"^\s*\{"), F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))))
-    only = F.when(F.try_variant_get(parsed, "$[1]", "variant").isNull(), F.try_variant_get(parsed, "$[0]", "variant"))
+    parsed = F.when(framed_as_object(body), F.try_parse_json(between_brackets(body)))
+    whole = F.try_variant_get(parsed, "$[1]._end", "boolean") & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    only = F.when(whole, F.try_variant_get(parsed, "$[0]", "variant"))
     df = df.withColumn("_body", only)
     paths_ok = F.lit(True)
     for path in REPLY_PATHS.values():

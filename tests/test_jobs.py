@@ -4,6 +4,7 @@ import pytest
 
 from aerograph.functions.payload import json_object_check, typed_reading
 from aerograph.functions.timeparse import strict_instant
+from aerograph.operators.observations import flatten_observations, skipped_responses
 from aerograph.plans import history, live, stream_batch
 from aerograph.schemas import WINDOW_STATS
 from aerograph.sources.stores import ALERTS, READINGS, WINDOWED, Store
@@ -16,7 +17,9 @@ GOOD = '{"timestamp": "2025-06-03T10:00:07+19:00", "temperature_c": 7.5}'
 
 @pytest.mark.parametrize("text, accepted", [
     (GOOD, True), (f" {GOOD}\n", True), ("{}", True), (GOOD + GOOD, False), (GOOD + " junk }", False), (f"{GOOD},{GOOD}", False),
-    (GOOD.replace('"', "'"), False), (f"[{GOOD}]", False), (GOOD[:-1], False)])  # made-up broken payloads
+    (GOOD.replace('"', "'"), False), (f"[{GOOD}]", False), (GOOD[:-1], False),
+    (GOOD + "] junk }", False), (GOOD + "],[" + GOOD, False), (GOOD + "]", False), (GOOD + "] {}", False), (GOOD + ',{"_end":true}', False),
+    (GOOD + ',{"_end":true}]', False)])  # made-up broken payloads
 def test_exactly_one_object(spark, text, accepted):
     from pyspark.sql import functions as F
 
@@ -25,6 +28,16 @@ def test_exactly_one_object(spark, text, accepted):
     assert tuple(row) == (accepted, accepted)
 
 
+def test_replies_are_exactly_one_object(spark):
+    # made-up reply, then the same with text after it
+    body = ('{"location": {"name": "X"}, "current": {"temp_c": 1, "humidity": 2, "pressure_mb": 3, "wind_kph": 4, '
+            '"condition": {"text": "Sunny"}}}')
+    texts = [body, f" {body}\n", body + "] junk", body + "]", body + body, body + "," + body, body + ',{"_end":true}', body[:-1]]
+    replies = spark.createDataFrame([(i, None, 200, t) for i, t in enumerate(texts)], "response_id long, fetched_at timestamp, status int, body string")
+    assert sorted(r.response_id for r in flatten_observations(replies).collect()) == [0, 1]
+    assert {r.reason for r in skipped_responses(replies).collect()} == {"bad_json"}
+
+
 def test_offsets_below_a_day_shift_the_time(spark):
     from pyspark.sql import functions as F
 
