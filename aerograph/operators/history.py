@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from aerograph.functions.numbers import decimal_text_to_double
 from aerograph.functions.payload import fence
 from aerograph.functions.timeparse import strict_instant
-from aerograph.operators.scans import count_since, number_rows
+from aerograph.operators.scans import count_since, fixed, number_rows
+from aerograph.operators.selection import checked_broadcast
 from aerograph.schemas import HISTORY_ROW, METRICS, STORED_DOC
 
 # the dashboard's named history ranges, in minutes
@@ -187,3 +188,41 @@ def newest_per_location(df: DataFrame, tie: str = "_id") -> DataFrame:
                           *[F.col(c) for c in cols])).alias("_best")
     return (df.where(F.col("location").isNotNull()).groupBy("location").agg(best)
             .select("location", *[F.col(f"_best.{c}").alias(c) for c in cols]))
+
+
+def unusual_readings(df: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Clean readings with a metric that is unusual for their own place and UTC hour of the day.
+
+    One row per reading and ``metric`` whose ``value`` lies more than ``deviations`` sample standard deviations from
+    ``expected``, the mean of all readings of that place and hour; ``deviation`` says how many, negative below. Groups of
+    one reading or of equal values give nothing, nor do null places. Repeated readings count like any other.
+
+    The readings are reduced to one row per place and hour where they lie. This table is joined back to them, and
+    broadcast if it is small, so that no place's readings are moved together.
+    """
+    readings = df.where(F.col("location").isNotNull()).withColumn("_hour", F.hour("timestamp"))
+    usual = readings.groupBy("location", "_hour").agg(*[f(F.col(m)).alias(f"_{n}_{m}") for m in METRICS for n, f in (
+        ("mean", F.avg), ("spread", F.stddev_samp))])
+    judged = readings.join(checked_broadcast(fixed(usual)), ["location", "_hour"])
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"), F.col(f"_mean_{m}").alias("expected"),
+                                        F.col(f"_spread_{m}").alias("spread")) for m in METRICS])).alias("m")
+    found = judged.select("_id", "location", "timestamp", each).select("_id", "location", "timestamp", "m.*")
+    return (found.where((F.col("spread") > 0) & (F.abs(F.col("value") - F.col("expected")) > F.lit(float(deviations)) * F.col("spread")))
+            .select("_id", "metric", "location", "timestamp", "value", "expected",
+                    ((F.col("value") - F.col("expected")) / F.col("spread")).alias("deviation")))
+
+
+def distinct_documents(df: DataFrame) -> DataFrame:
+    """Each reading once: documents that agree in all but their id are copies.
+
+    ``_id`` is the smallest of the copies' ids, ``copies`` their number and ``event_date`` the UTC date of the reading.
+    Times agree as instants, numbers by value, texts exactly, and null agrees with null.
+    """
+    content = [c for c in HISTORY_ROW if c != "_id"]
+    return (df.groupBy(*content).agg(F.min("_id").alias("_id"), F.count(F.lit(1)).alias("copies"))
+            .select(*HISTORY_ROW, F.to_date("timestamp").alias("event_date"), "copies"))
+
+
+def undated_documents(stored: DataFrame) -> DataFrame:
+    """Documents without a usable time, all fields as stored."""
+    return fence(stored.withColumn("_at", document_instant())).where(F.col("_at").isNull()).drop("_at")

@@ -17,7 +17,7 @@ from aerograph.functions.numbers import decimal_text_to_double, finite_or_null
 from aerograph.functions.rules import fired_live_rules, heat_index as heat_index_expr
 from aerograph.functions.timeparse import live_instant
 from aerograph.operators.history import clock
-from aerograph.operators.scans import number_rows
+from aerograph.operators.scans import best_before, number_rows
 from aerograph.operators.selection import filter_locations, with_watch_position
 from aerograph.schemas import ARRIVAL_ORDER, ARRIVAL_TS, METRICS
 
@@ -105,6 +105,22 @@ def latest_per_location(live: DataFrame) -> DataFrame:
             .select("location", *[F.col(f"_best.{c}").alias(c) for c in rest]))
 
 
+def latest_by_request(live: DataFrame, requests: DataFrame) -> DataFrame:
+    """The latest reading of every requested place as it stood at ``requested_at``.
+
+    A row for each request and distinct non-null name that has a live reading which had arrived by then: the newest of
+    these by event time, ties to the latest arrival. Event times ahead of the request count; messages that arrive after it
+    never do. Requests without names give no rows, and a repeated request gives its rows once.
+    """
+    probes = (requests.select("request_id", F.col("requested_at").alias(ARRIVAL_TS), F.explode("locations").alias("location"))
+              .where(F.col("location").isNotNull()).distinct())
+    rest = [c for c in LIVE_COLUMNS if c != "location"]
+    newest = F.struct(*_newest_key(), *rest).alias("_reading")
+    readings = filter_locations(live, probes).select("location", ARRIVAL_TS, newest)
+    found = best_before(readings, probes, "location", ARRIVAL_TS, "_reading")
+    return found.select("request_id", "location", *[f"_reading.{c}" for c in rest])
+
+
 def last_condition(live: DataFrame) -> DataFrame:
     """Each non-null place's newest non-null condition (``""`` counts), null if none."""
     pick = F.max(F.when(F.col("condition").isNotNull(), F.struct(*_newest_key(), F.col("condition"))))
@@ -167,6 +183,6 @@ def live_metric_series(live: DataFrame, watchlist: DataFrame, metrics=tuple(METR
 
 
 __all__ = ["require_keys", "fill_event_time", "coerce_with_defaults", "live_readings", "bounded_batch",
-           "heat_index", "latest_per_location", "last_condition", "classify_conditions",
+           "heat_index", "latest_per_location", "latest_by_request", "last_condition", "classify_conditions",
            "prevailing_condition", "sort_by_location", "live_alerts", "sort_newest_first",
            "live_metric_series"]

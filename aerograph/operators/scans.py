@@ -131,3 +131,29 @@ def count_since(rows: DataFrame, probes: DataFrame, key: str, ts: str, cutoff: s
                     n.cast("long").alias("reading_count"),
                     F.when(n > 0, F.coalesce(F.col("_in_first"), F.col("_after_first"))).alias("first_timestamp"),
                     F.when(n > 0, F.col("_last")).alias("last_timestamp")))
+
+
+def best_before(rows: DataFrame, probes: DataFrame, key: str, at: str, value: str, bucket_seconds: int = 60) -> DataFrame:
+    """For each probe (``key``, ``at``): the largest ``value`` among rows of that key whose ``at`` is not later.
+
+    Returns the probe's columns and ``value``; probes without such a row are left out. ``value`` may be a struct whose first
+    fields say what is largest, so that whole rows can be picked.
+
+    Rows and probes are never paired with each other. They are merged in one sort per key and time bucket, where a running
+    maximum answers for the bucket itself. What each bucket comes to is then carried over to later ones, in a table whose
+    size is set by the time span and the probes.
+    """
+    columns = [c for c in probes.columns]
+    bucket = time_bucket(F.col(at), bucket_seconds).alias("_b")
+    probe = F.struct(*columns)
+    merged = (rows.select(F.col(key).alias("_k"), bucket, F.col(at).alias("_t"), F.col(value).alias("_v"),
+                          F.lit(None).cast(probes.select(probe.alias("p")).schema["p"].dataType).alias("_probe"))
+              .unionByName(probes.select(F.col(key).alias("_k"), bucket, F.col(at).alias("_t"),
+                                         F.lit(None).cast(rows.schema[value].dataType).alias("_v"), probe.alias("_probe"))))
+    inside = Window.partitionBy("_k", "_b").orderBy("_t", F.col("_probe").isNotNull())
+    running = F.max("_v").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    told = fixed(merged.select("_k", "_b", "_probe", running.alias("_v"), F.lead("_k").over(inside).isNull().alias("_last"))
+                 .where(F.col("_last") | F.col("_probe").isNotNull()))
+    earlier = Window.partitionBy("_k").orderBy("_b").rangeBetween(Window.unboundedPreceding, -1)
+    found = told.withColumn("_v", F.greatest("_v", F.max(F.when(F.col("_last"), F.col("_v"))).over(earlier)))
+    return found.where(F.col("_probe").isNotNull() & F.col("_v").isNotNull()).select("_probe.*", F.col("_v").alias(value))

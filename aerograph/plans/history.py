@@ -145,3 +145,8 @@ def history_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_alerts_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.graded_alerts(_clean(spark, data_dir)).select(*HISTORY_ROW, *ALERT)
+
+
+def unusual_readings(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:
+    """Stored readings that are unusual for their own place and hour of the day."""
+    return H.unusual_readings(_clean(spark, data_dir), deviations)

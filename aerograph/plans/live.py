@@ -109,3 +109,12 @@ def live_dashboard_refresh(spark: SparkSession, data_dir: str, max_messages: int
     for name in ("alerts", "banner", "series", "feed"):
         view[name].write.parquet(f"{out}/{name}")
     return view["latest"]
+
+
+def live_view_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every logged dashboard refresh, the latest reading of each selected place as it stood at that moment.
+
+    A message without a usable time counts as read when it arrived.
+    """
+    live = _live(spark, data_dir, L.F.col("timestamp"))
+    return L.latest_by_request(live, tables.view_requests(spark, data_dir))

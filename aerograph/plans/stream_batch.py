@@ -11,6 +11,7 @@ from aerograph.operators import alerts as A
 from aerograph.operators import decode as D
 from aerograph.operators import quality as Q
 from aerograph.operators import windows as W
+from aerograph.operators.places import lost_spellings
 from aerograph.schemas import ALERT, DECODED, STREAM_READING, WINDOW_STATS
 from aerograph.session import ensure_utc, scratch_path
 from aerograph.sources import tables
@@ -135,3 +136,26 @@ def reporting_gaps(spark: SparkSession, data_dir: str, min_gap_minutes: int = 30
 def daily_location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place and UTC day of the stream readings: counts, temperatures and alerts."""
     return Q.daily_location_summary(_readings(spark, data_dir))
+
+
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place's alerts joined into incidents, each lasting until the place reads normal again."""
+    return A.alert_incidents(_readings(spark, data_dir)).select(
+        "partition", "offset", "location", "opened_at", "last_alert_at", "closed_at", "alert_count", "severity")
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each place's readings arrive, to judge whether the watermark suits them."""
+    return Q.arrival_delays(_readings(spark, data_dir))
+
+
+def topic_audit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """What became of every offset of the topic, by partition; stretches without messages go to ``out``/missing_offsets."""
+    totals, missing = Q.audit_offsets(tables.messages(ensure_utc(spark), data_dir))
+    missing.write.parquet(f"{out or scratch_path(spark, 'topic_audit', uuid.uuid4().hex)}/missing_offsets")
+    return totals
+
+
+def lost_place_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of watched places that the exact-name filter loses, and how many readings each one costs."""
+    return lost_spellings(_readings(spark, data_dir), tables.city_watchlist(spark, data_dir))

@@ -62,7 +62,7 @@ def newest_version(spark: SparkSession, path: str) -> str | None:
     return f"{path}/version={versions[-1]}" if versions else None
 
 
-def write_version(df: DataFrame, path: str, part: str = "") -> str:
+def write_version(df: DataFrame, path: str, part: str = "", partition_by: tuple = ()) -> str:
     """Write ``df`` as a new version of the folder store at ``path``; returns the version's folder.
 
     Readers take the newest version, so a rebuilt store replaces the old one
@@ -73,7 +73,7 @@ def write_version(df: DataFrame, path: str, part: str = "") -> str:
     current = newest_version(spark, path)
     number = int(current.rsplit("=", 1)[1]) + 1 if current else 1
     target = f"{path}/version={number}"
-    write_batch(df, Store(path=f"{target}/{part}".rstrip("/")), mode="errorifexists")
+    write_batch(df, Store(path=f"{target}/{part}".rstrip("/"), partition_by=partition_by), mode="errorifexists")
     return target
 
 
