@@ -2,8 +2,9 @@
 
 Parquet on any Hadoop-compatible path is the default; MongoDB is an option
 through its Spark connector (``format="mongodb"``), which must be on the
-class path. File sinks are exactly-once; Kafka and MongoDB may repeat rows
-when a batch is retried.
+class path. Without a database, a document collection is a folder of JSON
+documents, one per line (``format="json"``). File sinks are exactly-once; Kafka
+and MongoDB may repeat readings and alerts when a batch is retried.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ READINGS = "Readings"
 WINDOWED = "WindowedStats"
 ALERTS = "Alerts"
 
+# times in JSON documents keep their microseconds
+DOCUMENT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+
 
 @dataclass
 class Store:
-    """One collection: a Parquet folder (``path``) or a MongoDB collection."""
+    """One collection: a folder (``path``) of Parquet files or JSON documents, or a MongoDB collection."""
 
     path: str | None = None
     format: str = "parquet"
@@ -34,22 +38,35 @@ class Store:
         if self.format == "mongodb":
             opts = {"database": self.database, "collection": self.collection}
         else:
-            opts = {"path": self.path}
+            opts = {"path": self.path, **(DOCUMENT_OPTIONS if self.format == "json" else {})}
         opts.update(self.options)
         return opts
 
 
 def read_store(spark: SparkSession, store: Store, schema=None) -> DataFrame:
-    """Read a store back; for MongoDB the document id is turned into text."""
+    """Read a store back; for MongoDB the document id is turned into text.
+
+    With a ``schema``, a folder that does not exist yet is an empty store.
+    """
     reader = spark.read.format(store.format)
     if schema is not None:
+        if store.path and not path_exists(spark, store.path):
+            return spark.createDataFrame([], schema)
         reader = reader.schema(schema)
     if store.format == "mongodb":
         df = reader.options(**store.writer_options()).load()
         return df.withColumn("_id", F.col("_id").cast("string")) if "_id" in df.columns else df
+    if store.format == "json":
+        reader = reader.options(**DOCUMENT_OPTIONS)
     return reader.load(store.path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def newest_version(spark: SparkSession, path: str) -> str | None:
     """The newest ``version=<n>`` folder under ``path``, or None."""
     jvm = spark.sparkContext._jvm

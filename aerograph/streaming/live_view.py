@@ -22,8 +22,8 @@ from aerograph.schemas import ARRIVAL_TS, LATEST_TABLE, LIVE_ALERT, METRICS
 from aerograph.session import ensure_utc
 from aerograph.sources import tables
 from aerograph.sources import topic as TP
+from aerograph.sources.stores import path_exists
 from aerograph.streaming.pipeline import fresh_paths
-from aerograph.streaming.window_store import path_exists
 
 DEFAULT_REFRESH_SECONDS = 10
 REFRESH_RANGE = (5, 60)
