@@ -53,14 +53,15 @@ def _text(path: str) -> Column:
     return F.try_variant_get(_node(path), "$", "string")
 
 
-def flatten_observations(replies: DataFrame) -> DataFrame:
+def flatten_observations(replies: DataFrame, keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
     """One flat reading per 200 reply whose body holds every needed path.
 
     ``timestamp`` is the fetch time, ``location`` the name the reply gives.
-    Metrics are JSON numbers as doubles; null or text values become null.
+    Metrics are JSON numbers as doubles; null or text values become null. ``keep``
+    names columns of the reply that stay.
     """
     df = _reply_checks(replies.where(F.col("status") == 200)).where(F.col("_json_ok") & F.col("_paths_ok"))
-    return df.select("response_id", F.col("fetched_at").alias("timestamp"),
+    return df.select(*keep, F.col("fetched_at").alias("timestamp"),
                      _text(REPLY_PATHS["location"]).alias("location"),
                      *[_metric(REPLY_PATHS[m]).alias(m) for m in METRICS],
                      _text(REPLY_PATHS["condition"]).alias("condition"))

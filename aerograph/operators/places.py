@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from aerograph.operators.scans import fixed
 from aerograph.operators.selection import checked_broadcast
 
 # the characters that Unicode counts as white space
@@ -42,3 +43,19 @@ def lost_spellings(readings: DataFrame, watchlist: DataFrame) -> DataFrame:
     alike = named.withColumn("_plain", plain_names("spelling")).join(
         checked_broadcast(watched.withColumn("_plain", plain_names("location"))), "_plain")
     return alike.where("spelling != location").select("location", "spelling", "reading_count", "last_seen")
+
+
+def repaired_names(readings: DataFrame, replies: DataFrame) -> DataFrame:
+    """Readings under a name that the weather service does not use, with the name it gives in reply to that spelling.
+
+    ``replies`` has the ``requested`` text and the ``location`` of each reply. The reading's own name stays as ``spelling``.
+    Names that the service uses itself, null names, texts never requested and texts answered with different names give no
+    row. Replies are first reduced to one row for each requested text.
+    """
+    named = replies.where(F.col("location").isNotNull())
+    answered = (named.groupBy("requested").agg(F.min("location").alias("_name"), F.max("location").alias("_other"))
+                .where(F.col("requested").isNotNull() & (F.col("_name") == F.col("_other"))))
+    own = named.select(F.col("location").alias("requested")).distinct()
+    repairs = checked_broadcast(fixed(answered.join(own, "requested", "left_anti").select("requested", "_name")))
+    found = readings.withColumnRenamed("location", "spelling").join(repairs, F.col("spelling") == F.col("requested"))
+    return found.withColumn("location", F.col("_name")).drop("requested", "_name")

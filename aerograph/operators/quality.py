@@ -128,3 +128,25 @@ def audit_offsets(messages: DataFrame, span: int = 100_000) -> tuple[DataFrame,
                                             *[F.sum(c).alias(c) for c in counts])
     lost = F.col("last_offset") - F.col("first_offset") + 1 - F.col("message_count")
     return totals.select("partition", "first_offset", "last_offset", "message_count", lost.alias("missing_offsets"), *counts[1:]), missing
+
+
+def field_profile(messages: DataFrame) -> DataFrame:
+    """Top-level fields of the JSON payloads, whatever they are, by the ``kind`` of value they hold.
+
+    ``kind`` is ``string``, ``number``, ``boolean``, ``null``, ``object``, ``array`` or ``nan`` for the bare token. Of a key
+    that a payload repeats, the last value counts. Payloads that are not one JSON object give nothing.
+    """
+    text = F.col("value").cast("string")
+    fields = F.map_entries(F.from_json(text, "map<string,variant>", {"allowSingleQuotes": "false"}))
+    parsed = fence(messages.where(json_object_check(text)).select("timestamp", fields.alias("_fields")))
+    keys = F.transform("_fields", lambda f: f["key"])
+    from_end = F.reverse(keys)
+    last_only = F.filter("_fields", lambda f, i: F.array_position(from_end, f["key"]) == F.size(keys) - i)
+    listed = F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.col("_fields")).otherwise(last_only)
+    found = parsed.select("timestamp", F.explode(listed).alias("f")).select("timestamp", F.col("f.key").alias("field"), F.col("f.value").alias("v"))
+    told = F.schema_of_variant("v")
+    kind = (F.when(told.isNull() | (told == "VOID"), "null").when(told == "STRING", "string").when(told == "BOOLEAN", "boolean")
+            .when(told.startswith("OBJECT"), "object").when(told.startswith("ARRAY"), "array")
+            .when((told == "DOUBLE") & F.isnan(F.try_variant_get("v", "$", "double")), "nan").otherwise("number"))
+    return found.groupBy("field", kind.alias("kind")).agg(
+        F.count(F.lit(1)).alias("message_count"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from aerograph.operators import history as H
 from aerograph.operators import alerts as A
 from aerograph.operators import windows as W
+from aerograph.operators.hourly import forecast_temperature, hourly_means
 from aerograph.operators.live import live_alerts
 from aerograph.operators.selection import filter_locations as keep_selected
 from aerograph.plans import PERIOD_END
@@ -21,6 +22,8 @@ from aerograph.sources.stores import Store, read_store
 
 # the dashboard's preselected history range
 DEFAULT_RANGE = "1h"
+# the last day of the reporting period, so that a forecast can be held against what came
+FORECAST_START = "2025-06-30 00:00:00"
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,3 +153,13 @@ def backfill_alerts_from_history(spark: SparkSession, data_dir: str) -> DataFram
 def unusual_readings(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:
     """Stored readings that are unusual for their own place and hour of the day."""
     return H.unusual_readings(_clean(spark, data_dir), deviations)
+
+
+def hourly_city_comparison(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFrame:
+    """The watched places on one hourly scale, values carried over hours without readings."""
+    return hourly_means(filter_locations(spark, data_dir), as_of)
+
+
+def temperature_forecast(spark: SparkSession, data_dir: str, as_of=FORECAST_START) -> DataFrame:
+    """The watched places' temperature in the 24 hours from ``as_of``, from what they had before."""
+    return forecast_temperature(filter_locations(spark, data_dir), as_of)

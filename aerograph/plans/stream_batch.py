@@ -11,8 +11,9 @@ from aerograph.operators import alerts as A
 from aerograph.operators import decode as D
 from aerograph.operators import quality as Q
 from aerograph.operators import windows as W
-from aerograph.operators.places import lost_spellings
-from aerograph.schemas import ALERT, DECODED, STREAM_READING, WINDOW_STATS
+from aerograph.operators.observations import flatten_observations
+from aerograph.operators.places import lost_spellings, repaired_names
+from aerograph.schemas import ALERT, DECODED, METRICS, STREAM_READING, WINDOW_STATS
 from aerograph.session import ensure_utc, scratch_path
 from aerograph.sources import tables
 from aerograph.sources import topic as TP
@@ -159,3 +160,15 @@ def topic_audit(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 def lost_place_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of watched places that the exact-name filter loses, and how many readings each one costs."""
     return lost_spellings(_readings(spark, data_dir), tables.city_watchlist(spark, data_dir))
+
+
+def repaired_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose place name only the weather service's replies can explain, under the service's name."""
+    replies = flatten_observations(tables.responses(spark, data_dir), keep=("requested",))
+    return repaired_names(_readings(spark, data_dir), replies).select(
+        "partition", "offset", "timestamp", "location", "spelling", *METRICS, "condition")
+
+
+def topic_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields and kinds of values the producers really send."""
+    return Q.field_profile(tables.messages(ensure_utc(spark), data_dir))

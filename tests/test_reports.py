@@ -5,11 +5,13 @@ import re
 import statistics
 import unicodedata
 
+import pytest
 from pyspark.sql import functions as F
 
 from aerograph.operators import alerts as A
 from aerograph.operators import decode as D
 from aerograph.operators import live as L
+from aerograph.operators.quality import field_profile
 from aerograph.plans import archive, history, live, stream_batch
 from aerograph.sources import tables
 from tests import brute
@@ -174,3 +176,75 @@ def test_migration_keeps_each_reading_once(spark, any_dir, tmp_path):
     assert readings.agg(F.sum("copies")).first()[0] + aside.count() == len(stored) and aside.count() == undated
     assert aside.columns == [f.name for f in tables.STORED_READINGS.fields]
     assert "PartitionFilters: [isnotnull(event_date" in readings.where("event_date = '2025-06-10'")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repaired_names(spark, any_dir):
+    replies, _ = brute.flatten(table_rows(any_dir, "responses"))
+    asked, own = {}, {r["location"] for r in replies.values()}
+    for r in table_rows(any_dir, "responses"):
+        if r["response_id"] in replies and replies[r["response_id"]]["location"] is not None:
+            asked.setdefault(r["requested"], set()).add(replies[r["response_id"]]["location"])
+    want = [(r["partition"], r["offset"], r["timestamp"], *asked[r["location"]], r["location"], r["humidity"])
+            for r in brute.stream_readings(message_tuples(any_dir))
+            if r["location"] is not None and r["location"] not in own and len(asked.get(r["location"], ())) == 1]
+    got = stream_batch.repaired_place_names(spark, any_dir).collect()
+    assert sorted(utc_rows(got, ["partition", "offset", "timestamp", "location", "spelling", "humidity"]), key=str) == sorted(want, key=str) and want
+
+
+def kind_of(value):
+    if isinstance(value, float) and value != value:
+        return "nan"
+    return {str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array"}.get(type(value), "number")
+
+
+def test_field_profile(spark, any_dir):
+    # made-up payloads with repeated keys, nested values and odd names
+    odd = ['{"a": 1, "a": "x", "b": {"c": 1}, "A ": [1], "": NaN}', '{"a": null, "\\u00e9": true, "a": 1e3}', "{}", '{"a": 1} x', "[1]"]
+    at = dt.datetime(2025, 6, 3, tzinfo=brute.UTC)
+    more = [(9, i, at + dt.timedelta(seconds=i), v.encode()) for i, v in enumerate(odd)]
+    want = {}
+    for _, _, arrival, value in message_tuples(any_dir) + more:
+        for field, v in (brute.load_object(value) or {}).items():
+            n, first, last = want.get((field, kind_of(v)), (0, brute.utc(arrival), brute.utc(arrival)))
+            want[field, kind_of(v)] = n + 1, min(first, brute.utc(arrival)), max(last, brute.utc(arrival))
+    table = tables.messages(spark, any_dir).union(spark.createDataFrame(more, tables.MESSAGES))
+    got = field_profile(table)
+    assert {(a, b): tuple(rest) for a, b, *rest in utc_rows(got.collect(), got.columns)} == want
+
+
+def test_hourly_means(spark, any_dir):
+    end, hour, places, want = dt.datetime(2025, 6, 20, 10, 30, tzinfo=brute.UTC), dt.timedelta(hours=1), {}, {}
+    watched = {r["location"] for r in table_rows(any_dir, "city_watchlist")} - {None}
+    for r in brute.clean_history(table_rows(any_dir, "stored_readings")):
+        if r["location"] in watched and r["timestamp"] < end:
+            places.setdefault(r["location"], []).append(r)
+    for place, rows in places.items():
+        rows.sort(key=lambda r: (r["timestamp"], r["_id"], *(r[m] for m in brute.METRICS)))
+        for r, after in zip(rows, [*(r["timestamp"] for r in rows[1:]), end]):
+            at, own = r["timestamp"], r["timestamp"].replace(minute=0, second=0, microsecond=0)
+            cell = want.setdefault((place, own), [0, 0.0, 0.0])
+            cell[0] += 1
+            while at < after:
+                own = at.replace(minute=0, second=0, microsecond=0)
+                held = (min(after, own + hour) - at) / hour
+                cell = want.setdefault((place, own), [0, 0.0, 0.0])
+                cell[1], cell[2], at = cell[1] + held, cell[2] + held * r["humidity"], own + hour
+    got = {(r.location, brute.utc(r.hour_start)): (r.reading_count, r.humidity)
+           for r in history.hourly_city_comparison(spark, any_dir, end).collect()}
+    assert got == {k: (n, pytest.approx(total / held)) for k, (n, held, total) in want.items()} and want
+
+
+def test_forecast_is_better_than_the_mean(spark, small_dir):
+    watched = {r["location"] for r in table_rows(small_dir, "city_watchlist")}
+    rows = [r for r in brute.clean_history(table_rows(small_dir, "stored_readings")) if r["location"] in watched]
+    errors = []
+    for day in (14, 18, 22, 26, 30):
+        start = dt.datetime(2025, 6, day, tzinfo=brute.UTC)
+        told = {(r.location, brute.utc(r.hour_start)): r.forecast for r in history.temperature_forecast(spark, small_dir, start).collect()}
+        earlier = {p: statistics.fmean(r["temperature_c"] for r in rows if r["location"] == p and r["timestamp"] < start) for p, _ in told}
+        assert len(told) == 24 * len(earlier)
+        actual = {}
+        for r in rows:
+            actual.setdefault((r["location"], r["timestamp"].replace(minute=0, second=0, microsecond=0)), []).append(r["temperature_c"])
+        errors += [(abs(told[k] - statistics.fmean(v)), abs(earlier[k[0]] - statistics.fmean(v))) for k, v in actual.items() if k in told]
+    assert len(errors) >= 50 and sum(e for e, _ in errors) <= 0.65 * sum(m for _, m in errors)
