@@ -22,7 +22,7 @@ from aerograph.schemas import ARRIVAL_TS, LATEST_TABLE, LIVE_ALERT, METRICS
 from aerograph.session import ensure_utc
 from aerograph.sources import tables
 from aerograph.sources import topic as TP
-from aerograph.sources.stores import path_exists
+from aerograph.sources.stores import newest_version, remove_folder, write_version
 from aerograph.streaming.pipeline import fresh_paths
 
 DEFAULT_REFRESH_SECONDS = 10
@@ -40,11 +40,16 @@ def live_state(live: DataFrame) -> DataFrame:
 
 
 class LiveViewRefresher:
-    """``foreachBatch`` function: recompute the view from the whole state and replace it."""
+    """``foreachBatch`` function: recompute the view from the whole state.
+
+    Each refresh writes a new version of every output, and readers take the newest, so nobody reads a folder that is being
+    replaced. The versions before the last two are removed if this run wrote them.
+    """
 
     def __init__(self, view_path: str, watchlist: DataFrame):
         self.view_path = view_path
         self.watchlist = watchlist
+        self.written: dict[str, list[str]] = {}
 
     def outputs(self, state: DataFrame) -> dict:
         latest = state.select("location", *[F.col(f"_latest.{c}").alias(c) for c in _ROW])
@@ -64,7 +69,10 @@ class LiveViewRefresher:
         state = state.persist()
         try:
             for name, df in self.outputs(state).items():
-                df.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.view_path, name))
+                versions = self.written.setdefault(name, [])
+                versions.append(write_version(df.coalesce(1), os.path.join(self.view_path, name)))
+                while len(versions) > 2:
+                    remove_folder(state.sparkSession, versions.pop(0))
         finally:
             state.unpersist()
 
@@ -98,9 +106,9 @@ def start_live_view(spark: SparkSession, source: TP.TopicSource, watchlist: Data
 def read_view(spark: SparkSession, view_path: str, name: str) -> DataFrame:
     columns = {"latest": LATEST_TABLE, "alerts": LIVE_ALERT,
                "banner": ["prevailing_condition", "condition_class", "icon"]}[name]
-    path = os.path.join(view_path, name)
-    if not path_exists(spark, path):
-        raise FileNotFoundError(f"the live view has not refreshed yet: {path}")
+    path = newest_version(spark, os.path.join(view_path, name))
+    if path is None:
+        raise FileNotFoundError(f"the live view has not refreshed yet: {view_path}/{name}")
     df = spark.read.parquet(path).select(*columns)
     return df.orderBy("position") if name == "latest" else df
 
