@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerograph.operators import alerts as A
-from aerograph.operators import decode as D
 from aerograph.operators import live as L
 from aerograph.operators.quality import field_profile
 from aerograph.plans import archive, history, live, stream_batch
