@@ -94,7 +94,8 @@ class Transducer:
                 furthest, token = max(furthest, reach.get(token, 0)), last.get(token)
             last[joined] = right
             reach[left] = max(reach.get(left, 0), len(self.bytes_of[right]) + furthest)
-        return max(reach.values(), default=0)
+        # a piece must also be long enough for any token to end in its stable part
+        return max([*reach.values(), *map(len, self.bytes_of.values())])
 
     def merged(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Merge pieces of text as wholes; returns all tokens in order, and how many each piece has.

@@ -1,5 +1,6 @@
 """Parts that need no Spark session, against plain versions of the same thing."""
 
+import json
 import os
 import random
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from aerograph.llm.bpe import Transducer
+from aerograph.llm.bpe import Transducer, byte_letters
 from aerograph.llm.lines import alike, groups_alike, least_hashes, shingle_sets
 from aerograph.llm.neighbours import hilbert_keys
 from aerograph.llm.prefix_tree import linked
@@ -114,3 +115,33 @@ def test_broken_bytes_decode_to_replacement_characters(vocabulary):
     model = Transducer(vocabulary)
     first = int(model.encode(["😀"])[0][0])
     assert model.decode(np.array([first], "<u4")) == "�"
+
+
+def plain_merge(word, merges):
+    """Byte-pair merging as it is defined: always the leftmost pair of the first rule that fits."""
+    parts = list(word)
+    while True:
+        fits = [(merges.index(pair), i) for i, pair in enumerate(zip(parts, parts[1:])) if pair in merges]
+        if not fits:
+            return parts
+        _, i = min(fits)
+        parts[i:i + 2] = [parts[i] + parts[i + 1]]
+
+
+def test_streaming_ends_and_changes_no_token_with_any_merge_list(tmp_path):
+    draw = random.Random(6)
+    chain = [("a", "b"), ("ab", "c"), ("abc", "d"), ("abcd", "e")]
+    for number in range(60):
+        merges, tokens = list(chain) if not number else [], list("abcde")
+        while number and len(merges) < 12:
+            pair = (draw.choice(tokens), draw.choice(tokens))
+            if pair[0] + pair[1] not in tokens:
+                merges.append(pair)
+                tokens.append(pair[0] + pair[1])
+        vocabulary = [*byte_letters(), *(a + b for a, b in merges)]
+        path = tmp_path / f"{number}.json"
+        path.write_text(json.dumps({"added_tokens": [{"content": "<end>", "id": len(vocabulary)}], "model": {
+            "vocab": {t: i for i, t in enumerate(vocabulary)}, "merges": [f"{a} {b}" for a, b in merges]}}))
+        model = Transducer(str(path))
+        for word in ["abcdeabcde" * 4, *("".join(draw.choices("abcde", k=6 * model.piece)) for _ in range(4))]:
+            assert [model.bytes_of[t].decode() for t in model.stream(word.encode())] == plain_merge(word, merges)
