@@ -2,7 +2,8 @@
 
 1. Lines are sketched in place: for each line of a text, MinHash values of its
    character 5-grams (UTF-8 bytes, A-Z in lower case) in bands, worked out over flat
-   arrays for many texts at once. Equal lines are one from here on.
+   arrays for many texts at once. Equal lines are one from here on. Bands are shuffled once, and
+   only those that several lines share are kept.
 2. Lines that share a band are candidates, and their exact Jaccard similarity decides. Each is compared
    with the band's first and last line by key, which links most lines that are alike.
 3. In the bands whose lines are not all linked by then, all are compared with all. A large band is cut
@@ -36,6 +37,8 @@ SLICE_BYTES = 400_000
 BANDS, ROWS = 12, 6
 # times that the shingles of a line are dealt out over its MinHash values
 DEALS = 6
+# bands that every executor may hold
+BROADCAST_BANDS = 500_000
 # shingles that at most so many lines hold are counted pair by pair, others by a matrix product of so many at a time
 RARE, COLUMNS = 8, 4_096
 _NONE = np.uint32(0xFFFFFFFF)
@@ -153,44 +156,67 @@ def groups_alike(column: pa.Array, percent: int) -> np.ndarray:
         first = least
 
 
-def sketched_lines(docs: DataFrame) -> DataFrame:
-    """Every line that is not blank: ``doc_id``, ``text_key`` (a hash of the text), ``line`` (its place in the text, from 0),
-    ``line_key`` and ``bands``."""
-    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def solid_lines(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every line of a column of texts that is not blank: all bytes, the lines' starts and sizes, their texts, and their places there, from 0."""
+    data, bounds = flat(column)
+    breaks = np.flatnonzero(data == 10)
+    starts = np.union1d(bounds[:-1], breaks + 1)
+    starts = starts[starts < len(data)]
+    ends = np.minimum(np.append(starts[1:], len(data)), len(data))[:len(starts)]
+    ends -= (data[ends - 1] == 10) & (ends > starts)
+    text = np.searchsorted(bounds, starts, "right") - 1
+    line = np.searchsorted(breaks, starts) - np.searchsorted(breaks, bounds[text])
+    solid = np.append(0, np.cumsum((data != 32) & (data != 9) & (data != 13)))
+    told = solid[ends] > solid[starts]
+    return data, starts[told], (ends - starts)[told], text[told], line[told]
+
+
+def line_places(docs: DataFrame) -> DataFrame:
+    """Every line that is not blank: ``doc_id``, ``text_key`` (a hash of the text), ``line`` (its place in the text, from 0) and ``line_key``."""
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch.column("text"), SLICE_BYTES):
                 part = batch.slice(start, end - start)
-                data, bounds = flat(part.column("text"))
-                breaks = np.flatnonzero(data == 10)
-                starts = np.union1d(bounds[:-1], breaks + 1)
-                starts = starts[starts < len(data)]
-                if not len(starts):
-                    continue
-                ends = np.minimum(np.append(starts[1:], len(data)), len(data))
-                ends -= (data[ends - 1] == 10) & (ends > starts)
-                text = np.searchsorted(bounds, starts, "right") - 1
-                line = np.searchsorted(breaks, starts) - np.searchsorted(breaks, bounds[text])
-                solid = np.append(0, np.cumsum((data != 32) & (data != 9) & (data != 13)))
-                told = solid[ends] > solid[starts]
-                if not told.any():
-                    continue
-                keys, bands = line_sketches(data, starts[told], (ends - starts)[told])
-                flat_bands = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * BANDS, bands.ravel())
+                data, starts, sizes, text, line = solid_lines(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c).take(pa.array(text[told])) for c in ("doc_id", "text_key")), pa.array(line[told].astype(np.int32)), pa.array(keys), flat_bands],
-                    ["doc_id", "text_key", "line", "line_key", "bands"])
+                    [*(part.column(c).take(pa.array(text)) for c in ("doc_id", "text_key")), pa.array(line.astype(np.int32)),
+                     pa.array(run_hashes(lower(data), starts, sizes).astype(np.int64))], ["doc_id", "text_key", "line", "line_key"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        sketched, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, line int, line_key long, bands array<long>")
+        placed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, line int, line_key long")
+
+
+def line_bands(docs: DataFrame) -> DataFrame:
+    """``band`` and ``line_key`` for each band of every line that is not blank."""
+    def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in slices(batch.column("text"), SLICE_BYTES):
+                data, starts, sizes, *_ = solid_lines(batch.column("text").slice(start, end - start))
+                if len(starts):
+                    keys, bands = line_sketches(data, starts, sizes)
+                    yield pa.RecordBatch.from_arrays([pa.array(bands.ravel()), pa.array(np.repeat(keys, BANDS))], ["band", "line_key"])
+
+    return docs.select("text").mapInArrow(banded, "band long, line_key long")
+
+
+def shared_bands(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bands that hold several lines, and the lines of the larger ones.
+
+    The first table has ``band``, its ``first`` and ``last`` line key and how many ``places`` its lines have. With two
+    places, these are all its lines. The second one has ``band`` and ``line_key`` of all others. Most bands hold a single
+    line, so working them out twice is cheaper than keeping them.
+    """
+    shared = fixed(line_bands(docs).groupBy("band").agg(
+        F.min("line_key").alias("first"), F.max("line_key").alias("last"), F.count(F.lit(1)).alias("places")).where("first < last"))
+    larger = small(shared.where("places > 2").select("band"), BROADCAST_BANDS)
+    return shared, fixed(line_bands(docs).join(larger, "band").distinct())
 
 
-def candidates(told: DataFrame) -> DataFrame:
+def candidates(shared: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs of line keys to compare: each line with the first and the last one of every band that it shares."""
-    shown = told.select(F.explode("bands").alias("band"), "line_key")
-    shared = fixed(shown.groupBy("band").agg(F.min("line_key").alias("first"), F.max("line_key").alias("last")).where("first < last"))
-    met = shown.join(small(shared), "band").select("line_key", F.explode(F.array("first", "last")).alias("other"))
-    return met.where("line_key != other").select(
-        F.greatest("line_key", "other").alias("a"), F.least("line_key", "other").alias("b")).distinct()
+    met = members.join(small(shared.where("places > 2"), BROADCAST_BANDS), "band").select("line_key", F.explode(F.array("first", "last")).alias("other"))
+    return (met.where("line_key != other").select(F.greatest("line_key", "other").alias("a"), F.least("line_key", "other").alias("b"))
+            .union(shared.where("places = 2").select("last", "first")).distinct())
 
 
 def compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -206,19 +232,18 @@ def compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "left", "right").mapInArrow(kept, "a long, b long"))
 
 
-def band_links(told: DataFrame, group: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def band_links(members: DataFrame, group: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links ``a`` and ``b`` among all lines of the bands that hold lines of several components.
 
-    ``group`` has the ``component`` of each ``node`` linked so far. Bands of up to three lines are left out: their first and
-    last line have met all others.
+    ``members`` has each ``line_key`` of every ``band``, ``group`` the ``component`` of each ``node`` linked so far. Bands of up
+    to three lines are left out: their first and last line have met all others.
     """
-    near = told.select("line_key", "bands").join(small(fixed(texts.select("line_key"))), "line_key", "left_semi")
-    shown = near.distinct().select(F.explode("bands").alias("component"), F.col("line_key").alias("set_key"))
+    shown = members.select(F.col("band").alias("component"), F.col("line_key").alias("set_key"))
     of = F.coalesce(group["component"], "set_key")
     mixed = fixed(shown.join(group, F.col("set_key") == group["node"], "left").groupBy(shown["component"])
                   .agg(F.count(F.lit(1)).alias("sets"), F.min(of).alias("least"), F.max(of).alias("most"))
                   .where("sets > 3 AND least < most").select("component", "sets"))
-    members = shown.join(small(mixed.select("component")), "component").join(texts.withColumnRenamed("line_key", "set_key"), "set_key")
+    dealt = shown.join(small(mixed.select("component")), "component").join(texts.withColumnRenamed("line_key", "set_key"), "set_key")
 
     def links(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by([("component", "ascending"), ("set_key", "ascending")])
@@ -229,7 +254,7 @@ def band_links(told: DataFrame, group: DataFrame, texts: DataFrame, percent: int
         apart = first != np.arange(len(keys))
         return pa.table({"a": keys[apart], "b": keys[first[apart]]})
 
-    return meetings(members, mixed).groupBy("lot", "i", "j").applyInArrow(links, "a long, b long")
+    return meetings(dealt, mixed).groupBy("lot", "i", "j").applyInArrow(links, "a long, b long")
 
 
 def line_texts(docs: DataFrame, told: DataFrame, keys: DataFrame) -> DataFrame:
@@ -244,8 +269,9 @@ def line_texts(docs: DataFrame, told: DataFrame, keys: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Lines to take out: ``doc_id``, ``text_key`` and ``line``, of each component all but the first by document and place."""
-    told = fixed(sketched_lines(docs))
-    pairs = fixed(candidates(told))
+    told = fixed(line_places(docs))
+    shared, members = shared_bands(docs)
+    pairs = fixed(candidates(shared, members))
     texts = fixed(line_texts(docs, told, fixed(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct())))
     # one comparison links most lines; the others are for those that it leaves apart
     nearest = pairs.groupBy("a").agg(F.min("b").alias("b"))
@@ -255,7 +281,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     apart = (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
              .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b").join(nearest, ["a", "b"], "left_anti"))
     linked = fixed(components(links.union(compared(apart, texts, percent))))
-    same = small(fixed(components(linked.union(band_links(told, small(linked), texts, percent)))))
+    same = small(fixed(components(linked.union(band_links(members, small(linked), texts, percent)))))
 
     place = F.struct("doc_id", "text_key", "line")
     grouped = (told.join(same, told["line_key"] == same["node"], "left")
