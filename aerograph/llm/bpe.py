@@ -40,7 +40,7 @@ CACHED_PARTS = 150_000
 # a space and then more white space
 SPACED = [" " + chr(c) for c in range(0x3001) if chr(c).isspace()]
 # bytes of texts or token ids handled at once
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 500_000
 
 
 def byte_letters() -> dict[str, int]:
