@@ -26,7 +26,7 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 PART = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-TERM = r"[\p{L}\p{N}]{4,}"
+TERM = r"[\p{L}\p{N}]+"
 KINDS = ("email", "ip", "card", "phone", "term")
 SPAN = "struct<start:int,end:int,text:string>"
 
@@ -87,20 +87,21 @@ def revealing_terms(seen: DataFrame, docs: DataFrame, threshold: float, smoothin
     ``seen`` has a row for each value found: ``value`` and its ``line``. How often a word's lines hold the value is
     smoothed towards the value's share of all lines by ``smoothing`` lines, so that a few lines say less than many.
     """
-    lines = fixed(seen.select("value", "line", F.xxhash64("line").alias("in_line")).distinct())
+    lines = fixed(seen.select("value", "line").distinct())
     values = small(fixed(lines.groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))))
-    words = F.array_distinct(F.regexp_extract_all(F.replace("line", F.col("value"), F.lit(" ")), F.lit(TERM), F.lit(0)))
-    pairs = fixed(lines.select("value", F.explode(words).alias("term")).groupBy("value", "term").agg(F.count(F.lit(1)).alias("n_both")))
-    wanted = small(fixed(pairs.select("term").distinct()))
-
-    every = docs.select(F.explode(F.split("text", "\n")).alias("line"))
-    total = every.agg(F.approx_count_distinct(F.xxhash64("line"))).first()[0]
-    terms = (every.select(F.xxhash64("line").alias("in_line"),
-                          F.explode(F.array_distinct(F.regexp_extract_all("line", F.lit(TERM), F.lit(0)))).alias("term"))
-             .join(wanted, "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
-    share = F.least(F.col("n_value") / F.lit(float(max(total, 1))), F.lit(1 - 1e-9))
+    words = lambda line: F.array_distinct(F.regexp_extract_all(line, F.lit(TERM), F.lit(0)))
+    pairs = fixed(lines.select("value", F.explode(words(F.replace("line", F.col("value"), F.lit(" ")))).alias("term")).groupBy("value", "term").agg(F.count(F.lit(1)).alias("n_both")))
+
+    # each distinct line once, so that its words are counted where it lies; the empty word stands for the line itself
+    every = docs.select(F.explode(F.split("text", "\n")).alias("line")).distinct()
+    counted = (every.select(F.explode(F.concat(F.array(F.lit("")), words(F.col("line")))).alias("term"))
+               .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
+    wanted = pairs.select("term").union(docs.sparkSession.range(1).select(F.lit(""))).distinct()
+    terms = fixed(counted.join(wanted, "term"))
+    total = terms.where("term = ''").agg(F.max("n_term")).first()[0] or 1
+    share = F.least(F.col("n_value") / F.lit(float(total)), F.lit(1 - 1e-9))
     given = (F.col("n_both") + F.lit(smoothing) * share) / (F.col("n_term") + F.lit(smoothing))
-    return (pairs.join(values, "value").join(small(fixed(terms)), "term")
+    return (pairs.join(values, "value").join(small(terms), "term")
             .select("value", "term", (F.log(given / share) / -F.log(share)).alias("disclosure"))
             .where(F.col("disclosure") >= threshold))
 

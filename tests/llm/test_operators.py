@@ -55,6 +55,12 @@ def test_lines_keep_their_first_copy(spark):
     assert found == {1: (rows[0][1], 0), 2: ("\nown thing of two", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("x", 1)}
 
 
+def test_lines_of_an_empty_table_and_of_blank_texts(spark):
+    rows = spark.createDataFrame([(1, None), (2, ""), (3, "\n \n")], "doc_id long, text string")
+    assert lines.dedupe_lines(empty(rows)).count() == 0
+    assert {r.doc_id: r.text for r in lines.dedupe_lines(rows).collect()} == {1: None, 2: "", 3: "\n \n"}
+
+
 def test_texts_of_one_id_lose_only_their_own_repeats(spark):
     shared = "a line that several of the texts hold"
     rows = [(1, shared), (None, f"{shared}\nfirst words"), (None, f"second thing\n{shared}"), (2, f"{shared}\nthird of all"), (2, f"fourth item\n{shared}")]
@@ -114,6 +120,16 @@ def test_a_name_beside_an_address_that_occurs_once(spark):
     assert [s["text"] for s in found[0].spans] == ["Quentin", "q@example.org"] and not found[7].spans
 
 
+def test_short_names_beside_an_address(spark):
+    # made-up names and addresses
+    rows = [(0, "Please ask Ida about this at i@example.org"), (1, "Please ask 李雷 about this at l@example.org"), (2, None), (3, "")]
+    rows += [(i, f"Please ask someone about this at desk{i}") for i in range(4, 200)]
+    found = {r.doc_id: [s["text"] for s in r.spans] for r in privacy.personal_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[0] == ["Ida", "i@example.org"] and found[1] == ["李雷", "l@example.org"]
+    assert not any(found[i] for i in range(2, 200))
+    assert privacy.personal_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_urls(spark):
     rows = [(1, "http://A.net/x?y"), (2, "https://www.example.net/en/1"), (3, "http://b.example.com/de/"), (4, None), (5, "no url"),
             (6, "http://x.org/fr/a#b"), (7, "http://x.org"), (8, "ftp://net?q")]
