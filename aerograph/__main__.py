@@ -4,8 +4,8 @@
     python -m aerograph stream ROOT (--kafka HOST:PORT [--topic T] | --folder PATH) [--trigger SECONDS | --once]
         [--mongodb DATABASE]
 
-Jobs are looked up by name in ``aerograph.plans`` (history, stream_batch, live,
-observations) and ``aerograph.streaming`` (pipeline, live_view).
+Jobs are looked up by name in ``aerograph.plans`` (history, archive,
+stream_batch, live, observations) and ``aerograph.streaming`` (pipeline, live_view, catch_up).
 """
 
 from __future__ import annotations
@@ -13,13 +13,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from aerograph.plans import history, live, observations, stream_batch
+from aerograph.plans import archive, history, live, observations, stream_batch
 from aerograph.session import build_session
 from aerograph.sources.stores import ALERTS, READINGS, WINDOWED, Store
 from aerograph.sources.topic import TopicSource
-from aerograph.streaming import live_view, pipeline
+from aerograph.streaming import catch_up, live_view, pipeline
 
-JOB_MODULES = (history, stream_batch, live, observations, pipeline, live_view)
+JOB_MODULES = (history, archive, stream_batch, live, observations, pipeline, live_view, catch_up)
 
 
 def find_job(name: str):

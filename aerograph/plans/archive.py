@@ -32,9 +32,8 @@ def migrate_history(stored: DataFrame, archive: str) -> str:
     """
     dated = H.distinct_documents(H.coerce_metrics(H.clean_timestamps(stored)))
     # few files a day, and a busy day spread over several
-    version = write_version(dated.hint("rebalance", "event_date"), archive, part="readings", partition_by=("event_date",))
-    H.undated_documents(H.scan_history(stored)).write.parquet(f"{version}/undated")
-    return version
+    return write_version(dated.hint("rebalance", "event_date"), archive, part="readings", partition_by=("event_date",),
+                         beside={"undated": H.undated_documents(H.scan_history(stored))})
 
 
 def read_migrated(spark: SparkSession, archive: str) -> tuple[DataFrame, DataFrame]:

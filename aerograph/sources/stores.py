@@ -9,7 +9,8 @@ and MongoDB may repeat readings and alerts when a batch is retried.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ READINGS = "Readings"
 WINDOWED = "WindowedStats"
 ALERTS = "Alerts"
 
+# an empty file in a folder whose writing has ended; Spark's readers pass over such names
+COMPLETE = "_COMPLETE"
+# rows that batch jobs add to a streaming query's store
+ADDED = "_added"
+
 # times in JSON documents keep their microseconds
 DOCUMENT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
@@ -58,7 +64,11 @@ def read_store(spark: SparkSession, store: Store, schema=None) -> DataFrame:
         return df.withColumn("_id", F.col("_id").cast("string")) if "_id" in df.columns else df
     if store.format == "json":
         reader = reader.options(**DOCUMENT_OPTIONS)
-    return reader.load(store.path)
+    rows, added = reader.load(store.path), f"{store.path}/{ADDED}"
+    runs = [f"{added}/{run}" for run in _entries(spark, added)[1] if path_exists(spark, f"{added}/{run}/{COMPLETE}")]
+    if not runs:
+        return rows
+    return rows.unionByName(reader.schema(rows.schema).option("basePath", added).load(runs).select(*rows.columns))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -73,33 +83,65 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def newest_version(spark: SparkSession, path: str) -> str | None:
-    """The newest ``version=<n>`` folder under ``path``, or None."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+def _entries(spark: SparkSession, path: str) -> tuple:
+    """The file system of ``path``, and the names directly under it (none when it does not exist)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-    versions = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and n[8:].isdigit())
-    return f"{path}/version={versions[-1]}" if versions else None
+    return fs, [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def _versions(names: list[str]) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and n[8:].isdigit())
 
 
-def write_version(df: DataFrame, path: str, part: str = "", partition_by: tuple = ()) -> str:
+def _finish(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as whole; readers pass over it until then."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{COMPLETE}")
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath).close()
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest ``version=<n>`` folder under ``path`` that is whole, or None.
+
+    Version 0 has no end: a streaming job adds its batches to it one by one.
+    """
+    for number in reversed(_versions(_entries(spark, path)[1])):
+        if number == 0 or path_exists(spark, f"{path}/version={number}/{COMPLETE}"):
+            return f"{path}/version={number}"
+    return None
+
+
+def write_version(df: DataFrame, path: str, part: str = "", partition_by: tuple = (), beside: dict[str, DataFrame] | None = None) -> str:
     """Write ``df`` as a new version of the folder store at ``path``; returns the version's folder.
 
-    Readers take the newest version, so a rebuilt store replaces the old one
-    for every later read without deleting anything. ``part`` names a folder inside
-    the version for the rows, where others may be added later.
+    Readers take the newest version that is whole, so a rebuilt store replaces the old one
+    for every later read without deleting anything, and one whose writing broke off is never
+    read. ``part`` names a folder inside the version for the rows; ``beside`` holds more tables
+    by the name of their folder.
     """
     spark = df.sparkSession
-    current = newest_version(spark, path)
-    number = int(current.rsplit("=", 1)[1]) + 1 if current else 1
-    target = f"{path}/version={number}"
+    target = f"{path}/version={max([0, *_versions(_entries(spark, path)[1])]) + 1}"
     write_batch(df, Store(path=f"{target}/{part}".rstrip("/"), partition_by=partition_by), mode="errorifexists")
+    for name, more in (beside or {}).items():
+        write_batch(more, Store(path=f"{target}/{name}"), mode="errorifexists")
+    _finish(spark, target)
     return target
 
 
+def add_rows(df: DataFrame, store: Store) -> None:
+    """Add a batch of rows to a store that a streaming query writes.
+
+    The query keeps a list of its own files, and readers of the folder see only those. So the rows go into a folder
+    of their own inside the store, where ``read_store`` finds them once all are written.
+    """
+    if store.format == "mongodb":
+        write_batch(df, store)
+        return
+    target = f"{store.path}/{ADDED}/run={uuid.uuid4().hex}"
+    write_batch(df, replace(store, path=target), mode="errorifexists")
+    _finish(df.sparkSession, target)
+
+
 def write_batch(df: DataFrame, store: Store, mode: str = "append") -> None:
     """One bulk write of a batch frame to the store."""
     writer = df.write.format(store.format).mode(mode)
