@@ -13,6 +13,13 @@ def _to_least(edges: DataFrame) -> DataFrame:
     return edges.join(edges.groupBy("a").agg(F.min("b").alias("least")), "a")
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on one other, which hangs on none."""
+    ends = edges.select(F.col("a").alias("node"), F.col("b").alias("on")).union(edges.select("b", F.lit(None)))
+    hung = ends.groupBy("node").agg(F.min("on").alias("least"), F.max("on").alias("most"), F.count_if(F.col("on").isNull()).alias("holds"))
+    return hung.where("least < most OR (least IS NOT NULL AND holds > 0)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """The component of every linked node.
 
@@ -26,15 +33,12 @@ def components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     pairs = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    edges, seen = fixed(pairs.where("a != b").distinct()), None
-    while True:
-        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == seen or not state[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", F.col("b").alias("component")).distinct())
-        seen = state
+    edges = fixed(pairs.where("a != b").distinct())
+    while not _settled(edges):
         both = edges.union(edges.select("b", "a"))
         larger = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
         smaller = _to_least(larger)
         edges = fixed(smaller.select("a", F.col("least").alias("b"))
                       .union(smaller.where("b != least").select("b", "least")).distinct())
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        edges.select("b", F.col("b").alias("component")).distinct())

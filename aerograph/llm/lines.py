@@ -275,12 +275,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = fixed(line_texts(docs, told, fixed(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct())))
     # one comparison links most lines; the others are for those that it leaves apart
     nearest = pairs.groupBy("a").agg(F.min("b").alias("b"))
-    links = fixed(compared(nearest, texts, percent))
-    group = small(fixed(components(links)))
+    group = small(fixed(components(compared(nearest, texts, percent))))
     of = lambda key: group.select(F.col("node").alias(key), F.col("component").alias(f"{key}_group"))
     apart = (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
              .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b").join(nearest, ["a", "b"], "left_anti"))
-    linked = fixed(components(links.union(compared(apart, texts, percent))))
+    linked = fixed(components(group.union(compared(apart, texts, percent))))
     same = small(fixed(components(linked.union(band_links(members, small(linked), texts, percent)))))
 
     place = F.struct("doc_id", "text_key", "line")
