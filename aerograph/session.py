@@ -61,14 +61,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     registered; a cluster session without the setting is an error, since a
     machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_CONF} to a shared, durable folder for checkpoints and stores")
-        root = tempfile.mkdtemp(prefix="aerograph-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    root, context = spark.conf.get(CHECKPOINT_CONF, None), spark.sparkContext
+    if root:
+        context.setCheckpointDir(root)
+        return root
+    if not context.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a shared, durable folder for checkpoints and stores")
+    # the setting is fixed once a session runs, so the context keeps the folder
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="aerograph-ckpt-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:

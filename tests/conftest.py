@@ -1,5 +1,4 @@
 import os
-import tempfile
 import time
 
 os.environ["TZ"] = "UTC"
@@ -22,8 +21,6 @@ def data_root() -> str:
 def spark():
     session = build_session("local[4]", app_name="aerograph-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "4g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="aerograph-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -3,14 +3,6 @@ import pytest
 from aerograph.session import CHECKPOINT_CONF, checkpoint_root
 
 
-class _Conf(dict):
-    def get(self, key, default=None):
-        return dict.get(self, key, default)
-
-    def set(self, key, value):
-        self[key] = value
-
-
 class _Context:
     def __init__(self, master):
         self.master = master
@@ -19,12 +11,15 @@ class _Context:
     def setCheckpointDir(self, path):
         self.dirs.append(path)
 
+    def getCheckpointDir(self):
+        return self.dirs[-1] if self.dirs else None
+
 
 class _Session:
     """A stand-in with only what the checkpoint helper reads."""
 
     def __init__(self, master, conf=None):
-        self.conf = _Conf(conf or {})
+        self.conf = conf or {}  # read only, as in a running session
         self.sparkContext = _Context(master)
 
 
@@ -42,4 +37,4 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_a_local_session_gets_a_private_folder():
     session = _Session("local[2]")
     root = checkpoint_root(session)
-    assert session.conf.get(CHECKPOINT_CONF) == root and session.sparkContext.dirs == [root]
+    assert checkpoint_root(session) == root and session.sparkContext.dirs == [root]
