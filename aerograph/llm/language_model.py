@@ -4,9 +4,9 @@ The filter holds words and pairs of neighbouring words with quantised counts: an
 a growing scale is entered q times, as (n-gram, 1) to (n-gram, q). Asking for (n-gram, 1), (n-gram, 2) and so on until one is
 missing gives the step back. An n-gram is never taken for rarer than it is, and seldom for more frequent.
 
-The filter is built in parts, one for each share of the n-grams' codes, by the tasks that count them. Its size grows with
-the n-grams up to ``max_bytes``, so that it can be broadcast; where they need more, each part leaves out those seen least,
-which smoothing covers.
+The filter is built in parts, one for each share of the n-grams' codes, by the tasks that count them. All n-grams are in it,
+so its size grows with them. Up to ``max_bytes`` it is broadcast. A larger one stays in its parts: texts then send their
+n-grams to them by a shuffle and get the same counts back.
 
 Pairs are smoothed by Witten and Bell's rule: a word that was followed by ``t`` different words in ``n`` occurrences leaves
 ``t / (n + t)`` to words not seen after it. ``t`` is taken to be a power of ``n``, the one that gives all words together as
@@ -20,8 +20,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerograph.llm.arrowtext import flat, lower, mixed, slices
 from aerograph.llm.tables import schema_with
@@ -35,7 +37,7 @@ SMOOTHING = 0.1  # added to every word's count
 COMMON_WORDS = 1_000_000
 # occurrences counted by a task of the filter
 PART_TOKENS = 4_000_000
-HASHES, BITS = 5, 10  # by entry
+HASHES, BITS = 5, 13  # by entry; the bits of one entry lie in one block of 64
 CODE_BYTES = 6  # of an n-gram's code; two share one far more seldom than the filter errs
 MAX_BYTES = 1 << 29
 GROWTH = 1.25
@@ -85,54 +87,77 @@ def part_of(grams: np.ndarray, parts: int) -> np.ndarray:
     return share(grams >> np.uint64(8 * CODE_BYTES - 32), np.uint64(parts)).astype(np.int64)
 
 
-def bit_place(entries: np.ndarray, turn: int, bits: np.ndarray | np.uint64) -> np.ndarray:
-    """The bit that a hash sets for each entry in a table of so many bits."""
-    return share(entries + np.uint64(turn) * (entries >> np.uint64(32) | np.uint64(1)) & np.uint64(0xFFFFFFFF), bits)
+def entry(grams: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """A number below 2**32 for each n-gram's entry, which chooses its block, and the bits to set there."""
+    hashes = mixed(grams + np.uint64(0x9E3779B97F4A7C15 * step % (1 << 64)))
+    bits = np.zeros(len(grams), np.uint64)
+    for turn in range(HASHES):
+        bits |= np.uint64(1) << (hashes >> np.uint64(6 * turn) & np.uint64(63))
+    return hashes >> np.uint64(32), bits
 
 
-def entry(grams: np.ndarray, step: int) -> np.ndarray:
-    return mixed(grams + np.uint64(0x9E3779B97F4A7C15 * step % (1 << 64)))
-
-
-def filter_part(codes: np.ndarray, counts: np.ndarray, max_bytes: int) -> np.ndarray:
-    """A Bloom filter of n-grams with quantised counts, as bytes."""
+def filter_part(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A Bloom filter of n-grams with quantised counts, as blocks of 64 bits."""
     level = np.searchsorted(STEPS, counts, "right")
-    # entries when all n-grams from a count on are held
-    needed = np.cumsum(np.bincount(level, np.maximum(level, 1), minlength=2)[::-1])[::-1]
-    least = int(np.argmax(np.append(needed, 0) * BITS <= max_bytes * 8))
-    codes, level = codes[level >= max(least, 1)], level[level >= max(least, 1)]
-    size = max(1, -(-int(level.sum()) * BITS // 8))
-    table = np.zeros(size * 8, bool)
+    blocks = np.zeros(max(1, -(-int(level.sum()) * BITS // 64)), np.uint64)
     for step in range(1, int(level.max(initial=0)) + 1):
-        entries = entry(codes[level >= step], step)
-        for turn in range(HASHES):
-            table[bit_place(entries, turn, np.uint64(size * 8))] = True
-    return np.packbits(table, bitorder="little")
+        place, bits = entry(grams[level >= step], step)
+        np.bitwise_or.at(blocks, share(place, np.uint64(len(blocks))).astype(np.int64), bits)
+    return blocks
 
 
 class CountFilter:
-    """The whole filter: parts of these sizes (in bytes) one after the other, empty at first."""
+    """Parts of a filter, of these sizes (in blocks), one after the other; empty at first."""
 
     def __init__(self, sizes: np.ndarray):
         self.sizes = sizes.astype(np.uint64)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.bytes = np.zeros(int(sizes.sum()), np.uint8)
+        self.blocks = np.zeros(int(sizes.sum()), np.uint64)
 
-    def counts(self, codes: np.ndarray) -> np.ndarray:
-        """About how often these n-grams were seen. Fastest when the codes are sorted."""
-        grams = short(codes)
-        level, at, part = np.zeros(len(codes), np.int64), np.arange(len(codes)), part_of(grams, len(self.sizes))
-        bits, starts = self.sizes[part] * np.uint64(8), self.starts[part]
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """The quantised counts of these n-grams. Fastest when they are sorted."""
+        level, at, part = np.zeros(len(grams), np.uint8), np.arange(len(grams)), part_of(grams, len(self.sizes))
+        sizes, starts = self.sizes[part], self.starts[part]
         for step in range(1, len(STEPS) + 1):
-            entries = entry(grams[at], step)
-            for turn in range(HASHES):
-                place = bit_place(entries, turn, bits[at])
-                held = (self.bytes[starts[at] + (place >> np.uint64(3))] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                at, entries = at[held], entries[held]
+            place, bits = entry(grams, step)
+            held = self.blocks[(starts + share(place, sizes)).astype(np.int64)] & bits == bits
+            at, grams, sizes, starts = at[held], grams[held], sizes[held], starts[held]
             if not len(at):
                 break
             level[at] = step
-        return MEANT[level]
+        return level
+
+    def counts(self, grams: np.ndarray) -> np.ndarray:
+        """About how often these n-grams were seen."""
+        return MEANT[self.levels(grams)]
+
+
+class ToldCounts:
+    """Counts of the n-grams that were asked for, by the levels that a filter gave for them."""
+
+    def __init__(self, grams: np.ndarray, levels: np.ndarray):
+        order = np.argsort(grams)
+        self.grams, self.told = grams[order], MEANT[levels[order]]
+
+    def counts(self, grams: np.ndarray) -> np.ndarray:
+        return self.told[np.searchsorted(self.grams, grams)]
+
+
+def packed(grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """The parts that sorted n-grams belong to, where each part's n-grams begin, and their codes as bytes."""
+    to, first = np.unique(part_of(grams, parts), return_index=True)
+    codes = grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES]
+    return to.astype(np.int32), first, [codes[a:b].tobytes() for a, b in zip(first, np.append(first[1:], len(grams)))]
+
+
+def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    """The n-grams in all rows of a column of packed codes."""
+    codes = joined(column, np.uint8).reshape(-1, CODE_BYTES)
+    return np.pad(codes, ((0, 0), (0, 8 - CODE_BYTES))).view("<u8").ravel()
 
 
 @dataclass
@@ -141,7 +166,9 @@ class Model:
     common: np.ndarray  # codes of common words, sorted
     common_counts: np.ndarray
     common_size: int  # words of this size (see word_size) or more are common
-    filter: CountFilter
+    filter: CountFilter | ToldCounts | None
+    parts: DataFrame | None  # of a filter too large to be broadcast
+    n_parts: int
     tokens: int
     distinct: int
     spread: float  # the power of a word's count that tells how many different words follow it
@@ -166,39 +193,36 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(counted, "code long, n long, m long").groupBy("code").agg(F.sum("n").alias("n"), F.sum("m").alias("m"))
 
 
-def build_filter(texts: DataFrame, parts: int, max_bytes: int) -> tuple[CountFilter, int]:
-    """The filter of the words and pairs in ``texts``, and how many different ones there are."""
+def build_filter(texts: DataFrame, parts: int) -> DataFrame:
+    """The filter of the words and pairs in ``texts``: for each part its blocks, and how many different ones it holds."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch.column("text")):
                 codes, _ = tokens(batch.column("text").slice(start, end - start))
                 found, n = np.unique(short(np.concatenate([codes, pairs(codes)])), return_counts=True)
-                to, first = np.unique(part_of(found, parts), return_index=True)
-                columns = found.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES], n.astype(np.uint32)
-                packed = [[x.tobytes() for x in np.split(column, first[1:])][:len(to)] for column in columns]
-                yield pa.RecordBatch.from_arrays([pa.array(to.astype(np.int32)), *(pa.array(p, pa.binary()) for p in packed)], ["part", "codes", "n"])
+                to, first, grams = packed(found, parts)
+                counts = [x.tobytes() for x in np.split(n.astype(np.uint32), first[1:])][:len(to)]
+                yield pa.RecordBatch.from_arrays([pa.array(to), pa.array(grams, pa.binary()), pa.array(counts, pa.binary())], ["part", "codes", "n"])
 
     def built(table: pa.Table) -> pa.Table:
-        packed, n = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("codes", np.uint8), ("n", np.uint32)))
-        codes = np.zeros((len(n), 8), np.uint8)
-        codes[:, :CODE_BYTES] = packed.reshape(-1, CODE_BYTES)
-        codes = codes.view("<u8").ravel()
-        order = np.argsort(codes)
-        codes, n = codes[order], n[order]
-        first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
-        held = filter_part(codes[first], np.add.reduceat(n.astype(np.int64), first), max_bytes // parts)
-        return pa.table({"part": table["part"][:1], "bits": pa.array([held.tobytes()], pa.binary()), "distinct": pa.array([len(first)])})
-
-    held = fixed(texts.select("text").mapInArrow(counted, "part int, codes binary, n binary")
-                 .groupBy("part").applyInArrow(built, "part int, bits binary, distinct long"))
-    sizes, distinct = np.ones(parts, np.int64), 0
-    for part, size, n in held.select("part", F.length("bits"), "distinct").collect():  # a row for each part
-        sizes[part], distinct = size, distinct + n
+        grams, n = unpacked(table["codes"]), joined(table["n"], np.uint32)
+        order = np.argsort(grams)
+        grams, n = grams[order], n[order]
+        first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+        held = filter_part(grams[first], np.add.reduceat(n.astype(np.int64), first))
+        return pa.table({"part": table["part"][:1], "blocks": pa.array([held.tobytes()], pa.binary()), "distinct": pa.array([len(first)])})
+
+    return fixed(texts.select("text").mapInArrow(counted, "part int, codes binary, n binary")
+                 .groupBy("part").applyInArrow(built, "part int, blocks binary, distinct long"))
+
+
+def whole_filter(held: DataFrame, sizes: np.ndarray) -> CountFilter:
+    """All parts of a filter in one."""
     whole = CountFilter(sizes)
-    for part, bits in held.select("part", "bits").toLocalIterator():  # so that the driver holds the filter once
+    for part, blocks in held.select("part", "blocks").toLocalIterator():  # so that the driver holds the filter once
         start = int(whole.starts[part])
-        whole.bytes[start:start + len(bits)] = np.frombuffer(bits, np.uint8)
-    return whole, distinct
+        whole.blocks[start:start + len(blocks) // 8] = np.frombuffer(blocks, np.uint64)
+    return whole
 
 
 def word_size(count: str) -> Column:
@@ -222,10 +246,13 @@ def chosen(docs: DataFrame, learn: Column, keep: tuple[str, ...]) -> DataFrame:
 
 
 def fit(docs: DataFrame, learn: Column, max_bytes: int = MAX_BYTES) -> Model:
-    """Learn from the texts for which ``learn`` is true; the others only tell which words will be asked for."""
+    """Learn from the texts for which ``learn`` is true; the others only tell which words will be asked for.
+
+    ``max_bytes`` is the size up to which the filter is broadcast. It changes no result.
+    """
     texts = chosen(docs, learn, ())
     words = fixed(count_tokens(texts))
-    n_tokens, distinct = (x or 0 for x in words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first())
+    n_tokens, all_tokens, distinct = (x or 0 for x in words.agg(F.sum("n"), F.sum("m"), F.count_if(F.col("n") > 0)).first())
     # as many of the most frequent words as workers may hold
     common_size, held = 0, 0
     for size, n in sorted(words.groupBy(word_size("m")).count().collect(), reverse=True):  # a row for each size
@@ -237,22 +264,82 @@ def fit(docs: DataFrame, learn: Column, max_bytes: int = MAX_BYTES) -> Model:
     # a code that no word has keeps the table from being empty
     codes, counts = np.append(common["code"].to_numpy().astype(np.uint64), np.uint64(0)), np.append(common["n"].to_numpy(), 0)
     order = np.argsort(codes)
-    held, n_grams = build_filter(texts.where("learn"), n_tokens // PART_TOKENS + 1, max_bytes)
-    return Model(words, codes[order], counts[order], common_size, held, n_tokens, distinct, followers_power(words, n_grams - distinct))
+    n_parts = all_tokens // PART_TOKENS + 1
+    parts, sizes, n_grams = build_filter(texts.where("learn"), n_parts), np.ones(n_parts, np.int64), 0
+    for part, size, n in parts.select("part", F.length("blocks"), "distinct").collect():  # a row for each part
+        sizes[part], n_grams = size // 8, n_grams + n
+    held = whole_filter(parts, sizes) if sizes.sum() * 8 <= max_bytes else None
+    return Model(words, codes[order], counts[order], common_size, held, parts if held is None else None, n_parts, n_tokens, distinct,
+                 followers_power(words, n_grams - distinct))
 
 
 def token_scores(codes: np.ndarray, word: np.ndarray, place: np.ndarray, model: Model) -> np.ndarray:
     """The log10 probability of every token after the one before it; ``place`` tells where it is in ``word``."""
-    n = model.filter.counts(word)[place]
-    before = np.append(model.filter.counts(np.array([END])), n[:-1])
+    n = model.filter.counts(short(word))[place]
+    before = np.append(model.filter.counts(short(np.array([END]))), n[:-1])
     pair, place = np.unique(pairs(codes), return_inverse=True)
-    both = np.minimum(model.filter.counts(pair)[place], np.minimum(n, before))
+    both = np.minimum(model.filter.counts(short(pair))[place], np.minimum(n, before))
     alone = (n + SMOOTHING) / model.unseen()
     others = before**model.spread
     known = before > 0
     return np.log10(np.where(known, (both + others * alone) / np.where(known, before + others, 1), alone))
 
 
+def scored(part: pa.RecordBatch, known: Model) -> pa.RecordBatch:
+    """Scores of some texts, as far as common words and the filter tell them; rare words are listed."""
+    codes, bounds = tokens(part.column("text"))
+    word, place = np.unique(codes, return_inverse=True)
+    at = np.minimum(np.searchsorted(known.common, word), len(known.common) - 1)
+    common = known.common[at] == word
+    n, common = np.where(common, known.common_counts[at], 0)[place], common[place]
+    total = lambda values: np.add.reduceat(values, bounds[:-1])
+    rare = np.append(0, np.cumsum(~common))[bounds]
+    return pa.RecordBatch.from_arrays(
+        [*part.columns[:-2], pa.array(np.diff(bounds)), pa.array(total((n > 0).astype(np.int64))),
+         pa.array(total(np.where(common, np.log10(n + SMOOTHING), 0))), pa.array(total(token_scores(codes, word, place, known))),
+         pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(codes[~common].astype(np.int64)))],
+        [*part.schema.names[:-2], "n_tokens", "_known", "_logs", "score", "_rare"])
+
+
+def asked_counts(texts: DataFrame, model: Model) -> DataFrame:
+    """The n-grams of each ``_group`` of texts with their levels, told by the tasks that hold the filter's parts."""
+    n_parts = model.n_parts
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups, first = np.unique(batch.column("_group").to_numpy(), return_index=True)  # they lie one after the other
+            for group, start, end in zip(groups, first, np.append(first[1:], batch.num_rows)):
+                codes, _ = tokens(batch.column("text").slice(start, end - start))
+                to, _, grams = packed(np.unique(short(np.concatenate([codes, pairs(codes)]))), n_parts)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(to), group)), pa.array(to), pa.array(grams, pa.binary())], ["_group", "part", "codes"])
+
+    def told(questions: pa.Table, held: pa.Table) -> pa.Table:
+        blocks = joined(held["blocks"], np.uint64) if held.num_rows else np.zeros(1, np.uint64)
+        part = CountFilter(np.array([len(blocks)]))
+        part.blocks = blocks
+        levels = part.levels(unpacked(questions["codes"]))
+        ends = np.cumsum([0, *(len(c) // CODE_BYTES for c in questions["codes"].to_pylist())])
+        answers = pa.array([levels[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+        return pa.table({"_group": questions["_group"], "codes": questions["codes"], "levels": answers})
+
+    questions = texts.select("_group", "text").mapInArrow(asked, "_group long, part int, codes binary")
+    return (questions.groupBy("part").cogroup(model.parts.select("part", "blocks").groupBy("part"))
+            .applyInArrow(told, "_group long, codes binary, levels binary"))
+
+
+def in_groups(texts: DataFrame) -> DataFrame:
+    """Number groups of neighbouring texts, each of a bounded total size, as ``_group``."""
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            for start, end in slices(batch.column("text")):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(end - start, group)), *batch.slice(start, end - start).columns],
+                                                 ["_group", *batch.schema.names])
+                group += 1
+
+    return fixed(texts.mapInArrow(numbered, T.StructType([T.StructField("_group", T.LongType()), *texts.schema.fields])))
+
+
 def score(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The log10 probability of every whole text.
 
@@ -260,30 +347,26 @@ def score(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",)) ->
     ``n_tokens``, ``n_known`` (tokens that were learnt), ``base_score`` (from exact counts of single words, a tenth added to
     each) and ``score`` (from the filter). Null and empty texts have their end only. Each row gives one row.
     """
-    spark = docs.sparkSession
-    sent = spark.sparkContext.broadcast(replace(model, words=None))
+    sent = docs.sparkSession.sparkContext.broadcast(replace(model, words=None, parts=None))
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = sent.value
+    def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch.column("text")):
-                part = batch.slice(start, end - start)
-                codes, bounds = tokens(part.column("text"))
-                word, place = np.unique(codes, return_inverse=True)
-                at = np.minimum(np.searchsorted(known.common, word), len(known.common) - 1)
-                common = known.common[at] == word
-                n, common = np.where(common, known.common_counts[at], 0)[place], common[place]
-                total = lambda values: np.add.reduceat(values, bounds[:-1])
-                rare = np.append(0, np.cumsum(~common))[bounds]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-2], pa.array(np.diff(bounds)), pa.array(total((n > 0).astype(np.int64))),
-                     pa.array(total(np.where(common, np.log10(n + SMOOTHING), 0))), pa.array(total(token_scores(codes, word, place, known))),
-                     pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(codes[~common].astype(np.int64)))],
-                    [*part.schema.names[:-2], "n_tokens", "_known", "_logs", "score", "_rare"])
+                yield scored(batch.slice(start, end - start), sent.value)
+
+    def by_group(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        told = ToldCounts(unpacked(counts["codes"]), joined(counts["levels"], np.uint8))
+        part = texts.drop_columns(["_group"]).combine_chunks().to_batches()[0]
+        return pa.Table.from_batches([scored(part, replace(sent.value, filter=told))])
 
     texts = chosen(docs, F.lit(False), keep)
     schema = schema_with(texts.drop("learn", "text"), "n_tokens long, _known long, _logs double, score double, _rare array<long>")
-    told = fixed(texts.mapInArrow(scored, schema).withColumn("_row", F.monotonically_increasing_id()))
+    if model.filter is None:
+        texts = in_groups(texts)
+        found = texts.groupBy("_group").cogroup(asked_counts(texts, model).groupBy("_group")).applyInArrow(by_group, schema)
+    else:
+        found = texts.mapInArrow(by_slice, schema)
+    told = fixed(found.withColumn("_row", F.monotonically_increasing_id()))
     # the counts of rare words come by a join; none of them occurs often enough to burden a task
     rare = model.words.where(word_size("m") < model.common_size).select("code", "n")
     found = (told.select("_row", F.explode("_rare").alias("code")).join(rare, "code").groupBy("_row")

@@ -125,17 +125,24 @@ def test_text_probabilities(docs, rows, monkeypatch, common_words):
 def test_counts_from_the_filter():
     codes = np.unique(np.random.default_rng(1).integers(1, 2**63, 60_000, np.int64)).astype(np.uint64)
     known, unknown, counts = codes[::2], codes[1::2], np.random.default_rng(2).zipf(1.5, len(codes[::2])).clip(1, 10**9)
-    for limit in (1 << 24, 30_000):
-        part = lm.filter_part(lm.short(known), counts, limit)
-        held = lm.CountFilter(np.array([len(part)]))
-        held.bytes[:] = part
-        told = held.counts(known)
-        # all is held, or else the rarest are left out
-        left_out = counts[told == 0].max(initial=0)
-        assert len(part) <= limit and (left_out > 0) == (limit < 1 << 24) and (counts > left_out).any()
-        # never taken for rarer by more than the scale's coarseness, seldom for more frequent
-        assert (told[counts > left_out] >= counts[counts > left_out] / 1.25).all()
-        assert (told > 1.25 * counts + 1).mean() < 0.03 and (held.counts(unknown) > 0).mean() < 0.03
+    part = lm.filter_part(lm.short(known), counts)
+    held = lm.CountFilter(np.array([len(part)]))
+    held.blocks[:] = part
+    told = held.counts(lm.short(known))
+    # all is held, and never taken for rarer by more than the scale's coarseness, seldom for more frequent
+    assert (told > 0).all() and (told >= counts / 1.25).all()
+    assert (told > 1.25 * counts + 1).mean() < 0.03 and (held.counts(lm.short(unknown)) > 0).mean() < 0.03
+
+
+def test_a_filter_too_large_to_broadcast_tells_the_same(docs, monkeypatch):
+    monkeypatch.setattr(lm, "PART_TOKENS", 1000)
+    learn, by_place = F.col("doc_id") % 4 != 0, lambda row: (str(row[0]), *row[1:])
+    whole, cut = lm.fit(docs, learn), lm.fit(docs, learn, max_bytes=100)
+    assert whole.n_parts > 5 and whole.filter is not None and cut.filter is None
+    want, found = (sorted(map(tuple, lm.score(docs, model).collect()), key=by_place) for model in (whole, cut))
+    assert [r[:3] for r in found] == [r[:3] for r in want]
+    assert [x for r in found for x in r[3:]] == pytest.approx([x for r in want for x in r[3:]])
+    assert lm.score(docs.limit(0), cut).count() == 0
 
 
 def test_a_model_of_nothing(docs):
