@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from aerograph.functions import timeparse
 from aerograph.functions.timeparse import live_instant, strict_instant
 from aerograph.operators import decode as D
 from aerograph.operators import live as L
@@ -57,3 +58,14 @@ def test_live_grammar_takes_minutes_without_seconds(spark):
     df = spark.createDataFrame([("2025-06-03T10:00",), ("2025-06-03 10:00+08:00",)], "t string")
     got = [r.l for r in df.select(live_instant(F.col("t")).alias("l")).collect()]
     assert got == [dt.datetime(2025, 6, 3, 10, 0), dt.datetime(2025, 6, 3, 2, 0)]
+
+
+def test_usual_times_read_the_same_both_ways(spark):
+    ends = ["", ".5", ".123456", "Z", ".25+05:30", "-18:30", "+19:00", "\n"]
+    texts = [f"{day}{gap}{time}{end}" for day in ("2024-02-29", "2023-02-29", "0000-01-01", "1582-10-10") for gap in "T " for time in ("23:59:59", "24:00:00")
+             for end in ends]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = rows.select("t", timeparse._plain(F.col("t")).alias("plain"), timeparse._shifted(F.col("t")).alias("long")).collect()
+    assert all(r.plain == r.long for r in found if r.plain is not None) and sum(r.plain is not None for r in found) >= 10
+    # offsets that a cast refuses still count
+    assert rows.where(F.col("t") == "2024-02-29T23:59:59+19:00").select(timeparse.strict_instant(F.col("t"))).first()[0] is not None
