@@ -65,7 +65,8 @@ def test_usual_times_read_the_same_both_ways(spark):
     texts = [f"{day}{gap}{time}{end}" for day in ("2024-02-29", "2023-02-29", "0000-01-01", "1582-10-10") for gap in "T " for time in ("23:59:59", "24:00:00")
              for end in ends]
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
-    found = rows.select("t", timeparse._plain(F.col("t")).alias("plain"), timeparse._shifted(F.col("t")).alias("long")).collect()
+    found = rows.select("t", F.unix_micros(timeparse._plain(F.col("t"))).alias("plain"),
+                        F.unix_micros(timeparse._shifted(F.col("t"))).alias("long")).collect()
     assert all(r.plain == r.long for r in found if r.plain is not None) and sum(r.plain is not None for r in found) >= 10
     # offsets that a cast refuses still count
     assert rows.where(F.col("t") == "2024-02-29T23:59:59+19:00").select(timeparse.strict_instant(F.col("t"))).first()[0] is not None
