@@ -2,8 +2,9 @@
 
 1. Lines are sketched in place: for each line of a text, MinHash values of its
    character 5-grams (UTF-8 bytes, A-Z in lower case) in bands, worked out over flat
-   arrays for many texts at once. Equal lines are one from here on. Bands are shuffled once, and
-   only those that several lines share are kept.
+   arrays for many texts at once. Equal lines are one from here on. Bands are shuffled once, packed
+   as bytes, and only those that several lines share are kept. One bit of each of 32 MinHash values goes with
+   them, so that lines which share a band by chance are told apart before their texts are read.
 2. Lines that share a band are candidates, and their exact Jaccard similarity decides. Each is compared
    with the band's first and last line by key, which links most lines that are alike.
 3. In the bands whose lines are not all linked by then, all are compared with all. A large band is cut
@@ -27,6 +28,7 @@ from aerograph.llm.components import components
 from aerograph.llm.jaccard import band_keys, meetings, multipliers
 from aerograph.llm.shingles import run_hashes
 from aerograph.llm.tables import small
+from aerograph.llm.words import spelled
 from aerograph.operators.scans import fixed
 
 SHINGLE = 5
@@ -37,8 +39,15 @@ SLICE_BYTES = 400_000
 BANDS, ROWS = 12, 6
 # times that the shingles of a line are dealt out over its MinHash values
 DEALS = 6
-# bands that every executor may hold
-BROADCAST_BANDS = 500_000
+# bits of a line's outline, one from each of so many MinHash values, and how many may differ between lines that are
+# compared: more do with a chance of 1 in 6,000 at 80 per cent similarity, of 11 in 12 at 10 per cent
+OUTLINE, APART = 32, 10
+# lines of a band whose outlines are all compared; in a larger band all lines stay
+OUTLINED = 64
+# bands of lines that a task groups
+PART_BANDS = 1_000_000
+# bits of a page of a sieve, and bits for each of its keys: one other key in 270 passes
+PAGE, SIEVE_BITS = 32_768, 32
 # shingles that at most so many lines hold are counted pair by pair, others by a matrix product of so many at a time
 RARE, COLUMNS = 8, 4_096
 _NONE = np.uint32(0xFFFFFFFF)
@@ -77,8 +86,8 @@ def shingle_places(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, n
     return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts), counts
 
 
-def line_sketches(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A key and the band keys of each line, none of them empty."""
+def line_sketches(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A key, the band keys and the outline of each line, none of them empty."""
     data = lower(data)
     keys = run_hashes(data, starts, sizes)
     padded = np.append(data, np.zeros(SHINGLE, np.uint8)).astype(np.uint32)
@@ -90,7 +99,9 @@ def line_sketches(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tu
     short = sizes < SHINGLE
     code[starts[short]] = keys[short].astype(np.uint32)
     places, counts = shingle_places(starts, sizes)
-    return keys.astype(np.int64), band_keys(least_hashes(code[places], counts, BANDS * ROWS), ROWS)
+    least = least_hashes(code[places], counts, BANDS * ROWS)
+    bits = (least[:, :OUTLINE] >> np.uint32(9) & np.uint32(1)) << np.arange(OUTLINE, dtype=np.uint32)
+    return keys.astype(np.int64), band_keys(least, ROWS), np.bitwise_or.reduce(bits, axis=1)
 
 
 def shingle_sets(column: pa.Array) -> np.ndarray:
@@ -186,37 +197,69 @@ def line_places(docs: DataFrame) -> DataFrame:
         placed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, line int, line_key long")
 
 
-def line_bands(docs: DataFrame) -> DataFrame:
-    """``band`` and ``line_key`` for each band of every line that is not blank."""
+def line_bands(docs: DataFrame, parts: int) -> DataFrame:
+    """The bands of all lines that are not blank, dealt out to ``part`` and packed: ``bands``, ``keys`` of their lines and ``outlines``."""
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch.column("text"), SLICE_BYTES):
                 data, starts, sizes, *_ = solid_lines(batch.column("text").slice(start, end - start))
                 if len(starts):
-                    keys, bands = line_sketches(data, starts, sizes)
-                    yield pa.RecordBatch.from_arrays([pa.array(bands.ravel()), pa.array(np.repeat(keys, BANDS))], ["band", "line_key"])
-
-    return docs.select("text").mapInArrow(banded, "band long, line_key long")
-
-
-def shared_bands(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Bands that hold several lines, and the lines of the larger ones.
-
-    The first table has ``band``, its ``first`` and ``last`` line key and how many ``places`` its lines have. With two
-    places, these are all its lines. The second one has ``band`` and ``line_key`` of all others. Most bands hold a single
-    line, so working them out twice is cheaper than keeping them.
+                    keys, bands, outlines = line_sketches(data, starts, sizes)
+                    codes = bands.ravel().view(np.uint64)
+                    part = ((codes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+                    order = np.argsort(part, kind="stable")
+                    to, first = np.unique(part[order], return_index=True)
+                    columns = (codes.astype(np.uint32)[order], keys[order // BANDS], outlines[order // BANDS])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(to), *(pa.array([x.tobytes() for x in np.split(c, first[1:])], pa.binary()) for c in columns)],
+                        ["part", "bands", "keys", "outlines"])
+
+    return docs.select("text").mapInArrow(banded, "part int, bands binary, keys binary, outlines binary")
+
+
+def close_outlines(bands: np.ndarray, outlines: np.ndarray) -> np.ndarray:
+    """Whether each line of sorted ``bands`` has an outline like that of another one in its band; lines of large bands all do."""
+    _, place, sizes = np.unique(bands, return_inverse=True, return_counts=True)
+    close, at = sizes[place] > OUTLINED, np.arange(len(bands))
+    for step in range(1, OUTLINED):
+        at = at[:np.searchsorted(at, len(bands) - step)]
+        at = at[bands[at] == bands[at + step]]
+        if not len(at):
+            break
+        like = at[np.bitwise_count(outlines[at] ^ outlines[at + step]) <= APART]
+        close[like] = close[like + step] = True
+    return close
+
+
+def shared_bands(docs: DataFrame, lines: int) -> DataFrame:
+    """Lines that share a band: ``line_key``, the ``first`` and ``last`` line of the band by key, and the ``band`` if it has more than three.
+
+    ``first`` and ``last`` are null where the line is not to be compared with them. ``lines`` is about how many there are.
     """
-    shared = fixed(line_bands(docs).groupBy("band").agg(
-        F.min("line_key").alias("first"), F.max("line_key").alias("last"), F.count(F.lit(1)).alias("places")).where("first < last"))
-    larger = small(shared.where("places > 2").select("band"), BROADCAST_BANDS)
-    return shared, fixed(line_bands(docs).join(larger, "band").distinct())
-
-
-def candidates(shared: DataFrame, members: DataFrame) -> DataFrame:
+    def met(table: pa.Table) -> pa.Table:
+        bands, keys, outlines = (np.frombuffer(b"".join(table[c].to_pylist()), kind)
+                                 for c, kind in (("bands", np.uint32), ("keys", np.int64), ("outlines", np.uint32)))
+        order = np.lexsort((keys, bands))
+        bands, keys, outlines = bands[order], keys[order], outlines[order]
+        for chosen in (lambda: np.append(True, (bands[1:] != bands[:-1]) | (keys[1:] != keys[:-1])), lambda: close_outlines(bands, outlines)):
+            kept = chosen()
+            bands, keys, outlines = bands[kept], keys[kept], outlines[kept]
+        _, starts, place, sizes = np.unique(bands, return_index=True, return_inverse=True, return_counts=True)
+        at, first, last, size = np.arange(len(bands)), starts[place], (starts + sizes - 1)[place], sizes[place]
+        far = lambda other: (at == other) | (np.bitwise_count(outlines ^ outlines[other]) > APART)
+        band = (table["part"][0].as_py() << 32) + bands.astype(np.int64)
+        return pa.table({
+            "line_key": keys, "first": pa.array(keys[first], mask=far(first)), "last": pa.array(keys[last], mask=far(last) | (at == first)),
+            "band": pa.array(band, mask=size <= 3)}).filter(pa.array((size > 3) | (at != first)))
+
+    return (line_bands(docs, lines * BANDS // PART_BANDS + 1).groupBy("part")
+            .applyInArrow(met, "line_key long, first long, last long, band long"))
+
+
+def candidates(members: DataFrame) -> DataFrame:
     """Pairs of line keys to compare: each line with the first and the last one of every band that it shares."""
-    met = members.join(small(shared.where("places > 2"), BROADCAST_BANDS), "band").select("line_key", F.explode(F.array("first", "last")).alias("other"))
-    return (met.where("line_key != other").select(F.greatest("line_key", "other").alias("a"), F.least("line_key", "other").alias("b"))
-            .union(shared.where("places = 2").select("last", "first")).distinct())
+    return (members.select("line_key", F.explode(F.array("first", "last")).alias("other")).where("other IS NOT NULL")
+            .select(F.greatest("line_key", "other").alias("a"), F.least("line_key", "other").alias("b")).distinct())
 
 
 def compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -236,7 +279,7 @@ def band_links(members: DataFrame, group: DataFrame, texts: DataFrame, percent:
     """Links ``a`` and ``b`` among all lines of the bands that hold lines of several components.
 
     ``members`` has each ``line_key`` of every ``band``, ``group`` the ``component`` of each ``node`` linked so far. Bands of up
-    to three lines are left out: their first and last line have met all others.
+    to three lines are left out: their first and last line have met all others that may be like them.
     """
     shown = members.select(F.col("band").alias("component"), F.col("line_key").alias("set_key"))
     of = F.coalesce(group["component"], "set_key")
@@ -257,22 +300,56 @@ def band_links(members: DataFrame, group: DataFrame, texts: DataFrame, percent:
     return meetings(dealt, mixed).groupBy("lot", "i", "j").applyInArrow(links, "a long, b long")
 
 
-def line_texts(docs: DataFrame, told: DataFrame, keys: DataFrame) -> DataFrame:
-    """``line_key`` and ``text`` of the lines in ``keys``, each read from the first document that has it."""
-    wanted = fixed(told.join(small(keys), "line_key").groupBy("line_key").agg(F.min(F.struct("doc_id", "text_key", "line")).alias("at"))
-                   .groupBy(F.col("at.doc_id").alias("d"), F.col("at.text_key").alias("k")).agg(F.collect_list(F.struct("line_key", "at.line")).alias("lines")))
-    return (docs.join(small(wanted), docs["doc_id"].eqNullSafe(F.col("d")) & (F.xxhash64("text") == F.col("k")))
-            .select(F.split("text", "\n").alias("text"), F.explode("lines").alias("l"))
-            .select("l.line_key", F.get("text", F.col("l.line")).alias("text"))
-            .where("text != ''").groupBy("line_key").agg(F.first("text").alias("text")))
+def sieve(keys: DataFrame) -> np.ndarray:
+    """Two bits set for each ``line_key``, by which ``sifted`` finds these keys among others."""
+    size = (keys.count() * SIEVE_BITS // PAGE + 1) * PAGE
+    slots = keys.select(F.explode(F.array("line_key", F.shiftright("line_key", 29))).alias("code")).select(F.pmod("code", F.lit(size)).alias("slot"))
+    pages = slots.groupBy(F.floor(F.col("slot") / PAGE).alias("page")).agg(F.bitmap_construct_agg(F.col("slot") % PAGE).alias("bits"))
+    held = np.zeros((size // PAGE, PAGE // 8), np.uint8)
+    for page, bits in pages.collect():  # four bytes for each key
+        held[page] = np.frombuffer(bits, np.uint8)
+    return held.ravel()
+
+
+def sifted(keys: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Whether each key may be one of those in the sieve; all that are in it pass, and few others."""
+    slots = np.stack([keys, keys >> 29]) % (8 * len(held))
+    return (held[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).all(axis=0)
+
+
+def line_texts(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``line_key`` and ``text`` of the lines in ``keys``, and of few others."""
+    held = sieve(keys)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in slices(batch.column("text"), SLICE_BYTES):
+                data, starts, sizes, *_ = solid_lines(batch.column("text").slice(start, end - start))
+                codes, first = np.unique(run_hashes(lower(data), starts, sizes).astype(np.int64), return_index=True)
+                wanted = sifted(codes, held)
+                first = first[wanted]
+                yield pa.RecordBatch.from_arrays([pa.array(codes[wanted]), spelled(data, starts[first], sizes[first])], ["line_key", "text"])
+
+    return docs.select("text").mapInArrow(found, "line_key long, text string").groupBy("line_key").agg(F.first("text").alias("text"))
+
+
+def places_among(told: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``told`` whose ``line_key`` is in ``keys``, and few others."""
+    held = sieve(keys)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(sifted(batch.column("line_key").to_numpy(), held)))
+
+    return told.mapInArrow(found, told.schema)
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Lines to take out: ``doc_id``, ``text_key`` and ``line``, of each component all but the first by document and place."""
     told = fixed(line_places(docs))
-    shared, members = shared_bands(docs)
-    pairs = fixed(candidates(shared, members))
-    texts = fixed(line_texts(docs, told, fixed(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct())))
+    members = fixed(shared_bands(docs, told.count()))
+    pairs = fixed(candidates(members))
+    texts = fixed(line_texts(docs, fixed(members.select("line_key").union(pairs.select("b")).distinct())))
     # one comparison links most lines; the others are for those that it leaves apart
     nearest = pairs.groupBy("a").agg(F.min("b").alias("b"))
     group = small(fixed(components(compared(nearest, texts, percent))))
@@ -280,10 +357,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     apart = (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
              .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b").join(nearest, ["a", "b"], "left_anti"))
     linked = fixed(components(group.union(compared(apart, texts, percent))))
-    same = small(fixed(components(linked.union(band_links(members, small(linked), texts, percent)))))
+    same = small(fixed(components(linked.union(band_links(members.where("band IS NOT NULL"), small(linked), texts, percent)))))
 
+    # most lines are like no other, and needn't be shuffled
+    repeated = told.groupBy("line_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("line_key")
+    several = fixed(places_among(told, fixed(repeated.union(same.select("node")))))
     place = F.struct("doc_id", "text_key", "line")
-    grouped = (told.join(same, told["line_key"] == same["node"], "left")
+    grouped = (several.join(same, several["line_key"] == same["node"], "left")
                .select("doc_id", "text_key", "line", F.coalesce("component", "line_key").alias("group")))
     firsts = small(fixed(grouped.groupBy("group").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")))
     return grouped.join(firsts, "group").where(~place.eqNullSafe(F.col("first"))).select("doc_id", "text_key", "line")

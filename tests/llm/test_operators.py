@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -68,6 +69,14 @@ def test_texts_of_one_id_lose_only_their_own_repeats(spark):
     assert sorted("\n".join(found).split()) == sorted(f"{shared} first words second thing third of all fourth item".split())
 
 
+def test_a_sieve_lets_its_own_keys_pass_and_few_others(spark):
+    keys = np.random.default_rng(9).integers(-2**63, 2**63 - 1, 20_000, np.int64)
+    held = lines.sieve(spark.createDataFrame([(int(k),) for k in keys[:5000]], "line_key long"))
+    passed = lines.sifted(keys, held)
+    assert passed[:5000].all() and passed[5000:].mean() < 0.01
+    assert not lines.sifted(keys, lines.sieve(spark.createDataFrame([], "line_key long"))).any()
+
+
 def test_lines_of_one_template_meet_their_copies(spark):
     # made-up lines: all share a template, and only the two of each pair are alike
     draw = random.Random(3)

@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from aerograph.llm.arrowtext import flat
 from aerograph.llm.bpe import Transducer, byte_letters
-from aerograph.llm.lines import alike, groups_alike, least_hashes, shingle_sets
+from aerograph.llm.lines import alike, close_outlines, groups_alike, least_hashes, line_sketches, shingle_sets
 from aerograph.llm.neighbours import hilbert_keys
 from aerograph.llm.prefix_tree import linked
 from aerograph.llm.shingles import word_sets
@@ -68,6 +69,18 @@ def test_groups_of_lines_are_those_of_all_pairs():
         assert groups_alike(pa.array(texts), percent).tolist() == groups(links, len(texts))
 
 
+def test_outlines_tell_lines_that_share_a_band_by_chance():
+    draw = random.Random(6)
+    word = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    left = [word(200) for _ in range(2000)]
+    right = [t[:180] + word(20) if i % 2 else word(200) for i, t in enumerate(left)]
+    data, bounds = flat(pa.array([t for pair in zip(left, right) for t in pair]))
+    outlines = line_sketches(data, bounds[:-1], np.diff(bounds))[2]
+    close = close_outlines(np.repeat(np.arange(2000), 2), outlines)[::2]
+    same = alike(pa.array(left), pa.array(right), 80)
+    assert same.sum() == 1000 and close[same].mean() > 0.998 and close[~same].mean() < 0.1
+
+
 def test_equal_hashes_estimate_the_similarity_of_short_and_long_runs():
     draw = np.random.default_rng(3)
     for size in (20, 100, 2000):
