@@ -39,6 +39,7 @@ COMMON_WORDS = 1_000_000
 PART_TOKENS = 4_000_000
 HASHES, BITS = 5, 13  # by entry; the bits of one entry lie in one block of 64
 CODE_BYTES = 6  # of an n-gram's code; two share one far more seldom than the filter errs
+COUNT_BYTES = 4  # of an n-gram's count in some texts
 MAX_BYTES = 1 << 29
 GROWTH = 1.25
 
@@ -143,11 +144,24 @@ class ToldCounts:
         return self.told[np.searchsorted(self.grams, grams)]
 
 
+def planes(values: np.ndarray, width: int) -> bytes:
+    """Numbers of ``width`` bytes: first the lowest byte of each, then the next ones. Small numbers so leave long runs of zeros."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def from_planes(held: bytes, width: int) -> np.ndarray:
+    values = np.zeros((len(held) // width, 8), np.uint8)
+    values[:, :width] = np.frombuffer(held, np.uint8).reshape(width, -1).T
+    return values.view("<u8").ravel()
+
+
 def packed(grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """The parts that sorted n-grams belong to, where each part's n-grams begin, and their codes as bytes."""
+    """The parts that sorted n-grams belong to, where each part's n-grams begin, and their codes as bytes.
+
+    Each code is told by its difference from the one before, which shuffles compress to two thirds.
+    """
     to, first = np.unique(part_of(grams, parts), return_index=True)
-    codes = grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES]
-    return to.astype(np.int32), first, [codes[a:b].tobytes() for a, b in zip(first, np.append(first[1:], len(grams)))]
+    return to.astype(np.int32), first, [planes(np.diff(x, prepend=np.uint64(0)), CODE_BYTES) for x in np.split(grams, first[1:])][:len(to)]
 
 
 def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -156,8 +170,7 @@ def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 def unpacked(column: pa.ChunkedArray) -> np.ndarray:
     """The n-grams in all rows of a column of packed codes."""
-    codes = joined(column, np.uint8).reshape(-1, CODE_BYTES)
-    return np.pad(codes, ((0, 0), (0, 8 - CODE_BYTES))).view("<u8").ravel()
+    return np.concatenate([np.zeros(0, np.uint64), *(np.cumsum(from_planes(x, CODE_BYTES)) for x in column.to_pylist())])
 
 
 @dataclass
@@ -201,11 +214,11 @@ def build_filter(texts: DataFrame, parts: int) -> DataFrame:
                 codes, _ = tokens(batch.column("text").slice(start, end - start))
                 found, n = np.unique(short(np.concatenate([codes, pairs(codes)])), return_counts=True)
                 to, first, grams = packed(found, parts)
-                counts = [x.tobytes() for x in np.split(n.astype(np.uint32), first[1:])][:len(to)]
+                counts = [planes(x, COUNT_BYTES) for x in np.split(n, first[1:])][:len(to)]
                 yield pa.RecordBatch.from_arrays([pa.array(to), pa.array(grams, pa.binary()), pa.array(counts, pa.binary())], ["part", "codes", "n"])
 
     def built(table: pa.Table) -> pa.Table:
-        grams, n = unpacked(table["codes"]), joined(table["n"], np.uint32)
+        grams, n = unpacked(table["codes"]), np.concatenate([from_planes(x, COUNT_BYTES) for x in table["n"].to_pylist()])
         order = np.argsort(grams)
         grams, n = grams[order], n[order]
         first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))

@@ -5,8 +5,10 @@ import hashlib
 import math
 import random
 import re
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,6 +136,13 @@ def test_counts_from_the_filter():
     assert (told > 1.25 * counts + 1).mean() < 0.03 and (held.counts(lm.short(unknown)) > 0).mean() < 0.03
 
 
+def test_packed_codes_compress():
+    grams = np.unique(lm.short(np.random.default_rng(5).integers(1, 2**63, 300_000, np.int64).astype(np.uint64) * np.uint64(2)))
+    _, first, codes = lm.packed(grams, 7)
+    assert len(first) == 7 and (lm.unpacked(pa.chunked_array([codes], pa.binary())) == grams).all()
+    assert len(zlib.compress(b"".join(codes), 1)) < 4.5 * len(grams)
+
+
 def test_a_filter_too_large_to_broadcast_tells_the_same(docs, monkeypatch):
     monkeypatch.setattr(lm, "PART_TOKENS", 1000)
     learn, by_place = F.col("doc_id") % 4 != 0, lambda row: (str(row[0]), *row[1:])
